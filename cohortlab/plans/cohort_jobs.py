@@ -298,7 +298,7 @@ def all_studies(spark: SparkSession, source: str) -> DataFrame:
     return with_study_time(first_image_per_study(md.select("study_id", "subject_id", "dicom_id", "StudyDate", "StudyTime")))
 
 
-def study_time_quarantine(spark: SparkSession, source: str) -> DataFrame:
+def study_time_quarantine_rows(spark: SparkSession, source: str) -> DataFrame:
     """Images whose date and time cannot form a valid study time, with the reason."""
     md = Sources(spark, source).cxr_metadata
     st = parse_study_time("StudyDate", "StudyTime")
