@@ -22,9 +22,9 @@ from cohortlab.operators.cohort import (
     orphan_counts,
     require_related,
 )
-from cohortlab.operators.ordering import order_statistics
+from cohortlab.plans.splits import assign_split, cutoffs_frame, split_names, temporal_cutoffs
 from cohortlab.plans.cohort_db import CohortConfig, first_image_per_study, with_study_time
-from cohortlab.plans.cohort_plan import CohortPlan
+from cohortlab.plans.database import DatabaseBuilder
 from cohortlab.sources.tables import Sources
 
 # ---------------------------------------------------------------------------
@@ -203,48 +203,48 @@ def subjects_with_xray(spark: SparkSession, source: str) -> DataFrame:
 
 
 def select_cohort(spark: SparkSession, source: str) -> DataFrame:
-    """The cohort: one first ICU stay per adult subject with a plausible stay and an X-ray."""
-    return CohortPlan(spark, source).patients
+    """The cohort: one first ICU stay per adult subject with a plausible stay and an X-ray (stored as ``patients``)."""
+    return DatabaseBuilder(spark, source).table("patients")
 
 
 def limit_cohort(spark: SparkSession, source: str, n: int = 20_000) -> DataFrame:
     """The cohort capped at the ``n`` smallest subject ids (default 20,000)."""
-    return limit_rows(CohortPlan(spark, source).patients, "subject_id", n)
+    return limit_rows(DatabaseBuilder(spark, source).table("patients"), "subject_id", n)
 
 
 def cohort_icustays(spark: SparkSession, source: str) -> DataFrame:
-    """Cohort ICU stays with their ICU length of stay."""
-    return CohortPlan(spark, source).icustays
+    """Cohort ICU stays with their ICU length of stay (stored)."""
+    return DatabaseBuilder(spark, source).table("icustays")
 
 
 def cohort_admissions(spark: SparkSession, source: str) -> DataFrame:
-    """Admissions of the cohort, default deny-listed columns dropped."""
-    return CohortPlan(spark, source).admissions
+    """Admissions of the cohort, default deny-listed columns dropped (stored)."""
+    return DatabaseBuilder(spark, source).table("admissions")
 
 
 def cohort_procedureevents(spark: SparkSession, source: str) -> DataFrame:
-    """Procedure events of the cohort stays, default deny-listed columns dropped."""
-    return CohortPlan(spark, source).procedureevents
+    """Procedure events of the cohort stays, default deny-listed columns dropped (stored)."""
+    return DatabaseBuilder(spark, source).table("procedureevents")
 
 
 def cohort_chartevents(spark: SparkSession, source: str) -> DataFrame:
-    """Chart events of the cohort stays whose text value is exactly their number."""
-    return CohortPlan(spark, source).chartevents
+    """Chart events of the cohort stays whose text value is exactly their number (stored)."""
+    return DatabaseBuilder(spark, source).table("chartevents")
 
 
 def cohort_xray_studies(spark: SparkSession, source: str) -> DataFrame:
-    """One row per cohort X-ray study with its parsed study time."""
-    return CohortPlan(spark, source).metadata
+    """One row per cohort X-ray study with its parsed study time (stored as ``metadata``)."""
+    return DatabaseBuilder(spark, source).table("metadata")
 
 
 def cohort_chexpert(spark: SparkSession, source: str) -> DataFrame:
-    """Finding labels of the cohort's imaged studies, keyed by ``study_id``."""
-    return CohortPlan(spark, source).chexpert
+    """Finding labels of the cohort's imaged studies, keyed by ``study_id`` (stored)."""
+    return DatabaseBuilder(spark, source).table("chexpert")
 
 
 def cohort_item_dictionary(spark: SparkSession, source: str) -> DataFrame:
-    """The item dictionary without its abbreviation column."""
-    return CohortPlan(spark, source).d_items
+    """The item dictionary without its abbreviation column (stored as ``d_items``)."""
+    return DatabaseBuilder(spark, source).table("d_items")
 
 
 def cohort_attrition(spark: SparkSession, source: str) -> DataFrame:
@@ -273,7 +273,7 @@ def cohort_attrition(spark: SparkSession, source: str) -> DataFrame:
         passed = passed & F.coalesce(check, F.lit(False))
         cols.append(F.count_if(passed).alias(f"s{i}"))
     counts = tagged.agg(F.count(F.lit(1)).alias("s1"), *cols)
-    final = CohortPlan(spark, source, config).patients.agg(F.count(F.lit(1)).alias("s8"))
+    final = DatabaseBuilder(spark, source, config).table("patients").agg(F.count(F.lit(1)).alias("s8"))
     names = ["all rows", "ids present", "first stay", "stay length", "adult", "duration", "has xray", "one per subject"]
     stacked = counts.select(
         F.explode(
@@ -331,62 +331,22 @@ def chexpert_orphan_report(spark: SparkSession, source: str) -> DataFrame:
 # Chronological split
 # ---------------------------------------------------------------------------
 
-SPLIT_FRACTIONS = (0.7, 0.85)
-
-
-def cutoff_positions(n: int, fractions=SPLIT_FRACTIONS) -> list[int]:
-    """0-based positions ``floor(n * f)`` in double arithmetic."""
-    return [int(n * f) for f in fractions]
-
-
-def temporal_cutoffs(studies: DataFrame, time_col: str = "study_time", fractions=SPLIT_FRACTIONS) -> tuple[dt.datetime, dt.datetime]:
-    """Validation and test cut-offs: the times at 70% and 85% of the sorted non-null times.
-
-    Raises ``ValueError`` when there is no time.
-    """
-    val, test = order_statistics(studies, time_col, lambda n: cutoff_positions(n, fractions))
-    return val, test
-
-
-def cutoffs_frame(spark: SparkSession, val: dt.datetime, test: dt.datetime) -> DataFrame:
-    return spark.createDataFrame([(val, test)], "val_timestamp timestamp_ntz, test_timestamp timestamp_ntz")
-
-
-def assign_split(df: DataFrame, val: dt.datetime, test: dt.datetime, time_col: str = "study_time") -> DataFrame:
-    """Add ``split``: train before ``val``, validation up to ``test``, test from it; null time, no split."""
-    t = F.col(time_col)
-    split = (
-        F.when(t.isNull(), F.lit(None).cast("string"))
-        .when(t < F.lit(val), F.lit("train"))
-        .when(t < F.lit(test), F.lit("validation"))
-        .otherwise(F.lit("test"))
-    )
-    return df.withColumn("split", split)
-
-
-SPLIT_NAMES = ("train", "validation", "test")
-
-
-def split_names(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(s,) for s in SPLIT_NAMES], "split string")
-
-
 def temporal_split_cutoffs(spark: SparkSession, source: str) -> DataFrame:
     """Validation and test cut-offs at the 70% and 85% positions of the cohort study times."""
-    val, test = temporal_cutoffs(CohortPlan(spark, source).metadata)
+    val, test = temporal_cutoffs(DatabaseBuilder(spark, source).table("metadata"))
     return cutoffs_frame(spark, val, test)
 
 
 def study_split_assignment(spark: SparkSession, source: str) -> DataFrame:
     """Each cohort study with a time, assigned to train, validation or test."""
-    studies = CohortPlan(spark, source).metadata
+    studies = DatabaseBuilder(spark, source).table("metadata")
     val, test = temporal_cutoffs(studies)
     return assign_split(studies.filter(F.col("study_time").isNotNull()), val, test).select("study_id", "study_time", "split")
 
 
 def split_counts(spark: SparkSession, source: str) -> DataFrame:
     """Cohort studies per chronological split, zero counts included."""
-    studies = CohortPlan(spark, source).metadata
+    studies = DatabaseBuilder(spark, source).table("metadata")
     val, test = temporal_cutoffs(studies)
     counts = assign_split(studies.filter(F.col("study_time").isNotNull()), val, test).groupBy("split").agg(F.count(F.lit(1)).alias("n"))
     return split_names(spark).join(counts, "split", "left").select("split", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators.metrics import binary_metrics, ranking_metrics
-from cohortlab.plans.cohort_jobs import all_studies, assign_split, split_names, temporal_cutoffs
+from cohortlab.plans.cohort_jobs import all_studies
+from cohortlab.plans.splits import assign_split, split_names, temporal_cutoffs
 from cohortlab.plans.task_jobs import procedure_links_all_studies, ventilation_labels_all_studies
 
 EVAL_K = 12

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators.cleaning import lookup_codes, recode_labels
 from cohortlab.operators.ordering import dense_index
-from cohortlab.plans.cohort_jobs import ALL_STUDIES_CTE, COHORT_CTES, all_studies, assign_split, split_names, temporal_cutoffs
-from cohortlab.plans.cohort_plan import CohortPlan
+from cohortlab.plans.cohort_jobs import ALL_STUDIES_CTE, COHORT_CTES, all_studies
+from cohortlab.plans.database import DatabaseBuilder
 from cohortlab.plans.tasks import (
     VENTILATION_LABELS,
     procedure_link_task,
@@ -125,23 +125,24 @@ SELECT 'pneumonia_next_7d', count(*), CAST(coalesce(sum(pneumonia_next_7d), 0) A
 
 
 def ventilation_labels(spark: SparkSession, source: str) -> DataFrame:
-    """Each cohort study: does invasive or mechanical ventilation start within 24 hours?"""
-    return CohortPlan(spark, source).ventilation_labels()
+    """Each cohort study: does invasive or mechanical ventilation start within 24 hours? (stored)"""
+    return DatabaseBuilder(spark, source).task("ventilation_24h")
 
 
 def pneumonia_progression_labels(spark: SparkSession, source: str) -> DataFrame:
-    """Each labelled cohort study: is a later study within seven days positive for pneumonia?"""
-    return CohortPlan(spark, source).pneumonia_labels()
+    """Each labelled cohort study: is a later study within seven days positive for pneumonia? (stored)"""
+    return DatabaseBuilder(spark, source).task("pneumonia_next_7d")
 
 
 def procedure_link_labels(spark: SparkSession, source: str) -> DataFrame:
-    """Each cohort study time and subject: dictionary indices of procedures in the next 24 hours."""
-    return CohortPlan(spark, source).procedure_link_labels()
+    """Each cohort study time and subject: dictionary indices of procedures in the next 24 hours (stored)."""
+    return DatabaseBuilder(spark, source).task("procedure_link")
 
 
 def procedure_link_labels_distinct(spark: SparkSession, source: str) -> DataFrame:
     """The procedure link task with each index listed once per study time and subject."""
-    return CohortPlan(spark, source).procedure_link_labels(distinct=True)
+    b = DatabaseBuilder(spark, source)
+    return procedure_link_task(b.table("metadata"), b.table("procedureevents"), b.table("d_items"), distinct=True)
 
 
 def ventilation_labels_all_studies(spark: SparkSession, source: str) -> DataFrame:
@@ -189,46 +190,15 @@ def recode_pneumonia_labels(spark: SparkSession, source: str) -> DataFrame:
 
 def label_prevalence(spark: SparkSession, source: str) -> DataFrame:
     """Rows, positives and positive percentage of each binary task table."""
-    plan = CohortPlan(spark, source)
+    builder = DatabaseBuilder(spark, source)
 
-    def summary(df: DataFrame, task: str, col: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("total"), F.coalesce(F.sum(col), F.lit(0)).cast("bigint").alias("positives")).select(
+    def summary(task: str) -> DataFrame:
+        df = builder.task(task)
+        return df.agg(F.count(F.lit(1)).alias("total"), F.coalesce(F.sum(task), F.lit(0)).cast("bigint").alias("positives")).select(
             F.lit(task).alias("task"),
             "total",
             "positives",
             F.when(F.col("total") > 0, F.lit(100.0) * F.col("positives") / F.col("total")).alias("percent"),
         )
 
-    return summary(plan.ventilation_labels(), "ventilation_24h", "ventilation_24h").unionByName(
-        summary(plan.pneumonia_labels(), "pneumonia_next_7d", "pneumonia_next_7d")
-    )
-
-
-def task_split_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Rows and positives of each task per chronological split (nine rows)."""
-    plan = CohortPlan(spark, source)
-    val, test = temporal_cutoffs(plan.metadata)
-    parts = [
-        (plan.ventilation_labels(), "ventilation_24h", F.col("ventilation_24h")),
-        (plan.pneumonia_labels(), "pneumonia_next_7d", F.col("pneumonia_next_7d")),
-        (plan.procedure_link_labels(), "procedure_link", F.size("itemid")),
-    ]
-    frames = []
-    for df, task, positive in parts:
-        counted = assign_split(df, val, test).groupBy("split").agg(
-            F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(positive), F.lit(0)).cast("bigint").alias("positives")
-        )
-        frames.append(
-            split_names(spark)
-            .join(counted, "split", "left")
-            .select(
-                F.lit(task).alias("task"),
-                "split",
-                F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return summary("ventilation_24h").unionByName(summary("pneumonia_next_7d"))
