@@ -1,47 +1,20 @@
-"""Scoring jobs for the task tables.
+"""Scoring jobs for the link task: a popularity baseline and its ranking metrics.
 
-The binary jobs score the all-studies ventilation labels with a fixed,
-tie-heavy stand-in score, ``(study_id * 37 mod 100) / 100``, derived from the
-data; they exercise the metric code end to end at any scale. The link jobs
-rank targets by popularity, the usual baseline for link prediction.
+Binary task metrics are computed by ``cohortlab.operators.metrics.binary_metrics``
+over any table of labels and scores.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlab.operators.metrics import binary_metrics, ranking_metrics
-from cohortlab.plans.cohort_jobs import all_studies
-from cohortlab.plans.splits import assign_split, split_names, temporal_cutoffs
-from cohortlab.plans.task_jobs import procedure_links_all_studies, ventilation_labels_all_studies
+from cohortlab.operators.metrics import ranking_metrics
+from cohortlab.plans.task_jobs import procedure_links_all_studies
 
 EVAL_K = 12
 
 
-def stand_in_score(study_id: str = "study_id") -> Column:
-    """A deterministic score in [0, 1) with many ties."""
-    return (F.pmod(F.col(study_id) * 37, F.lit(100)) / 100.0).alias("score")
-
-
-def scored_ventilation(spark: SparkSession, source: str) -> DataFrame:
-    labels = ventilation_labels_all_studies(spark, source)
-    return labels.select("study_id", "study_time", "ventilation_24h", stand_in_score())
-
-
-def binary_task_metrics(spark: SparkSession, source: str) -> DataFrame:
-    """ROC AUC, area under precision-recall, accuracy and F1 of the scored ventilation labels."""
-    return binary_metrics(scored_ventilation(spark, source), "ventilation_24h", "score")
-
-
-def binary_metrics_by_split(spark: SparkSession, source: str) -> DataFrame:
-    """The four binary metrics per chronological split (cut-offs over all studies)."""
-    val, test = temporal_cutoffs(all_studies(spark, source))
-    scored = assign_split(scored_ventilation(spark, source), val, test)
-    per_split = binary_metrics(scored, "ventilation_24h", "score", groups=["split"])
-    return split_names(spark).join(per_split, "split", "left").select("split", "roc_auc", "auprc", "accuracy", "f1")
-
-
 def popular_procedure_ranking(spark: SparkSession, source: str, k: int = EVAL_K) -> DataFrame:
     """The ``k`` most frequent target indices of the link task, ties to the smaller index."""
     targets = procedure_links_all_studies(spark, source).select(F.explode("itemid").alias("idx"))

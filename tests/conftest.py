@@ -1,8 +1,8 @@
 import os
+import tempfile
 
 import pytest
-
-from cohortlab.session import get_spark
+from pyspark.sql import SparkSession
 
 
 def data_root() -> str:
@@ -11,7 +11,18 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = get_spark("local[4]", shuffle_partitions=8)
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    s = (
+        SparkSession.builder.master("local[4]")
+        .appName("cohortlab-tests")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", scratch)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
@@ -29,3 +40,8 @@ def sf01():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture()
+def scratch_dir():
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
