@@ -36,27 +36,40 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+# Fallback folders made for local sessions that name no checkpoint folder, one per application.
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+WORK_DIR_KEY = "cohortlab.workDir"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     When the setting is absent and the session is local (tests, a laptop), a
-    fresh folder is made and set; on a cluster a missing setting is an error,
-    because a machine-local folder would not survive the loss of an executor.
+    fresh folder is made once per application and used instead; on a cluster
+    a missing setting is an error, because a machine-local folder would not
+    survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="cohortlab-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        app = spark.sparkContext.applicationId
+        root = _LOCAL_FALLBACK.setdefault(app, tempfile.mkdtemp(prefix="cohortlab-"))
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder, e.g. ``work_path(spark, "snapshots", name)``."""
-    return os.path.join(checkpoint_root(spark), "cohortlab", *parts)
+    """A path below the library's work folder, e.g. ``work_path(spark, "snapshots", name)``.
+
+    The work folder is ``<spark.checkpoint.dir>/cohortlab`` unless the session
+    sets ``cohortlab.workDir`` (a shared folder too) to keep stored tables
+    elsewhere.
+    """
+    base = spark.conf.get(WORK_DIR_KEY, None) or os.path.join(checkpoint_root(spark), "cohortlab")
+    return os.path.join(base, *parts)
 
 
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
