@@ -64,28 +64,27 @@ def prefix_sums(
     ranged = df.withColumn("_r", _range_index(key, bounds))
     totals = ranged.groupBy(*groups, "_r").agg(*[F.sum(c).alias(c) for c in sums]).collect()
 
-    # Offsets: totals of all earlier ranges of the same group.
+    # Offsets: totals of all earlier ranges of the same group, applied as a
+    # literal map lookup (one entry per group and range) rather than a join.
     by_group: dict[tuple, list] = {}
     for row in totals:
         by_group.setdefault(tuple(row[g] for g in groups), []).append(row)
-    offset_rows = []
+    offsets: dict[str, list] = {c: [] for c in sums}
     for gkey, rows in by_group.items():
         running = {c: 0 for c in sums}
         for row in sorted(rows, key=lambda r: r["_r"]):
-            offset_rows.append((*gkey, row["_r"], *[running[c] for c in sums]))
+            map_key = F.struct(*[F.lit(v).cast(df.schema[g].dataType).alias(f"k{i}") for i, (g, v) in enumerate(zip(groups, gkey))], F.lit(row["_r"]).cast("int").alias("r"))
             for c in sums:
+                offsets[c] += [map_key, F.lit(running[c])]
                 running[c] += row[c] or 0
-    spark = df.sparkSession
-    schema_parts = [f"`{g}` {df.schema[g].dataType.simpleString()}" for g in groups]
-    schema_parts.append("_r int")
-    schema_parts += [f"`_off_{c}` {df.select(F.sum(c)).schema[0].dataType.simpleString()}" for c in sums]
-    offsets = spark.createDataFrame(offset_rows, ", ".join(schema_parts))
+    lookup_key = F.struct(*[F.col(g).alias(f"k{i}") for i, g in enumerate(groups)], F.col("_r").cast("int").alias("r"))
 
     w = Window.partitionBy(*groups, "_r").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = ranged.join(F.broadcast(offsets), [*groups, "_r"], "left")
+    out = ranged
     for c in sums:
-        out = out.withColumn(f"cum_{c}", F.sum(c).over(w) + F.coalesce(F.col(f"_off_{c}"), F.lit(0)))
-    return out.drop("_r", *[f"_off_{c}" for c in sums])
+        offset = F.element_at(F.create_map(*offsets[c]), lookup_key) if offsets[c] else F.lit(0)
+        out = out.withColumn(f"cum_{c}", F.sum(c).over(w) + F.coalesce(offset, F.lit(0)))
+    return out.drop("_r")
 
 
 def dense_index(dictionary: DataFrame, key: str, idx: str = "idx") -> DataFrame:

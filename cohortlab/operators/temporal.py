@@ -8,8 +8,8 @@ add the time bucket to the join key instead:
 * ``label_event_within`` never builds pairs. Events are pre-aggregated to the
   first and last time per (entity, horizon-wide bucket); an anchor in bucket
   ``b`` has a qualifying event exactly when the last event of ``b`` is after
-  it or the first event of ``b + 1`` is within the horizon. One small
-  aggregate and one equi join on (entity, bucket).
+  it or the first event of ``b + 1`` is within the horizon. One scan, one
+  small aggregate and one equi join on (entity, bucket).
 * ``window_join`` builds the pairs (when the pairs are the result). Each
   anchor visits the at most two buckets its window overlaps and the exact
   predicate is applied after the (entity, bucket) equi join, so a hot entity
@@ -49,17 +49,19 @@ def label_event_within(
     width = _micros(horizon)
     if width <= 0:
         raise ValueError("horizon must be positive")
-    ev = (
+    # Each event offers itself as a "last event" of its own bucket and as a
+    # "first event" of the bucket before it; one scan, one map-side-combined aggregate.
+    none = F.lit(None).cast("timestamp_ntz")
+    offers = F.array(
+        F.struct(F.col("_b").alias("_b"), F.col("_t").alias("_last"), none.alias("_next")),
+        F.struct((F.col("_b") - 1).alias("_b"), none.alias("_last"), F.col("_t").alias("_next")),
+    )
+    probe = (
         events.select(F.col(entity).alias("_e"), F.col(event_time).alias("_t"))
         .dropna()
         .withColumn("_b", time_bucket("_t", width))
-        .groupBy("_e", "_b")
-        .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
-    )
-    # Per (entity, b): the last event of bucket b and the first event of bucket b + 1.
-    probe = (
-        ev.select("_e", "_b", "_last", F.lit(None).cast("timestamp_ntz").alias("_next"))
-        .unionByName(ev.select("_e", (F.col("_b") - 1).alias("_b"), F.lit(None).cast("timestamp_ntz").alias("_last"), F.col("_first").alias("_next")))
+        .select("_e", F.explode(offers).alias("_o"))
+        .select("_e", "_o.*")
         .groupBy("_e", "_b")
         .agg(F.max("_last").alias("_last"), F.min("_next").alias("_next"))
     )
