@@ -246,6 +246,19 @@ def pool_array(out: np.ndarray) -> np.ndarray:
 # ---------------------------------------------------------------------------
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-distribute rows by ``key`` when they sit in fewer partitions than there are cores.
+
+    Pixel work is CPU-bound per row; an image table delivered as a few large
+    files would otherwise be decoded by a few tasks. Inputs that already have
+    enough partitions are left as they are (no extra shuffle).
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, key)
+    return df
+
+
 def decode_grayscale(images: DataFrame, key: str = "path", content: str = "content") -> DataFrame:
     """``key, ok, height, width, pixels``: one grey channel scaled to -1024..1024, row-major."""
 
@@ -269,7 +282,7 @@ def decode_grayscale(images: DataFrame, key: str = "path", content: str = "conte
             )
 
     schema = f"`{key}` {dict(images.dtypes)[key]}, ok boolean, height int, width int, pixels array<float>"
-    return images.select(key, content).mapInPandas(run, schema)
+    return spread(images.select(key, content), key).mapInPandas(run, schema)
 
 
 def resize_center_crop(images: DataFrame, key: str = "path", content: str = "content", size: int = IMAGE_SIZE) -> DataFrame:
@@ -290,7 +303,7 @@ def resize_center_crop(images: DataFrame, key: str = "path", content: str = "con
             )
 
     schema = f"`{key}` {dict(images.dtypes)[key]}, ok boolean, height int, width int, pixels array<float>"
-    return images.select(key, content).mapInPandas(run, schema)
+    return spread(images.select(key, content), key).mapInPandas(run, schema)
 
 
 def embed_images(
@@ -329,7 +342,7 @@ def embed_images(
                 yield pd.DataFrame({key: part[key].values, "ok": ok, "image_embedding": vectors})
 
     schema = f"`{key}` {dict(images.dtypes)[key]}, ok boolean, image_embedding array<float>"
-    return images.select(key, content).mapInPandas(run, schema)
+    return spread(images.select(key, content), key).mapInPandas(run, schema)
 
 
 def feature_maps(images: DataFrame, model_factory: Callable = BlockFeatureMapModel, key: str = "path", content: str = "content", size: int = IMAGE_SIZE) -> DataFrame:
@@ -349,7 +362,7 @@ def feature_maps(images: DataFrame, model_factory: Callable = BlockFeatureMapMod
             yield pd.DataFrame({key: pdf[key], "ok": ok, "maps": maps})
 
     schema = f"`{key}` {dict(images.dtypes)[key]}, ok boolean, maps array<float>"
-    return images.select(key, content).mapInPandas(run, schema)
+    return spread(images.select(key, content), key).mapInPandas(run, schema)
 
 
 def pool_features(df: DataFrame, col: str = "maps", channels: int = EMBED_DIM, out: str = "image_embedding") -> DataFrame:

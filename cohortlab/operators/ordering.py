@@ -45,16 +45,19 @@ def prefix_sums(
     groups: Sequence[str] = (),
     descending: bool = False,
     rows_per_range: int = ROWS_PER_RANGE,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``cum_<c>``: the inclusive running total of each ``sums`` column.
 
     Rows are ordered by the numeric column ``order`` (ascending unless
     ``descending``) within each combination of ``groups``. ``order`` values
     must be unique within a group. Runs as a handful of small jobs; the only
-    data collected are per-range totals.
+    data collected are per-range totals. ``n_rows`` (the row count, when the
+    caller knows it) saves one counting job.
     """
     key = F.col(order) * (-1 if descending else 1)
-    n_rows = df.count()
+    if n_rows is None:
+        n_rows = df.count()
     n_ranges = max(1, min(MAX_RANGES, math.ceil(n_rows / rows_per_range)))
     bounds: list[float] = []
     if n_ranges > 1:
@@ -106,11 +109,11 @@ def order_statistics(df: DataFrame, col: str, positions_of: Callable[[int], Sequ
     is_time = dict(counted.dtypes)["_v"].startswith("timestamp")
     keyed = counted.withColumn("_o", epoch_micros("_v") if is_time else F.col("_v")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        total = keyed.agg(F.sum("_n")).collect()[0][0]
+        total, distinct_values = keyed.agg(F.sum("_n"), F.count(F.lit(1))).collect()[0]
         if not total:
             raise ValueError(f"no values in column {col!r}")
         positions = [int(p) for p in positions_of(int(total))]
-        cum = prefix_sums(keyed, "_o", ["_n"])
+        cum = prefix_sums(keyed, "_o", ["_n"], n_rows=distinct_values)
         cond = F.lit(False)
         for p in positions:
             cond = cond | ((F.col("cum__n") - F.col("_n") <= p) & (F.lit(p) < F.col("cum__n")))

@@ -27,26 +27,36 @@ def duplicate_counts(df: DataFrame, name: str) -> DataFrame:
     ).select(F.lit(name).alias("table_name"), "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated"))
 
 
-def foreign_key_report(child: DataFrame, child_name: str, child_key: str, parent: DataFrame, parent_name: str, parent_key: str) -> DataFrame:
-    """One row: ``child, parent, rows, null_keys, orphans`` for one foreign key.
+def foreign_key_report(child: DataFrame, child_name: str, links: Sequence[tuple[str, DataFrame, str, str]]) -> DataFrame:
+    """One row per foreign key of one child table: ``child, parent, rows, null_keys, orphans``.
 
-    Orphans are non-null child values absent from the parent. The parent side
-    is reduced to its distinct keys before the join, so each child row finds
-    at most one partner.
+    ``links`` lists ``(child_key, parent, parent_name, parent_key)``. The child
+    is scanned once: each parent is reduced to its distinct keys and
+    left-joined in turn (each child row finds at most one partner per key),
+    and a single aggregate counts every link.
     """
-    keys = distinct_keys(parent, parent_key, "_pk").withColumn("_hit", F.lit(True))
-    joined = child.select(F.col(child_key).alias("_ck")).join(keys, F.col("_ck") == F.col("_pk"), "left")
-    return joined.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("_ck").isNull()).alias("null_keys"),
-        F.count_if(F.col("_ck").isNotNull() & F.col("_hit").isNull()).alias("orphans"),
-    ).select(
-        F.lit(f"{child_name}.{child_key}").alias("child"),
-        F.lit(f"{parent_name}.{parent_key}").alias("parent"),
-        "rows",
-        "null_keys",
-        "orphans",
-    )
+    keys = [ck for ck, _, _, _ in links]
+    joined = child.select(*[F.col(k).alias(f"_c{i}") for i, k in enumerate(dict.fromkeys(keys))])
+    index = {k: i for i, k in enumerate(dict.fromkeys(keys))}
+    for j, (ck, parent, _, pk) in enumerate(links):
+        hits = distinct_keys(parent, pk, f"_p{j}").withColumn(f"_h{j}", F.lit(True))
+        joined = joined.join(hits, F.col(f"_c{index[ck]}") == F.col(f"_p{j}"), "left")
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for j, (ck, _, _, _) in enumerate(links):
+        c = F.col(f"_c{index[ck]}")
+        aggs += [F.count_if(c.isNull()).alias(f"_n{j}"), F.count_if(c.isNotNull() & F.col(f"_h{j}").isNull()).alias(f"_o{j}")]
+    counts = joined.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(f"{child_name}.{ck}").alias("child"),
+            F.lit(f"{pname}.{pk}").alias("parent"),
+            F.col("_rows").alias("rows"),
+            F.col(f"_n{j}").alias("null_keys"),
+            F.col(f"_o{j}").alias("orphans"),
+        )
+        for j, (ck, _, pname, pk) in enumerate(links)
+    ]
+    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
 def late_rows(df: DataFrame, event_time: str = "charttime", store_time: str = "storetime", max_delay: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
@@ -76,14 +86,13 @@ def outside_interval_counts(
 ) -> DataFrame:
     """Per interval key: event rows and those before ``start`` or after ``end``.
 
-    Events are counted per (key, side) before joining, so the join sees one
-    small row per key instead of every event; a null ``end`` counts only
+    Events are counted per (key, event time) before joining, so repeated
+    times of a busy key reach the join as one row; a null ``end`` counts only
     events before ``start``. Keys with no events, and events whose key has no
     interval, give no row.
     """
     bounds = intervals.select(key, F.col(start).alias("_s"), F.col(end).alias("_e"))
     ev = events.select(key, time_col).filter(F.col(key).isNotNull())
-    # Pre-aggregate: count events per (key, time) so a hot stay is one row per distinct time.
     per_time = ev.groupBy(key, time_col).agg(F.count(F.lit(1)).alias("_n"))
     joined = per_time.join(bounds, key, "inner")
     outside = (F.col(time_col) < F.col("_s")) | (F.col("_e").isNotNull() & (F.col(time_col) > F.col("_e")))
