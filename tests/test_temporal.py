@@ -77,3 +77,19 @@ def test_link_list_example(spark):
     assert procedure_link_task(studies, procs, d, distinct=True).first().itemid == [0, 2]
     lonely = spark.createDataFrame([(2, 2, T)], "study_id bigint, subject_id bigint, study_time timestamp_ntz")
     assert procedure_link_task(lonely, procs, d).count() == 0
+
+
+def test_hot_patient_holds_a_third_of_the_rows(spark):
+    random.seed(13)
+    events = [(1 if i % 3 == 0 else random.randint(2, 40), T + dt.timedelta(minutes=random.randint(0, 60 * 24 * 30))) for i in range(3000)]
+    anchors = [(i, 1 if i % 3 == 0 else random.randint(2, 40), T + dt.timedelta(minutes=random.randint(0, 60 * 24 * 30))) for i in range(300)]
+    assert labels(spark, anchors, events) == brute_labels(anchors, events, H24)
+    a = spark.createDataFrame(anchors, "aid int, e bigint, t timestamp_ntz")
+    ev = spark.createDataFrame([(j, e, t) for j, (e, t) in enumerate(events)], "eid int, e bigint, t2 timestamp_ntz")
+    pairs = window_join(a, ev, "e", "t", "t2", dt.timedelta(0), H24)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    joins = [line for line in plan.splitlines() if "Join" in line and "Inner" in line]
+    assert joins and all("_wb" in line for line in joins)
+    want = sorted((aid, eid) for aid, e, t in anchors for eid, (e2, t2) in enumerate(events) if e == e2 and t < t2 <= t + H24)
+    assert sorted((r.aid, r.eid) for r in pairs.collect()) == want
