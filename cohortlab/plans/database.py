@@ -33,12 +33,13 @@ from cohortlab.plans.model import Database, Table, find_time_col, foreign_keys
 from cohortlab.plans.tasks import procedure_link_task, pneumonia_task, ventilation_task
 from cohortlab.session import work_path
 from cohortlab.sources.embedding_store import EmbeddingStore
-from cohortlab.sources.storage import is_committed, materialize_table, read_json_records, read_table, source_tag, write_json_records, write_table
+from cohortlab.sources.storage import code_fingerprint, is_committed, materialize_table, read_json_records, read_table, source_tag, write_json_records, write_table
 
 log = logging.getLogger(__name__)
 
-# Bumped whenever the content of a built table changes, so old checkpoints are not reused.
-BUILD_FORMAT = 1
+# Stored tables live under a hash of the library's source: changed code never reuses old tables.
+BUILD_FORMAT = code_fingerprint()
+IMAGE_CODE = code_fingerprint("operators/images.py")
 
 MANIFEST_SCHEMA = "table_name string, row_count bigint, primary_key string, time_column string"
 
@@ -96,7 +97,7 @@ class DatabaseBuilder:
 
     def embedding_store(self) -> EmbeddingStore:
         model = getattr(self.model_factory, "__name__", type(self.model_factory).__name__)
-        return EmbeddingStore(self.spark, work_path(self.spark, "embeddings", source_tag(self.source), model))
+        return EmbeddingStore(self.spark, work_path(self.spark, "embeddings", source_tag(self.source), f"{model}-{IMAGE_CODE}"))
 
     def metadata_with_embeddings(self) -> DataFrame:
         """Cohort studies with ``image_embedding`` from the store (zeros when missing)."""

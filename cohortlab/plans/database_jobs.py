@@ -22,7 +22,7 @@ from cohortlab.plans.database import (
     write_task_splits,
 )
 from cohortlab.session import work_path
-from cohortlab.sources.storage import materialize_table, path_exists, source_tag, write_json_records
+from cohortlab.sources.storage import code_fingerprint, materialize_table, path_exists, source_tag, write_json_records
 from cohortlab.sources.tables import Sources
 
 
@@ -75,7 +75,7 @@ def reload_database_snapshot(spark: SparkSession, source: str) -> DataFrame:
 def cohort_checkpoint_path(spark: SparkSession, source: str, config: CohortConfig) -> str:
     """Folder named by every parameter of the cohort selection."""
     params = f"min_age={config.min_age}/min_dur={config.min_dur}/max_dur={config.max_dur}/patients_limit={config.patients_limit}"
-    return work_path(spark, "checkpoints", source_tag(source), "patients", params)
+    return work_path(spark, "checkpoints", source_tag(source), code_fingerprint(), "patients", params)
 
 
 def materialize_cohort_checkpoint(spark: SparkSession, source: str, config: CohortConfig = CohortConfig()) -> DataFrame:

@@ -27,7 +27,7 @@ from cohortlab.operators.images import (
 from cohortlab.plans.cohort_plan import CohortPlan
 from cohortlab.session import work_path
 from cohortlab.sources.embedding_store import EmbeddingStore
-from cohortlab.sources.storage import source_tag
+from cohortlab.sources.storage import code_fingerprint, source_tag
 from cohortlab.sources.tables import Sources
 
 
@@ -74,7 +74,7 @@ def image_embedding_build(spark: SparkSession, source: str, model_factory: Calla
 
 
 def default_store(spark: SparkSession, source: str) -> EmbeddingStore:
-    return EmbeddingStore(spark, work_path(spark, "embeddings", source_tag(source)))
+    return EmbeddingStore(spark, work_path(spark, "embeddings", source_tag(source), f"BlockMeanModel-{code_fingerprint('operators/images.py')}"))
 
 
 def embedding_store_upsert(spark: SparkSession, source: str, store: EmbeddingStore | None = None, model_factory: Callable = BlockMeanModel) -> DataFrame:

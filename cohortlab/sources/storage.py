@@ -8,6 +8,7 @@ stopped half-way is never mistaken for a finished one.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
@@ -25,6 +26,24 @@ def params_tag(params: dict) -> str:
     return hashlib.sha256(json.dumps(params, sort_keys=True, default=str).encode()).hexdigest()[:16]
 
 
+@functools.lru_cache(maxsize=None)
+def code_fingerprint(*modules: str) -> str:
+    """A short hash of the library's own source (or of the named module files).
+
+    Stored tables are placed under it, so a run of changed code never reuses
+    tables made by other code.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    names = modules or tuple(
+        sorted(os.path.relpath(os.path.join(d, f), root) for d, _, files in os.walk(root) for f in files if f.endswith(".py"))
+    )
+    digest = hashlib.sha256()
+    for name in names:
+        with open(os.path.join(root, name), "rb") as fh:
+            digest.update(name.encode() + b"\0" + fh.read())
+    return digest.hexdigest()[:12]
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -27,7 +27,7 @@ from cohortlab.plans.image_jobs import study_images
 from cohortlab.plans.tasks import VENTILATION_HORIZON, VENTILATION_LABELS
 from cohortlab.session import work_path
 from cohortlab.sources.embedding_store import EmbeddingStore
-from cohortlab.sources.storage import source_tag
+from cohortlab.sources.storage import code_fingerprint, source_tag
 from cohortlab.sources.tables import Sources
 from cohortlab.streaming.sources import BatchSink, table_stream
 
@@ -38,7 +38,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def stream_root(spark: SparkSession, source: str, name: str) -> str:
-    return work_path(spark, "streams", source_tag(source), name)
+    return work_path(spark, "streams", source_tag(source), code_fingerprint(), name)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -204,7 +204,7 @@ def stream_image_embedding(spark: SparkSession, source: str, model_factory: Call
     """
     root = stream_root(spark, source, "image_embedding")
     model = getattr(model_factory, "__name__", type(model_factory).__name__)
-    store = store or EmbeddingStore(spark, work_path(spark, "embeddings", source_tag(source), model))
+    store = store or EmbeddingStore(spark, work_path(spark, "embeddings", source_tag(source), f"{model}-{code_fingerprint('operators/images.py')}"))
     md = Sources(spark, source).cxr_metadata
     chosen = earliest_per_key(md.select("study_id", "subject_id", "dicom_id", "StudyDate", "StudyTime"), "study_id", ["StudyDate", "StudyTime"], "dicom_id")
 
