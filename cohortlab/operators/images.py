@@ -42,37 +42,42 @@ _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 # ---------------------------------------------------------------------------
 
 
-def _paeth(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-    p = a + b - c
-    pa, pb, pc = np.abs(p - a), np.abs(p - b), np.abs(p - c)
-    return np.where((pa <= pb) & (pa <= pc), a, np.where(pb <= pc, b, c))
-
-
 def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
+    """Undo PNG's per-scanline filters.
+
+    None, Sub and Up are vectorised (Sub is a running sum per channel, modulo
+    256); Average and Paeth depend on the pixel just reconstructed, so they
+    run as a plain-integer loop over the scanline.
+    """
     data = np.frombuffer(raw, dtype=np.uint8)
     if data.size < height * (stride + 1):
         raise ValueError("image data too short")
     rows = data[: height * (stride + 1)].reshape(height, stride + 1)
-    out = np.zeros((height, stride), dtype=np.int32)
-    prev = np.zeros(stride, dtype=np.int32)
+    out = np.zeros((height, stride), dtype=np.uint8)
+    prev = np.zeros(stride, dtype=np.int64)
     for y in range(height):
-        ftype, line = rows[y, 0], rows[y, 1:].astype(np.int32)
+        ftype, line = rows[y, 0], rows[y, 1:].astype(np.int64)
         if ftype == 0:
             cur = line
+        elif ftype == 1:
+            pad = (-stride) % bpp
+            cells = np.concatenate([line, np.zeros(pad, dtype=np.int64)]).reshape(-1, bpp)
+            cur = (np.cumsum(cells, axis=0) & 0xFF).ravel()[:stride]
         elif ftype == 2:
             cur = (line + prev) & 0xFF
-        elif ftype in (1, 3, 4):
-            cur = line.copy()
+        elif ftype in (3, 4):
+            filt, up, rec = line.tolist(), prev.tolist(), [0] * stride
             for x in range(stride):
-                left = cur[x - bpp] if x >= bpp else 0
-                if ftype == 1:
-                    pred = left
-                elif ftype == 3:
-                    pred = (left + prev[x]) >> 1
+                left = rec[x - bpp] if x >= bpp else 0
+                if ftype == 3:
+                    pred = (left + up[x]) >> 1
                 else:
-                    up_left = prev[x - bpp] if x >= bpp else 0
-                    pred = int(_paeth(np.int32(left), prev[x], np.int32(up_left)))
-                cur[x] = (cur[x] + pred) & 0xFF
+                    up_left = up[x - bpp] if x >= bpp else 0
+                    p = left + up[x] - up_left
+                    pa, pb, pc = abs(p - left), abs(p - up[x]), abs(p - up_left)
+                    pred = left if pa <= pb and pa <= pc else (up[x] if pb <= pc else up_left)
+                rec[x] = (filt[x] + pred) & 0xFF
+            cur = np.asarray(rec, dtype=np.int64)
         else:
             raise ValueError(f"bad filter type {ftype}")
         out[y] = cur
@@ -110,7 +115,7 @@ def decode_png(data: bytes) -> np.ndarray:
     bytes_per_sample = depth // 8
     bpp = channels * bytes_per_sample
     raw = zlib.decompress(b"".join(idat))
-    plane = _unfilter(raw, height, width * bpp, bpp)
+    plane = _unfilter(raw, height, width * bpp, bpp).astype(np.float64)
     if bytes_per_sample == 2:
         plane = (plane[:, 0::2] * 256 + plane[:, 1::2]) / 257.0
     pixels = plane.reshape(height, width, channels).astype(np.float64)

@@ -69,3 +69,35 @@ def test_pooling_feature_maps_equals_numpy(spark):
     r = pool_features(maps, "maps").first()
     arr = np.asarray(maps.first().maps).reshape(1024, 49)
     assert np.allclose(r.image_embedding, arr.mean(axis=1), rtol=1e-5, atol=1e-3)
+
+
+def filtered_png(pix: np.ndarray, color_type: int) -> bytes:
+    """Encode an 8-bit PNG cycling through all five scanline filters."""
+    h = pix.shape[0]
+    bpp = 1 if pix.ndim == 2 else pix.shape[2]
+    flat = pix.reshape(h, -1).astype(np.int64)
+    raw, prev = b"", np.zeros(flat.shape[1], dtype=np.int64)
+    for y in range(h):
+        f, cur = y % 5, flat[y]
+        left = np.concatenate([np.zeros(bpp, dtype=np.int64), cur[:-bpp]])
+        up_left = np.concatenate([np.zeros(bpp, dtype=np.int64), prev[:-bpp]])
+        p = left + prev - up_left
+        paeth = np.where((abs(p - left) <= abs(p - prev)) & (abs(p - left) <= abs(p - up_left)), left, np.where(abs(p - prev) <= abs(p - up_left), prev, up_left))
+        pred = [0, left, prev, (left + prev) >> 1, paeth][f]
+        raw += bytes([f]) + ((cur - pred) & 0xFF).astype(np.uint8).tobytes()
+        prev = cur
+
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body) & 0xFFFFFFFF)
+
+    w = pix.shape[1]
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, 8, color_type, 0, 0, 0)) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
+
+
+def test_png_reader_undoes_every_filter():
+    from cohortlab.operators.images import decode_png
+
+    rng = np.random.default_rng(1)
+    for shape, color_type in [((17, 23), 0), ((9, 11, 3), 2), ((13, 7, 4), 6), ((5, 6, 2), 4)]:
+        pix = rng.integers(0, 256, size=shape)
+        assert np.array_equal(decode_png(filtered_png(pix, color_type)).reshape(pix.shape), pix)
