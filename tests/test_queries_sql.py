@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortlab.plans import cohort_jobs, report_jobs, task_jobs
+from cohortlab.plans import analysis_jobs, cohort_jobs, report_jobs, task_jobs
 from tests.oracle import assert_same, duck_connection
 
 CASES = {
@@ -42,6 +42,8 @@ CASES = {
     "duplicate_row_report": (report_jobs.duplicate_row_report, report_jobs.DUPLICATE_ROW_REPORT_SQL),
     "hourly_vitals_per_stay": (report_jobs.hourly_vitals_per_stay, report_jobs.HOURLY_VITALS_PER_STAY_SQL),
     "chart_features_before_study": (report_jobs.chart_features_before_study, report_jobs.CHART_FEATURES_BEFORE_STUDY_SQL),
+    "chart_item_coverage": (analysis_jobs.chart_item_coverage, analysis_jobs.CHART_ITEM_COVERAGE_SQL),
+    "ventilation_prevalence_by_careunit": (analysis_jobs.ventilation_prevalence_by_careunit, analysis_jobs.VENTILATION_PREVALENCE_BY_CAREUNIT_SQL),
 }
 
 
