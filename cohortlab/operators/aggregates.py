@@ -25,6 +25,16 @@ def summary_aggs(value: str = "valuenum") -> list:
     ]
 
 
+def label_prevalence(df: DataFrame, target: str, task: str | None = None) -> DataFrame:
+    """One row: ``task, total, positives, percent``; ``percent`` is null when there are no rows."""
+    return df.agg(F.count(F.lit(1)).alias("total"), F.coalesce(F.sum(target), F.lit(0)).cast("bigint").alias("positives")).select(
+        F.lit(task or target).alias("task"),
+        "total",
+        "positives",
+        F.when(F.col("total") > 0, F.lit(100.0) * F.col("positives") / F.col("total")).alias("percent"),
+    )
+
+
 def hourly_summary(df: DataFrame, keys: Sequence[str], time_col: str = "charttime", value: str = "valuenum") -> DataFrame:
     """Count, mean, min and max of ``value`` per key and clock hour ``window_start``."""
     windowed = df.withColumn("window_start", F.date_trunc("hour", F.col(time_col)).cast("timestamp_ntz"))

@@ -130,6 +130,11 @@ def enforce_foreign_key(child: DataFrame, parent: DataFrame, child_key: str, par
     return require_related(child, parent, child_key, parent_key or child_key)
 
 
+def attach_labels(anchors: DataFrame, labels: DataFrame, key: str = "study_id") -> DataFrame:
+    """Inner equi join of anchors to their label rows: unlabelled anchors vanish, repeated labels fan out."""
+    return anchors.join(labels, key, "inner")
+
+
 def orphan_counts(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None) -> DataFrame:
     """Rows before, kept and dropped by ``enforce_foreign_key``, as one row."""
     keys = distinct_keys(parent, parent_key or child_key, "_pk").withColumn("_hit", F.lit(True))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.operators import aggregates
 from cohortlab.operators.cleaning import lookup_codes, recode_labels
 from cohortlab.operators.ordering import dense_index
 from cohortlab.plans.cohort_jobs import ALL_STUDIES_CTE, COHORT_CTES, all_studies
@@ -191,14 +192,6 @@ def recode_pneumonia_labels(spark: SparkSession, source: str) -> DataFrame:
 def label_prevalence(spark: SparkSession, source: str) -> DataFrame:
     """Rows, positives and positive percentage of each binary task table."""
     builder = DatabaseBuilder(spark, source)
-
-    def summary(task: str) -> DataFrame:
-        df = builder.task(task)
-        return df.agg(F.count(F.lit(1)).alias("total"), F.coalesce(F.sum(task), F.lit(0)).cast("bigint").alias("positives")).select(
-            F.lit(task).alias("task"),
-            "total",
-            "positives",
-            F.when(F.col("total") > 0, F.lit(100.0) * F.col("positives") / F.col("total")).alias("percent"),
-        )
-
-    return summary("ventilation_24h").unionByName(summary("pneumonia_next_7d"))
+    return aggregates.label_prevalence(builder.task("ventilation_24h"), "ventilation_24h").unionByName(
+        aggregates.label_prevalence(builder.task("pneumonia_next_7d"), "pneumonia_next_7d")
+    )

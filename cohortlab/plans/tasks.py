@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.operators.cleaning import lookup_codes, recode_labels, valid_anchors
+from cohortlab.operators.cohort import attach_labels
 from cohortlab.operators.ordering import dense_index
 from cohortlab.operators.temporal import collect_targets, forward_window_join, label_event_within, map_to_index
 
@@ -71,7 +72,7 @@ def pneumonia_task(
     later joined row of the same subject within ``horizon`` is positive; the
     anchor's own finding never counts.
     """
-    joined = studies.select(*dict.fromkeys([*keep, "study_id"]), "study_time", "subject_id").join(pneumonia_labels(chexpert), "study_id", "inner")
+    joined = attach_labels(studies.select(*dict.fromkeys([*keep, "study_id"]), "study_time", "subject_id"), pneumonia_labels(chexpert), "study_id")
     anchors = joined.filter(F.col("study_time").isNotNull())
     positives = joined.filter(F.col("Pneumonia") == 1.0).select("subject_id", "study_time")
     labelled = label_event_within(anchors, positives, "subject_id", "study_time", "study_time", horizon, "pneumonia_next_7d")
