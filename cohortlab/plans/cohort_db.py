@@ -82,17 +82,6 @@ PRIMARY_KEYS = {
     "chexpert": None,
 }
 
-# Source table each built table is cut from.
-SOURCE_OF = {
-    "admissions": "admissions",
-    "icustays": "icustays",
-    "chartevents": "chartevents",
-    "procedureevents": "procedureevents",
-    "d_items": "d_items",
-    "metadata": "cxr_metadata",
-    "chexpert": "cxr_chexpert",
-}
-
 ID_KEYS = ("subject_id", "stay_id", "hadm_id")
 
 

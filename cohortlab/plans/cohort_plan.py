@@ -2,15 +2,14 @@
 
 ``CohortPlan`` wires the cohort operators to the source tables once. Each
 property is a lazy DataFrame; jobs pick the pieces they need, and Catalyst
-sees the whole plan of each job. ``persist_core()`` pins the small shared
-pieces (cohort, stays, studies) when several tables are built in one run.
+sees the whole plan of each job. ``DatabaseBuilder`` replaces the pieces by
+their stored tables when a whole database is built.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.plans import cohort_db as cdb
@@ -25,7 +24,6 @@ class CohortPlan:
         self.source = source
         self.config = config
         self.src = Sources(spark, source)
-        self._persisted: list[DataFrame] = []
 
     # -- cohort and scoping ids -------------------------------------------------
     @cached_property
@@ -77,17 +75,3 @@ class CohortPlan:
 
     def procedure_link_labels(self, distinct: bool = False) -> DataFrame:
         return procedure_link_task(self.metadata, self.procedureevents, self.d_items, distinct=distinct)
-
-    # -- caching of the shared core ---------------------------------------------
-    def persist_core(self) -> None:
-        """Keep cohort, stays and studies in memory (spilling to disk) for a multi-table build."""
-        for name in ("patients", "icustays", "metadata"):
-            df = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
-            self.__dict__[name] = df
-            self._persisted.append(df)
-        self.__dict__.pop("ids", None)
-
-    def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators.cleaning import lookup_codes, recode_labels, valid_anchors
 from cohortlab.operators.cohort import attach_labels
 from cohortlab.operators.ordering import dense_index
-from cohortlab.operators.temporal import collect_targets, forward_window_join, label_event_within, map_to_index
+from cohortlab.operators.temporal import collect_targets, forward_window_join, label_event_within, label_recurrence_within, map_to_index
 
 # Item labels that mark a ventilation procedure, matched exactly.
 VENTILATION_LABELS = ("Invasive Ventilation", "Mechanical Ventilation")
@@ -74,8 +74,7 @@ def pneumonia_task(
     """
     joined = attach_labels(studies.select(*dict.fromkeys([*keep, "study_id"]), "study_time", "subject_id"), pneumonia_labels(chexpert), "study_id")
     anchors = joined.filter(F.col("study_time").isNotNull())
-    positives = joined.filter(F.col("Pneumonia") == 1.0).select("subject_id", "study_time")
-    labelled = label_event_within(anchors, positives, "subject_id", "study_time", "study_time", horizon, "pneumonia_next_7d")
+    labelled = label_recurrence_within(anchors, "subject_id", "study_time", "Pneumonia", horizon, "pneumonia_next_7d")
     return labelled.select(*keep, "study_time", "subject_id", "pneumonia_next_7d")
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,11 +71,6 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, *parts)
 
 
-def fresh_work_path(spark: SparkSession, *parts: str) -> str:
-    """A new, unused path below the shared folder, for one run's output."""
-    return work_path(spark, *parts, uuid.uuid4().hex)
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint in the shared folder.
 
