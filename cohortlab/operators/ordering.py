@@ -4,7 +4,8 @@ Positions in a global sort order (cut-off times, dense indices, cumulative
 counts for ROC and precision-recall curves) are computed the same way:
 
 1. split the order key into contiguous ranges at approximate quantiles
-   (``approxQuantile`` merges per-partition sketches);
+   (``approxQuantile`` merges per-partition sketches) and find each row's
+   range by binary search;
 2. total each range with a grouped aggregate and collect those totals, one
    row per range, a bounded number;
 3. turn the totals into offsets on the driver and run a cumulative window
@@ -20,6 +21,7 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
+from pyspark.ml.feature import Bucketizer
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,12 +32,18 @@ ROWS_PER_RANGE = 1_000_000
 MAX_RANGES = 2_000
 
 
-def _range_index(x: Column, bounds: Sequence[float]) -> Column:
-    """Index of the range holding ``x``: the number of bounds below it."""
+def _with_range(df: DataFrame, key: Column, bounds: Sequence[float]) -> DataFrame:
+    """Add ``_r``, the index of the contiguous key range holding each row.
+
+    A binary search over the bounds (Spark ML's ``Bucketizer``, JVM-side), so
+    the cost per row grows with the logarithm of the number of ranges.
+    """
     if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < x.cast("double")))
+        return df.withColumn("_r", F.lit(0))
+    keyed = df.withColumn("_rk", key.cast("double"))
+    splits = [float("-inf"), *bounds, float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_rk", outputCol="_rb", handleInvalid="keep").transform(keyed)
+    return bucketed.withColumn("_r", F.col("_rb").cast("int")).drop("_rk", "_rb")
 
 
 def prefix_sums(
@@ -64,7 +72,7 @@ def prefix_sums(
         keyed = df.select(key.cast("double").alias("_k"))
         qs = keyed.approxQuantile("_k", [i / n_ranges for i in range(1, n_ranges)], 1.0 / (10 * n_ranges))
         bounds = sorted(set(qs))
-    ranged = df.withColumn("_r", _range_index(key, bounds))
+    ranged = _with_range(df, key, bounds)
     totals = ranged.groupBy(*groups, "_r").agg(*[F.sum(c).alias(c) for c in sums]).collect()
 
     # Offsets: totals of all earlier ranges of the same group, applied as a

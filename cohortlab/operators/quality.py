@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlab.operators.cohort import distinct_keys
 
@@ -18,9 +19,12 @@ from cohortlab.operators.cohort import distinct_keys
 def duplicate_counts(df: DataFrame, name: str) -> DataFrame:
     """One row: ``table_name, rows, distinct_rows, repeated`` over all columns.
 
-    Grouping treats nulls as equal and NaN as equal to NaN.
+    Grouping treats nulls as equal and NaN as equal to NaN. Binary columns
+    (image bytes) are compared by their SHA-256 digest, so the shuffle moves
+    32 bytes per value instead of the payload.
     """
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+    keys = [F.sha2(F.col(f.name), 256).alias(f.name) if isinstance(f.dataType, T.BinaryType) else F.col(f.name) for f in df.schema.fields]
+    grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
     return grouped.agg(
         F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
