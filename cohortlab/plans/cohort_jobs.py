@@ -28,7 +28,7 @@ from cohortlab.plans.database import DatabaseBuilder
 from cohortlab.sources.tables import Sources
 
 # ---------------------------------------------------------------------------
-# Reference SQL building blocks (DuckDB, over the raw tables).
+# SQL building blocks of the equivalent DuckDB statements (over the raw tables).
 # ---------------------------------------------------------------------------
 
 STUDY_TIME_SQL = """

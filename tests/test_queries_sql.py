@@ -1,4 +1,4 @@
-"""Each query with a reference SQL statement returns the same rows as DuckDB on the test tables."""
+"""Each query with an equivalent SQL statement returns the same rows as DuckDB on the test tables."""
 
 import pytest
 
