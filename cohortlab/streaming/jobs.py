@@ -140,58 +140,99 @@ def stream_procedure_upsert(spark: SparkSession, source: str, root: str | None =
     return latest_version(changes, ["orderid"], [F.col("storetime").desc_nulls_last(), F.col("batch").desc()]).select(*schema.fieldNames())
 
 
-IMAGE_ROW_SCHEMA = "study_id bigint, subject_id bigint, dicom_id string, StudyDate bigint, StudyTime double"
-VENT_ROW_SCHEMA = "subject_id bigint, starttime timestamp_ntz"
+PENDING_SCHEMA = "study_id bigint, subject_id bigint, dicom_id string, StudyDate bigint, StudyTime double"
+VENT_ROW_SCHEMA = "subject_id bigint, starttime timestamp_ntz, day date"
+PROGRESS_SCHEMA = "reach timestamp_ntz"
 LABEL_SCHEMA = "study_id bigint, study_time timestamp_ntz, subject_id bigint, ventilation_24h int"
 
 
-def stream_ventilation_labels(spark: SparkSession, source: str, root: str | None = None, lateness: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+def stream_ventilation_labels(
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    lateness: dt.timedelta = dt.timedelta(hours=1),
+    max_files_per_trigger: int | None = None,
+    flush: bool = True,
+) -> DataFrame:
     """Ventilation labels for studies as images and procedures stream in.
 
-    Image rows and ventilation procedure rows are staged per micro-batch.
-    After each batch, a study is labelled once the procedures seen reach past
-    its horizon (``study_time + 24 h + lateness``); when both streams are
-    exhausted, the remaining studies are labelled. Emitted studies are never
-    emitted again.
+    Both streams are read as one query (a union with a ``kind`` column), so
+    micro-batches have one order. State lives in tables, versioned by batch:
+
+    * ``pending``: studies not labelled yet, each with its first image so far;
+    * ``vents``: ventilation procedure rows, partitioned by day;
+    * ``progress``: the latest procedure start time seen by each batch.
+
+    After each batch, pending studies whose horizon (``study_time + 24 h +
+    lateness``) lies before the latest procedure seen are labelled against
+    the procedure days they need and leave ``pending``. With ``flush`` (the
+    files present are the complete streams) the rest are labelled at the end
+    of the run; without it they wait for later files. Images arriving for a labelled study are
+    ignored, so no study is emitted twice; a replayed batch overwrites its own
+    versions.
     """
     root = root or stream_root(spark, source, "ventilation_labels")
     codes = lookup_codes(Sources(spark, source).d_items, VENTILATION_LABELS).select("itemid")
-    images = BatchSink(spark, f"{root}/images")
+    pending = BatchSink(spark, f"{root}/pending")
     vents = BatchSink(spark, f"{root}/vents")
+    progress = BatchSink(spark, f"{root}/progress")
     labels = BatchSink(spark, f"{root}/labels")
-
-    def studies() -> DataFrame:
-        rows = images.read(IMAGE_ROW_SCHEMA).drop("batch")
-        first = earliest_per_key(rows, "study_id", ["StudyDate", "StudyTime"], "dicom_id")
-        return with_study_time(first).select("study_id", "study_time", "subject_id").filter(F.col("study_time").isNotNull())
-
-    def emit(batch_id: int, final: bool) -> None:
-        events = vents.read(VENT_ROW_SCHEMA).drop("batch")
-        # A replayed batch overwrites its own output, so it must not count itself as emitted.
-        emitted = labels.read(LABEL_SCHEMA).filter(F.col("batch") != batch_id).select("study_id")
-        todo = studies().join(emitted, "study_id", "left_anti")
-        if not final:
-            reach = events.agg(F.max("starttime")).first()[0]
-            if reach is None:
-                return
-            todo = todo.filter(F.col("study_time") + F.lit(VENTILATION_HORIZON + lateness) <= F.lit(reach))
-        labelled = label_event_within(todo, events, "subject_id", "study_time", "starttime", VENTILATION_HORIZON, "ventilation_24h")
-        labels.write(labelled.select("study_id", "study_time", "subject_id", "ventilation_24h"), batch_id)
-
-    def stage_images(batch: DataFrame, batch_id: int) -> None:
-        images.write(batch.select("study_id", "subject_id", "dicom_id", "StudyDate", "StudyTime"), batch_id)
-        emit(batch_id * 2, final=False)
-
-    def stage_vents(batch: DataFrame, batch_id: int) -> None:
-        vents.write(batch.join(codes, "itemid", "left_semi").select("subject_id", "starttime"), batch_id)
-        emit(batch_id * 2 + 1, final=False)
-
-    q1 = table_stream(spark, source, "cxr_metadata").writeStream.foreachBatch(stage_images).option("checkpointLocation", f"{root}/checkpoint_images").trigger(availableNow=True).start()
-    _run(q1)
-    q2 = table_stream(spark, source, "procedureevents").writeStream.foreachBatch(stage_vents).option("checkpointLocation", f"{root}/checkpoint_vents").trigger(availableNow=True).start()
-    _run(q2)
-    final_batch = 1 + max([int(d.rsplit("=", 1)[1]) for d in labels.committed()] or [0])
-    emit(final_batch * 2 + 2, final=True)
+    horizon = VENTILATION_HORIZON + lateness
+
+    def before(sink: BatchSink, schema: str, batch_id: int) -> DataFrame:
+        return sink.read(schema).filter(F.col("batch") < batch_id)
+
+    def emit(batch_id: int, new_images: DataFrame | None, final: bool) -> None:
+        previous = before(pending, PENDING_SCHEMA, batch_id)
+        last = previous.agg(F.max("batch")).first()[0]
+        studies = previous.filter(F.col("batch") == last).drop("batch") if last is not None else spark.createDataFrame([], PENDING_SCHEMA)
+        if new_images is not None:
+            emitted = before(labels, LABEL_SCHEMA, batch_id).select("study_id")
+            studies = studies.unionByName(new_images.join(emitted, "study_id", "left_anti"))
+        merged = earliest_per_key(studies, "study_id", ["StudyDate", "StudyTime"], "dicom_id").persist()
+        timed = with_study_time(merged, keep_parts=True)
+        reach = None if final else before(progress, PROGRESS_SCHEMA, batch_id + 1).agg(F.max("reach")).first()[0]
+        if final:
+            ready = timed.filter(F.col("study_time").isNotNull())
+        elif reach is None:
+            ready = timed.limit(0)
+        else:
+            ready = timed.filter(F.col("study_time") + F.lit(horizon) <= F.lit(reach))
+        ready = ready.select("study_id", "study_time", "subject_id").persist()
+        span = ready.agg(F.min("study_time"), F.max("study_time")).first()
+        if span[0] is not None:
+            events = before(vents, VENT_ROW_SCHEMA, batch_id + 1).filter(
+                (F.col("day") >= F.to_date(F.lit(span[0]))) & (F.col("day") <= F.date_add(F.to_date(F.lit(span[1])), 2))
+            )
+            events = events.join(ready.select("subject_id").distinct(), "subject_id", "left_semi")
+            labelled = label_event_within(ready, events, "subject_id", "study_time", "starttime", VENTILATION_HORIZON, "ventilation_24h")
+            labels.write(labelled.select("study_id", "study_time", "subject_id", "ventilation_24h"), batch_id)
+        pending.write(merged.join(ready.select("study_id"), "study_id", "left_anti"), batch_id)
+        merged.unpersist()
+        ready.unpersist()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        procs = batch.filter(F.col("kind") == "procedure").select("subject_id", "starttime", "itemid").join(codes, "itemid", "left_semi")
+        vents.write(procs.select("subject_id", "starttime", F.to_date("starttime").alias("day")), batch_id)
+        reach = batch.filter(F.col("kind") == "procedure").agg(F.max("starttime").alias("reach"))
+        progress.write(reach, batch_id)
+        images = batch.filter(F.col("kind") == "image").select("study_id", "subject_id", "dicom_id", "StudyDate", "StudyTime")
+        emit(batch_id, images, final=False)
+
+    null = F.lit(None)
+    image_rows = table_stream(spark, source, "cxr_metadata", max_files_per_trigger).select(
+        F.lit("image").alias("kind"), "study_id", "subject_id", "dicom_id", "StudyDate", "StudyTime",
+        null.cast("timestamp_ntz").alias("starttime"), null.cast("bigint").alias("itemid"),
+    )
+    procedure_rows = table_stream(spark, source, "procedureevents", max_files_per_trigger).select(
+        F.lit("procedure").alias("kind"), null.cast("bigint").alias("study_id"), "subject_id", null.cast("string").alias("dicom_id"),
+        null.cast("bigint").alias("StudyDate"), null.cast("double").alias("StudyTime"), "starttime", "itemid",
+    )
+    q = image_rows.unionByName(procedure_rows).writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+    _run(q)
+    if flush:
+        final_batch = 1 + max([int(d.rsplit("=", 1)[1]) for d in pending.committed()] or [-1])
+        emit(final_batch, None, final=True)
     return labels.read(LABEL_SCHEMA).drop("batch")
 
 

@@ -65,3 +65,30 @@ def test_procedure_upsert_keeps_latest_store_time(spark, sf001, scratch_dir):
     assert merged.count() == procs.select("orderid").distinct().count()
     changed = {r.orderid for r in newer.select("orderid").collect()}
     assert {r.orderid for r in merged.filter("value = -1").collect()} == changed
+
+
+def test_ventilation_labels_stream_in_time_order(spark, sf001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from cohortlab.plans.task_jobs import ventilation_labels_all_studies
+
+    source = os.path.join(scratch_dir, "src")
+    md = spark.read.parquet(os.path.join(sf001, "cxr_metadata.parquet"))
+    procs = spark.read.parquet(os.path.join(sf001, "procedureevents.parquet"))
+    write_part(spark.read.parquet(os.path.join(sf001, "d_items.parquet")), os.path.join(source, "d_items.parquet"), 0)
+    md_parts = [md.filter(F.coalesce(F.col("StudyDate"), F.lit(0)) % 4 == k) for k in range(4)]
+    year = F.year("starttime")
+    bounds = procs.select(F.percentile_approx(year, [0.25, 0.5, 0.75])).first()[0]
+    proc_parts = [procs.filter(year <= bounds[0]), procs.filter((year > bounds[0]) & (year <= bounds[1])), procs.filter((year > bounds[1]) & (year <= bounds[2])), procs.filter(year > bounds[2])]
+    root = os.path.join(scratch_dir, "vent")
+    for k in range(2):
+        write_part(md_parts[k], os.path.join(source, "cxr_metadata.parquet"), k)
+        write_part(proc_parts[k], os.path.join(source, "procedureevents.parquet"), k)
+    early = jobs.stream_ventilation_labels(spark, source, root, max_files_per_trigger=1, flush=False)
+    assert early.count() > 0
+    for k in range(2, 4):
+        write_part(md_parts[k], os.path.join(source, "cxr_metadata.parquet"), k)
+        write_part(proc_parts[k], os.path.join(source, "procedureevents.parquet"), k)
+    got = jobs.stream_ventilation_labels(spark, source, root, max_files_per_trigger=1)
+    assert rows(got) == rows(ventilation_labels_all_studies(spark, source))
+    assert got.select("study_id").distinct().count() == got.count()
