@@ -33,7 +33,7 @@ from cohortlab.plans.model import Database, Table, find_time_col, foreign_keys
 from cohortlab.plans.tasks import procedure_link_task, pneumonia_task, ventilation_task
 from cohortlab.session import work_path
 from cohortlab.sources.embedding_store import EmbeddingStore
-from cohortlab.sources.storage import code_fingerprint, is_committed, materialize_table, read_json_records, read_table, source_tag, write_json_records, write_table
+from cohortlab.sources.storage import code_fingerprint, materialize_table, stored_version, read_json_records, read_table, source_tag, write_json_records, write_table
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +72,7 @@ class DatabaseBuilder:
 
     def _materialize(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._stored:
-            fresh = not is_committed(self.spark, self.path(name))
+            fresh = stored_version(self.spark, self.path(name)) is None
             self._stored[name] = materialize_table(self.spark, self.path(name), compute)
             if fresh and self.on_table_done is not None:
                 self.on_table_done(name)

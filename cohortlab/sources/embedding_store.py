@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators.images import BlockMeanModel, embed_images
-from cohortlab.sources.storage import _fs_path, is_committed
+from cohortlab.sources.storage import is_committed, list_dirs
 
 STORE_SCHEMA = "study_id bigint, image_embedding array<float>"
 
@@ -28,11 +28,7 @@ class EmbeddingStore:
         self.key = key
 
     def committed_runs(self) -> list[str]:
-        fs, p = _fs_path(self.spark, self.path)
-        if not fs.exists(p):
-            return []
-        runs = [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("run-")]
-        return sorted(r for r in runs if is_committed(self.spark, r))
+        return [r for r in list_dirs(self.spark, self.path, "run-") if is_committed(self.spark, r)]
 
     def read(self) -> DataFrame:
         """One row per stored study (a study stored twice by concurrent runs is kept once)."""

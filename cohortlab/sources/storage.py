@@ -12,6 +12,7 @@ import functools
 import hashlib
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,14 +45,14 @@ def code_fingerprint(*modules: str) -> str:
     return digest.hexdigest()[:12]
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -70,15 +71,35 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def list_dirs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Sub-folders of ``path`` whose name starts with ``prefix``, sorted (empty when ``path`` is absent)."""
+    fs, p = fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(st.getPath().toString()) for st in fs.listStatus(p) if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
+def stored_version(spark: SparkSession, path: str) -> str | None:
+    """The committed version folder of a read-through table at ``path``, if any."""
+    committed = [d for d in list_dirs(spark, path, "v-") if is_committed(spark, d)]
+    return committed[0] if committed else None
+
+
 def materialize_table(spark: SparkSession, path: str, compute) -> DataFrame:
     """Read-through checkpoint: reuse the committed table at ``path`` or compute and store it.
 
+    Each attempt writes its own ``v-<id>`` folder and readers take the first
+    committed one, so a stopped attempt leaves nothing that counts and two
+    runs building the same table at once never overwrite each other.
     ``path`` must name every parameter ``compute`` depends on (see
     ``params_tag``), so a stored table is never returned for other parameters.
     """
-    if is_committed(spark, path):
-        return read_table(spark, path)
-    return write_table(compute(), path)
+    found = stored_version(spark, path)
+    if found is None:
+        target = f"{path.rstrip('/')}/v-{uuid.uuid4().hex}"
+        compute().write.mode("errorifexists").parquet(target)
+        found = stored_version(spark, path)
+    return read_table(spark, found)
 
 
 def write_json_records(spark: SparkSession, records: list[dict], path: str) -> None:

@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.sources.storage import _fs_path, is_committed
+from cohortlab.sources.storage import is_committed, list_dirs
 from cohortlab.sources.tables import table_path
 
 
@@ -45,11 +45,7 @@ class BatchSink:
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def committed(self) -> list[str]:
-        fs, p = _fs_path(self.spark, self.path)
-        if not fs.exists(p):
-            return []
-        dirs = [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("batch=")]
-        return sorted(d for d in dirs if is_committed(self.spark, d))
+        return [d for d in list_dirs(self.spark, self.path, "batch=") if is_committed(self.spark, d)]
 
     def read(self, schema) -> DataFrame:
         """All committed batches in one scan, with their ``batch`` number as a column."""

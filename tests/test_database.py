@@ -5,7 +5,7 @@ import pytest
 from cohortlab.plans.cohort_db import CohortConfig
 from cohortlab.plans.database import DatabaseBuilder, load_snapshot, save_snapshot
 from cohortlab.plans.database_jobs import cohort_checkpoint_path, cohort_scope_check, materialize_cohort_checkpoint
-from cohortlab.sources.storage import is_committed
+from cohortlab.sources.storage import stored_version
 from tests.oracle import normalized
 
 
@@ -54,7 +54,7 @@ def test_snapshot_round_trip(spark, sf001, scratch_dir):
 
 def test_cohort_checkpoint_is_keyed_by_parameters(spark, sf001):
     first = materialize_cohort_checkpoint(spark, sf001)
-    assert is_committed(spark, cohort_checkpoint_path(spark, sf001, CohortConfig()))
+    assert stored_version(spark, cohort_checkpoint_path(spark, sf001, CohortConfig())) is not None
     again = materialize_cohort_checkpoint(spark, sf001)
     assert rows(first) == rows(again)
     older = CohortConfig(min_age=60)

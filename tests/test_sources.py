@@ -4,7 +4,7 @@ import numpy as np
 
 from cohortlab.operators.cleaning import coerce_numeric
 from cohortlab.plans.image_jobs import scan_images, study_images
-from cohortlab.sources.storage import is_committed, materialize_table
+from cohortlab.sources.storage import materialize_table, stored_version
 from cohortlab.sources.tables import scan_table
 from tests.test_images import png
 
@@ -41,6 +41,6 @@ def test_materialize_table_reuses_committed_table(spark, scratch_dir):
         return spark.range(5)
 
     assert materialize_table(spark, path, compute).count() == 5
-    assert is_committed(spark, path)
+    assert stored_version(spark, path) is not None
     assert materialize_table(spark, path, compute).count() == 5
     assert len(calls) == 1
