@@ -141,10 +141,18 @@ def forward_window_join(
 def collect_targets(pairs: DataFrame, keys: Sequence[str], target: str, distinct: bool = False) -> DataFrame:
     """One sorted list of ``target`` per key; repeats kept unless ``distinct``.
 
-    Keys with no pairs have no row.
+    Pairs are first counted per (key, target) with a map-side-combined
+    aggregate, so what reaches the final grouping is bounded by the number of
+    distinct targets of a key, not by its number of pairs; the list is then
+    rebuilt from (target, count) entries. Keys with no pairs have no row.
     """
-    agg = F.collect_set(target) if distinct else F.collect_list(target)
-    return pairs.groupBy(*keys).agg(F.sort_array(agg).alias(target))
+    counted = pairs.filter(F.col(target).isNotNull()).groupBy(*keys, target).agg(F.count(F.lit(1)).alias("_n"))
+    entries = counted.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(F.col(target).alias("t"), F.col("_n").alias("n")))).alias("_l"))
+    if distinct:
+        values = F.transform("_l", lambda e: e["t"])
+    else:
+        values = F.flatten(F.transform("_l", lambda e: F.array_repeat(e["t"], e["n"].cast("int"))))
+    return entries.select(*keys, values.alias(target))
 
 
 def map_to_index(df: DataFrame, index: DataFrame, key: str, idx: str = "idx") -> DataFrame:

@@ -15,7 +15,6 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortlab.functions.timefuncs import parse_study_time, rounded_age
 from cohortlab.operators.cleaning import canonicalize_keys, drop_columns, filter_numeric_events, normalize_types

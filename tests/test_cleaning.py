@@ -1,7 +1,3 @@
-import math
-
-from pyspark.sql import functions as F
-
 from cohortlab.operators.cleaning import (
     canonicalize_keys,
     coerce_timestamps,

@@ -1,9 +1,6 @@
 import datetime as dt
-import math
 import random
 
-from pyspark.sql import functions as F
-
 from cohortlab.functions import duration_seconds, image_path, parse_study_time, python_float_text, rounded_age
 
 

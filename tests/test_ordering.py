@@ -2,10 +2,8 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
-
 from cohortlab.operators.ordering import dense_index, order_statistics, prefix_sums
-from cohortlab.plans.splits import assign_split, cutoff_positions, split_counts_of, temporal_cutoffs
+from cohortlab.plans.splits import cutoff_positions, split_counts_of, temporal_cutoffs
 
 T = dt.datetime(2180, 1, 1)
 
