@@ -68,3 +68,10 @@ def test_order_statistics_many_ranges(spark):
     got = order_statistics(df, "v", lambda n: [0, n // 3, n - 1])
     s = sorted(vals)
     assert got == [s[0], s[len(s) // 3], s[-1]]
+
+
+def test_cutoffs_for_ninety_times(spark):
+    df = times_frame(spark, 90)
+    assert temporal_cutoffs(df) == (T + dt.timedelta(hours=62), T + dt.timedelta(hours=76))
+    counts = {r.split: r.n for r in split_counts_of(df, *temporal_cutoffs(df)).collect()}
+    assert counts == {"train": 62, "validation": 14, "test": 14} and sum(counts.values()) == 90

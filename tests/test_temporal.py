@@ -93,3 +93,17 @@ def test_hot_patient_holds_a_third_of_the_rows(spark):
     assert joins and all("_wb" in line for line in joins)
     want = sorted((aid, eid) for aid, e, t in anchors for eid, (e2, t2) in enumerate(events) if e == e2 and t < t2 <= t + H24)
     assert sorted((r.aid, r.eid) for r in pairs.collect()) == want
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    random.seed(21)
+    anchors = [(i, random.randint(0, 5), T + dt.timedelta(minutes=random.randint(0, 9000))) for i in range(120)]
+    events = [(j, random.randint(0, 5), T + dt.timedelta(minutes=random.randint(0, 9000))) for j in range(400)]
+    a = spark.createDataFrame(anchors, "aid int, e bigint, t timestamp_ntz")
+    ev = spark.createDataFrame(events, "eid int, e bigint, t2 timestamp_ntz")
+    outs = []
+    for n in (1, 7):
+        lab = label_event_within(a.repartition(n), ev.select("e", "t2").repartition(n), "e", "t", "t2", H24, "y")
+        pairs = window_join(a.repartition(n), ev.repartition(n), "e", "t", "t2", dt.timedelta(0), H24)
+        outs.append((sorted((r.aid, r.y) for r in lab.collect()), sorted((r.aid, r.eid) for r in pairs.collect())))
+    assert outs[0] == outs[1]
