@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,8 +126,21 @@ class DatabaseBuilder:
         builders = {"ventilation_24h": ventilation, "pneumonia_next_7d": pneumonia, "procedure_link": procedure_link}
         return self._materialize(f"tasks/{name}", builders[name])
 
-    def build(self, embed: bool = True) -> Database:
-        """Build every table of the configured list, the cut-offs and the build report."""
+    def build(self, embed: bool = True, parallel_jobs: int = 4) -> Database:
+        """Build every table of the configured list, the cut-offs and the build report.
+
+        The scoping tables and the studies come first; the remaining tables
+        (and the image embedding) depend only on them and are submitted as
+        concurrent Spark jobs, up to ``parallel_jobs`` at a time.
+        """
+        self.table("metadata")
+        rest = [n for n in self.config.tables if n not in ("patients", "icustays", "metadata")]
+        steps = [lambda n=n: self.table(n) for n in rest]
+        if embed and "metadata" in self.config.tables:
+            steps.append(self.metadata_with_embeddings)
+        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+            for future in [pool.submit(step) for step in steps]:
+                future.result()
         tables: dict[str, Table] = {}
         pkeys = {t: PRIMARY_KEYS.get(t) for t in self.config.tables}
         for name in self.config.tables:
