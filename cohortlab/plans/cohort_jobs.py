@@ -247,8 +247,9 @@ def cohort_item_dictionary(spark: SparkSession, source: str) -> DataFrame:
 def cohort_attrition(spark: SparkSession, source: str) -> DataFrame:
     """Stay-detail rows left after each cohort criterion, applied cumulatively.
 
-    All eight counts come from one pass: each row is tagged with the last
-    step it survives and a single aggregate counts rows per step.
+    Steps 1 to 7 come from one aggregate over the stay detail, counting rows
+    that pass every criterion up to each step; step 8 is the size of the
+    stored cohort (one row per subject).
     """
     config = CohortConfig()
     src = Sources(spark, source)
