@@ -56,14 +56,25 @@ def lookback_features(
 
     Returns ``anchor_key, item, n, mean, min, max, last_value``; ``last_value``
     is the value at the latest event time, ties to the largest value. Events
-    after the anchor never count.
+    after the anchor never count. Events are first collapsed to one row per
+    (entity, item, event time) with count, sum, min and max (combined
+    map-side), so the window join carries one row per distinct time however
+    many rows share it.
     """
     a = anchors.select(anchor_key, entity, anchor_time)
-    e = events.select(entity, event_time, item, value)
+    e = events.groupBy(entity, item, event_time).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(value).alias("_s"),
+        F.min(value).alias("_lo"),
+        F.max(value).alias("_hi"),
+    )
     pairs = window_join(a, e, entity, anchor_time, event_time, -lookback, dt.timedelta(0))
     return pairs.groupBy(anchor_key, item).agg(
-        *summary_aggs(value),
-        F.max(F.struct(F.col(event_time), F.col(value))).getField(value).alias("last_value"),
+        F.sum("_n").alias("n"),
+        (F.sum("_s") / F.sum("_n")).alias("mean"),
+        F.min("_lo").alias("min"),
+        F.max("_hi").alias("max"),
+        F.max(F.struct(F.col(event_time), F.col("_hi"))).getField("_hi").alias("last_value"),
     )
 
 
