@@ -5,6 +5,7 @@ from cohortlab.functions.timefuncs import (
     duration_seconds,
     epoch_micros,
     epoch_seconds,
+    ntz_literal,
     parse_study_time,
     rounded_age,
 )
@@ -15,6 +16,7 @@ __all__ = [
     "epoch_micros",
     "epoch_seconds",
     "image_path",
+    "ntz_literal",
     "parse_study_time",
     "python_float_text",
     "rounded_age",

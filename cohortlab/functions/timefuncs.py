@@ -7,6 +7,8 @@ whatever ``spark.sql.session.timeZone`` is.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,15 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """An exact ``TIMESTAMP_NTZ`` literal for a naive datetime, independent of every time zone.
+
+    ``F.lit(datetime)`` would convert through the Python process's local
+    zone and compare through the session zone; spelling the value avoids both.
+    """
+    return F.expr(f"TIMESTAMP_NTZ'{value.isoformat(sep=' ', timespec='microseconds')}'")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

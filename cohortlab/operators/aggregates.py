@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.functions.timefuncs import MICROS_PER_HOUR, time_bucket
 from cohortlab.operators.temporal import window_join
 
 
@@ -37,7 +38,8 @@ def label_prevalence(df: DataFrame, target: str, task: str | None = None) -> Dat
 
 def hourly_summary(df: DataFrame, keys: Sequence[str], time_col: str = "charttime", value: str = "valuenum") -> DataFrame:
     """Count, mean, min and max of ``value`` per key and clock hour ``window_start``."""
-    windowed = df.withColumn("window_start", F.date_trunc("hour", F.col(time_col)).cast("timestamp_ntz"))
+    hour = time_bucket(time_col, MICROS_PER_HOUR)
+    windowed = df.withColumn("window_start", F.timestamp_add("HOUR", hour, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")))
     return windowed.groupBy(*keys, "window_start").agg(*summary_aggs(value))
 
 

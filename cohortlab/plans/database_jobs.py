@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.functions.timefuncs import ntz_literal
 from cohortlab.plans.cohort_db import CohortConfig, cohort_ids, select_cohort
 from cohortlab.plans.database import (
     TASKS,
@@ -67,8 +68,8 @@ def reload_database_snapshot(spark: SparkSession, source: str) -> DataFrame:
     db = load_snapshot(spark, path)
     return manifest_frame(spark, manifest_records(db)).select(
         "*",
-        F.lit(db.val_timestamp).cast("timestamp_ntz").alias("val_timestamp"),
-        F.lit(db.test_timestamp).cast("timestamp_ntz").alias("test_timestamp"),
+        ntz_literal(db.val_timestamp).alias("val_timestamp"),
+        ntz_literal(db.test_timestamp).alias("test_timestamp"),
     )
 
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.functions.timefuncs import ntz_literal
 from cohortlab.operators.ordering import order_statistics
 
 SPLIT_FRACTIONS = (0.7, 0.85)
@@ -40,8 +41,8 @@ def assign_split(df: DataFrame, val: dt.datetime, test: dt.datetime, time_col: s
     t = F.col(time_col)
     split = (
         F.when(t.isNull(), F.lit(None).cast("string"))
-        .when(t < F.lit(val), F.lit("train"))
-        .when(t < F.lit(test), F.lit("validation"))
+        .when(t < ntz_literal(val), F.lit("train"))
+        .when(t < ntz_literal(test), F.lit("validation"))
         .otherwise(F.lit("test"))
     )
     return df.withColumn("split", split)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortlab.functions.timefuncs import ntz_literal
 from cohortlab.operators.aggregates import numeric_rows, summary_aggs
 from cohortlab.operators.cleaning import filter_numeric_events, lookup_codes
 from cohortlab.operators.cohort import earliest_per_key
@@ -197,12 +198,12 @@ def stream_ventilation_labels(
         elif reach is None:
             ready = timed.limit(0)
         else:
-            ready = timed.filter(F.col("study_time") + F.lit(horizon) <= F.lit(reach))
+            ready = timed.filter(F.col("study_time") + F.lit(horizon) <= ntz_literal(reach))
         ready = ready.select("study_id", "study_time", "subject_id").persist()
         span = ready.agg(F.min("study_time"), F.max("study_time")).first()
         if span[0] is not None:
             events = before(vents, VENT_ROW_SCHEMA, batch_id + 1).filter(
-                (F.col("day") >= F.to_date(F.lit(span[0]))) & (F.col("day") <= F.date_add(F.to_date(F.lit(span[1])), 2))
+                (F.col("day") >= F.to_date(ntz_literal(span[0]))) & (F.col("day") <= F.date_add(F.to_date(ntz_literal(span[1])), 2))
             )
             events = events.join(ready.select("subject_id").distinct(), "subject_id", "left_semi")
             labelled = label_event_within(ready, events, "subject_id", "study_time", "starttime", VENTILATION_HORIZON, "ventilation_24h")

@@ -61,3 +61,12 @@ def test_rounded_age_half_away_from_zero(spark):
 def test_image_path(spark):
     df = spark.createDataFrame([(10012345, 50000001, "ab-cd")], "s bigint, st bigint, d string")
     assert df.select(image_path("s", "st", "d").alias("p")).first().p == "files/p10/p10012345/s50000001/ab-cd.jpg"
+
+
+def test_ntz_literal_is_exact(spark):
+    from cohortlab.functions import ntz_literal
+
+    value = dt.datetime(2180, 5, 6, 21, 30, 15, 123456)
+    r = spark.range(1).select(ntz_literal(value).alias("t")).first()
+    assert r.t == value
+    assert dict(spark.range(1).select(ntz_literal(value).alias("t")).dtypes)["t"] == "timestamp_ntz"
