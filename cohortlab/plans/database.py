@@ -98,7 +98,7 @@ class DatabaseBuilder:
 
     def embedding_store(self) -> EmbeddingStore:
         model = getattr(self.model_factory, "__name__", type(self.model_factory).__name__)
-        return EmbeddingStore(self.spark, work_path(self.spark, "embeddings", source_tag(self.source), f"{model}-{IMAGE_CODE}"))
+        return EmbeddingStore(self.spark, work_path(self.spark, "embeddings", source_tag(self.source, contents=False), f"{model}-{IMAGE_CODE}"))
 
     def metadata_with_embeddings(self) -> DataFrame:
         """Cohort studies with ``image_embedding`` from the store (zeros when missing)."""

@@ -74,7 +74,7 @@ def image_embedding_build(spark: SparkSession, source: str, model_factory: Calla
 
 
 def default_store(spark: SparkSession, source: str) -> EmbeddingStore:
-    return EmbeddingStore(spark, work_path(spark, "embeddings", source_tag(source), f"BlockMeanModel-{code_fingerprint('operators/images.py')}"))
+    return EmbeddingStore(spark, work_path(spark, "embeddings", source_tag(source, contents=False), f"BlockMeanModel-{code_fingerprint('operators/images.py')}"))
 
 
 def embedding_store_upsert(spark: SparkSession, source: str, store: EmbeddingStore | None = None, model_factory: Callable = BlockMeanModel) -> DataFrame:

@@ -17,9 +17,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def source_tag(source: str) -> str:
-    """A short stable name for a source export, used in stored paths."""
-    return hashlib.sha256(os.path.abspath(source).encode()).hexdigest()[:12]
+def source_tag(source: str, contents: bool = True) -> str:
+    """A short stable name for a source export, used in stored paths.
+
+    With ``contents`` it covers the source's location and the names, sizes
+    and modification times of its top-level entries (one listing call), so an
+    export refreshed in place gets new stored tables; on object stores, where
+    folders carry no times, write a refreshed export to a new folder. Without
+    ``contents`` it names the location only, for state that must persist
+    while new files arrive (streams, the embedding store).
+    """
+    digest = hashlib.sha256(os.path.abspath(source).encode())
+    if contents and os.path.isdir(source):
+        for entry in sorted(os.scandir(source), key=lambda e: e.name):
+            st = entry.stat()
+            digest.update(f"{entry.name}:{st.st_size}:{st.st_mtime_ns}".encode())
+    return digest.hexdigest()[:12]
 
 
 def params_tag(params: dict) -> str:

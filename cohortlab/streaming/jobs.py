@@ -39,7 +39,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def stream_root(spark: SparkSession, source: str, name: str) -> str:
-    return work_path(spark, "streams", source_tag(source), code_fingerprint(), name)
+    return work_path(spark, "streams", source_tag(source, contents=False), code_fingerprint(), name)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -246,7 +246,7 @@ def stream_image_embedding(spark: SparkSession, source: str, model_factory: Call
     """
     root = stream_root(spark, source, "image_embedding")
     model = getattr(model_factory, "__name__", type(model_factory).__name__)
-    store = store or EmbeddingStore(spark, work_path(spark, "embeddings", source_tag(source), f"{model}-{code_fingerprint('operators/images.py')}"))
+    store = store or EmbeddingStore(spark, work_path(spark, "embeddings", source_tag(source, contents=False), f"{model}-{code_fingerprint('operators/images.py')}"))
     md = Sources(spark, source).cxr_metadata
     chosen = earliest_per_key(md.select("study_id", "subject_id", "dicom_id", "StudyDate", "StudyTime"), "study_id", ["StudyDate", "StudyTime"], "dicom_id")
 
