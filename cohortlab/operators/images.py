@@ -251,24 +251,42 @@ def pool_array(out: np.ndarray) -> np.ndarray:
 # ---------------------------------------------------------------------------
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-distribute rows by ``key`` when they sit in fewer partitions than there are cores.
+ARROW_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+SPARK_DEFAULT_ARROW_BATCH = "10000"
+IMAGE_ARROW_BATCH = 256
+
 
-    Pixel work is CPU-bound per row; an image table delivered as a few large
-    files would otherwise be decoded by a few tasks. Inputs that already have
-    enough partitions are left as they are (no extra shuffle).
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Prepare image rows for pixel work in Python.
+
+    Rows are hash-distributed by ``key`` when they sit in fewer partitions
+    than there are cores (an image table delivered as a few large files would
+    otherwise be decoded by a few tasks); inputs with enough partitions are
+    left as they are. Arrow batches are capped at 256 rows when the session
+    still has Spark's default of 10,000, so a batch of full-size images fits
+    in memory; a value set by the session is kept.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    if spark.conf.get(ARROW_BATCH_KEY, SPARK_DEFAULT_ARROW_BATCH) == SPARK_DEFAULT_ARROW_BATCH:
+        spark.conf.set(ARROW_BATCH_KEY, str(IMAGE_ARROW_BATCH))
+    parallelism = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism, key)
     return df
 
 
+def _chunks(batches: Iterator[pd.DataFrame], size: int = BATCH_SIZE) -> Iterator[pd.DataFrame]:
+    """Re-cut incoming Arrow batches into chunks of at most ``size`` rows."""
+    for pdf in batches:
+        for start in range(0, len(pdf), size):
+            yield pdf.iloc[start : start + size]
+
+
 def decode_grayscale(images: DataFrame, key: str = "path", content: str = "content") -> DataFrame:
     """``key, ok, height, width, pixels``: one grey channel scaled to -1024..1024, row-major."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in _chunks(batches):
             ok, hs, ws, px = [], [], [], []
             for data in pdf[content]:
                 try:
@@ -283,7 +301,7 @@ def decode_grayscale(images: DataFrame, key: str = "path", content: str = "conte
                     ws.append(None)
                     px.append(None)
             yield pd.DataFrame(
-                {key: pdf[key], "ok": ok, "height": pd.array(hs, dtype="Int32"), "width": pd.array(ws, dtype="Int32"), "pixels": px}
+                {key: pdf[key].values, "ok": ok, "height": pd.array(hs, dtype="Int32"), "width": pd.array(ws, dtype="Int32"), "pixels": px}
             )
 
     schema = f"`{key}` {dict(images.dtypes)[key]}, ok boolean, height int, width int, pixels array<float>"
@@ -291,23 +309,28 @@ def decode_grayscale(images: DataFrame, key: str = "path", content: str = "conte
 
 
 def resize_center_crop(images: DataFrame, key: str = "path", content: str = "content", size: int = IMAGE_SIZE) -> DataFrame:
-    """``key, ok, height, width, pixels``: decoded, normalised, shorter side scaled to ``size``, centre square kept."""
+    """``key, ok, height, width, pixels``: decoded, normalised, shorter side scaled to ``size``, centre square kept.
+
+    ``pixels`` holds the ``size x size`` square as little-endian float32
+    bytes, row-major (``np.frombuffer(pixels, "<f4").reshape(size, size)``):
+    a binary value crosses from Python to the JVM without per-element work.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in _chunks(batches):
             prepared = [prepare_image(d, size) for d in pdf[content]]
             ok = [p is not None for p in prepared]
             yield pd.DataFrame(
                 {
-                    key: pdf[key],
+                    key: pdf[key].values,
                     "ok": ok,
                     "height": pd.array([size if o else None for o in ok], dtype="Int32"),
                     "width": pd.array([size if o else None for o in ok], dtype="Int32"),
-                    "pixels": [p.ravel() if p is not None else None for p in prepared],
+                    "pixels": [p.astype("<f4").tobytes() if p is not None else None for p in prepared],
                 }
             )
 
-    schema = f"`{key}` {dict(images.dtypes)[key]}, ok boolean, height int, width int, pixels array<float>"
+    schema = f"`{key}` {dict(images.dtypes)[key]}, ok boolean, height int, width int, pixels binary"
     return spread(images.select(key, content), key).mapInPandas(run, schema)
 
 
@@ -355,7 +378,7 @@ def feature_maps(images: DataFrame, model_factory: Callable = BlockFeatureMapMod
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = _model(model_factory)
-        for pdf in batches:
+        for pdf in _chunks(batches):
             prepared = [prepare_image(d, size) for d in pdf[content]]
             ok = [p is not None for p in prepared]
             maps = [None] * len(prepared)
@@ -364,7 +387,7 @@ def feature_maps(images: DataFrame, model_factory: Callable = BlockFeatureMapMod
                 out = np.asarray(model(np.stack([prepared[i] for i in idx])))
                 for j, i in enumerate(idx):
                     maps[i] = out[j].astype(np.float32).ravel()
-            yield pd.DataFrame({key: pdf[key], "ok": ok, "maps": maps})
+            yield pd.DataFrame({key: pdf[key].values, "ok": ok, "maps": maps})
 
     schema = f"`{key}` {dict(images.dtypes)[key]}, ok boolean, maps array<float>"
     return spread(images.select(key, content), key).mapInPandas(run, schema)

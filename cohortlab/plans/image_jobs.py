@@ -20,8 +20,6 @@ from cohortlab.operators.images import (
     BlockMeanModel,
     decode_grayscale,
     embed_images,
-    feature_maps,
-    pool_features,
     resize_center_crop,
 )
 from cohortlab.plans.cohort_plan import CohortPlan
@@ -62,9 +60,14 @@ def resize_center_crop_images(spark: SparkSession, source: str) -> DataFrame:
 
 
 def pool_feature_maps(spark: SparkSession, source: str, model_factory: Callable = BlockFeatureMapModel) -> DataFrame:
-    """A model's 1,024 x 7 x 7 feature maps per image, averaged over space to 1,024 values."""
-    maps = feature_maps(Sources(spark, source).cxr_images, model_factory)
-    return pool_features(maps, "maps").select("path", "ok", "image_embedding")
+    """A model's 1,024 x 7 x 7 feature maps per image, averaged over space to 1,024 values.
+
+    Pooling is fused with inference inside each Arrow batch, so only the
+    pooled vector leaves Python; ``pool_features`` does the same JVM-side for
+    maps already stored as arrays.
+    """
+    vectors = embed_images(Sources(spark, source).cxr_images, model_factory, key="path")
+    return vectors.select("path", "ok", "image_embedding")
 
 
 def image_embedding_build(spark: SparkSession, source: str, model_factory: Callable = BlockMeanModel) -> DataFrame:

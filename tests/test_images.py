@@ -101,3 +101,14 @@ def test_png_reader_undoes_every_filter():
     for shape, color_type in [((17, 23), 0), ((9, 11, 3), 2), ((13, 7, 4), 6), ((5, 6, 2), 4)]:
         pix = rng.integers(0, 256, size=shape)
         assert np.array_equal(decode_png(filtered_png(pix, color_type)).reshape(pix.shape), pix)
+
+
+def test_resize_center_crop_bytes_hold_the_square(spark):
+    from cohortlab.operators.images import prepare_image, resize_center_crop
+
+    data = png((np.arange(20 * 30) % 256).reshape(20, 30), 0)
+    df = spark.createDataFrame([("x", data), ("y", data[:25])], "path string, content binary")
+    out = {r.path: r for r in resize_center_crop(df).collect()}
+    square = np.frombuffer(out["x"].pixels, "<f4").reshape(224, 224)
+    assert out["x"].ok and np.allclose(square, prepare_image(data))
+    assert out["y"].ok is False and out["y"].pixels is None
