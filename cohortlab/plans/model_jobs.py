@@ -16,7 +16,7 @@ from cohortlab.plans.image_jobs import study_images
 from cohortlab.plans.report_jobs import chart_features_before_study
 from cohortlab.plans.splits import assign_split, temporal_cutoffs
 from cohortlab.plans.task_jobs import ventilation_labels_all_studies
-from cohortlab.session import work_path
+from cohortlab.session import cut_lineage, work_path
 from cohortlab.sources.storage import code_fingerprint, source_tag
 from cohortlab.sources.tables import Sources
 
@@ -56,7 +56,8 @@ def ventilation_risk_model(spark: SparkSession, source: str, top_k: int = TOP_CH
     items = top_items(feats, split.filter(F.col("split") == "train").select("study_id"), "study_id", "itemid", top_k)
     wide = pivot_features(feats, "study_id", "itemid", ["n", "mean"], items)
     totals = feats.groupBy("study_id").agg(F.sum("n").alias("chart_rows"), F.count(F.lit(1)).alias("chart_items"))
-    rows = split.join(totals, "study_id", "left").join(wide, "study_id", "left")
+    # Stored once (checkpoint in the shared folder): fitting and scoring read it several times.
+    rows = cut_lineage(split.join(totals, "study_id", "left").join(wide, "study_id", "left"))
     feature_cols = ["chart_rows", "chart_items"] + [c for c in wide.columns if c != "study_id"]
     model = train_logistic(rows.filter(F.col("split") == "train"), feature_cols, "ventilation_24h")
     model.write().overwrite().save(work_path(spark, "models", source_tag(source), code_fingerprint(), "ventilation_risk"))
@@ -81,7 +82,7 @@ def pneumonia_image_classifier(spark: SparkSession, source: str, model_factory:
     labels = findings.groupBy("study_id").agg(F.max("_p").alias("pneumonia"))
     vectors = embed_images(study_images(studies, src.cxr_images), model_factory).filter(F.col("ok")).select("study_id", "image_embedding")
     val, test = temporal_cutoffs(studies)
-    rows = assign_split(studies.join(labels, "study_id").join(vectors, "study_id"), val, test)
+    rows = cut_lineage(assign_split(studies.join(labels, "study_id").join(vectors, "study_id"), val, test))
     model = train_logistic_on_vectors(rows.filter(F.col("split") == "train"), "image_embedding", "pneumonia")
     model.write().overwrite().save(work_path(spark, "models", source_tag(source), code_fingerprint(), "pneumonia_image"))
     held_out = rows.filter(F.col("split").isin("validation", "test"))
