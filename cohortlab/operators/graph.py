@@ -1,10 +1,9 @@
-"""Connected components of an id graph by iterative minimum-label propagation.
+"""Connected components of an id graph by minimum-label propagation with pointer jumping.
 
-Nodes are ``(node_type, node_id)`` pairs; every node starts with its own id as
-label and repeatedly takes the smallest label among itself and its
-neighbours, until no label changes. Each round is two joins and a grouped
-minimum (combined map-side); the number of rounds is the graph's diameter,
-which is small for patient / admission / stay / study graphs. The labels are
+Nodes are ``(node_type, node_id)`` pairs; every node starts labelled by
+itself and repeatedly takes the smallest label among itself and its
+neighbours, then its label's label, until no label changes. Each round is a
+few joins and a grouped minimum (combined map-side). The labels are
 checkpointed to the shared folder every round, so the plan does not grow and
 a lost executor recomputes one round, not all of them.
 """
@@ -25,6 +24,11 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     ``edges`` has ``src_type, src_id, dst_type, dst_id``. Returns
     ``node_type, node_id, component`` where ``component`` is the smallest
     ``node_id`` in the node's component.
+
+    Each label is a node, ``(label_id, label_type)``, ordered by id then type.
+    A round takes the smallest label among a node and its neighbours, then
+    jumps: a node takes its label's own label. Jumping shortens the paths
+    labels travel, so long chains need far fewer rounds than their length.
     """
     both = (
         edges.select("src_type", "src_id", "dst_type", "dst_id")
@@ -34,21 +38,27 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     )
     both = cut_lineage(both)
     nodes = both.select(F.col("src_type").alias("node_type"), F.col("src_id").alias("node_id")).distinct()
-    labels = cut_lineage(nodes.withColumn("component", F.col("node_id")))
+    labels = cut_lineage(nodes.withColumn("label", F.struct(F.col("node_id").alias("id"), F.col("node_type").alias("type"))))
     for _ in range(max_rounds):
         offers = (
             both.join(labels.withColumnRenamed("node_type", "src_type").withColumnRenamed("node_id", "src_id"), ["src_type", "src_id"])
             .groupBy(F.col("dst_type").alias("node_type"), F.col("dst_id").alias("node_id"))
-            .agg(F.min("component").alias("_offer"))
+            .agg(F.min("label").alias("_offer"))
+        )
+        spread = labels.join(offers, ["node_type", "node_id"], "left").select(
+            "node_type", "node_id", F.least("label", F.coalesce("_offer", "label")).alias("label")
+        )
+        targets = spread.select(F.col("node_type").alias("_lt"), F.col("node_id").alias("_lid"), F.col("label").alias("_jump"))
+        jumped = spread.join(targets, (F.col("label.type") == F.col("_lt")) & (F.col("label.id") == F.col("_lid")), "left").select(
+            "node_type", "node_id", F.least("label", F.coalesce("_jump", "label")).alias("label")
         )
-        updated = labels.join(offers, ["node_type", "node_id"], "left").select(
-            "node_type", "node_id", F.least("component", F.coalesce("_offer", "component")).alias("component"), (F.col("_offer") < F.col("component")).alias("_changed")
+        updated = cut_lineage(
+            jumped.join(labels.withColumnRenamed("label", "_old"), ["node_type", "node_id"]).withColumn("_changed", F.col("label") != F.col("_old")).drop("_old")
         )
-        updated = cut_lineage(updated)
         changed = updated.filter(F.col("_changed")).count()
         labels = updated.drop("_changed")
         if changed == 0:
-            return labels
+            return labels.select("node_type", "node_id", F.col("label.id").alias("component"))
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
