@@ -221,22 +221,26 @@ def snapshot_path(spark: SparkSession, source: str, config: CohortConfig = Cohor
 
 
 def scope_violations(db: Database, ids: dict[str, DataFrame]) -> DataFrame:
-    """Per built table and id column: rows whose id is null or outside the cohort's id list."""
+    """Per built table and id column: rows whose id is null or outside the cohort's id list.
+
+    Each table is read once: its id columns are left-joined to the id lists in
+    turn and one aggregate counts the misses of every column.
+    """
     frames = []
     for name in ("admissions", "icustays", "chartevents", "procedureevents", "metadata", "chexpert"):
         if name not in db.tables:
             continue
         df = db.df(name)
-        for key, id_frame in ids.items():
-            if key not in df.columns:
-                continue
-            hits = id_frame.select(F.col(key).alias("_id")).withColumn("_in", F.lit(True))
-            joined = df.select(F.col(key).alias("_k")).join(hits, F.col("_k") == F.col("_id"), "left")
-            frames.append(
-                joined.agg(F.count_if(F.col("_in").isNull()).cast("bigint").alias("outside_rows")).select(
-                    F.lit(name).alias("table_name"), F.lit(key).alias("column_name"), "outside_rows"
-                )
-            )
+        keys = [k for k in ids if k in df.columns]
+        if not keys:
+            continue
+        joined = df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+        for i, k in enumerate(keys):
+            hits = ids[k].select(F.col(k).alias(f"_id{i}")).withColumn(f"_in{i}", F.lit(True))
+            joined = joined.join(hits, F.col(f"_k{i}") == F.col(f"_id{i}"), "left")
+        counts = joined.agg(*[F.count_if(F.col(f"_in{i}").isNull()).cast("bigint").alias(f"_o{i}") for i in range(len(keys))])
+        rows = [F.struct(F.lit(name).alias("table_name"), F.lit(k).alias("column_name"), F.col(f"_o{i}").alias("outside_rows")) for i, k in enumerate(keys)]
+        frames.append(counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
     return union_all(frames)
 
 

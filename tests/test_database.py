@@ -64,3 +64,14 @@ def test_cohort_checkpoint_is_keyed_by_parameters(spark, sf001):
 
 def test_scope_check_passes(spark, sf001):
     assert cohort_scope_check(spark, sf001).filter("outside_rows > 0").count() == 0
+
+
+def test_scope_violations_count_outside_and_null_ids(spark):
+    from cohortlab.plans.database import scope_violations
+    from cohortlab.plans.model import Database, Table
+
+    ids = {"subject_id": spark.createDataFrame([(1,), (2,)], "subject_id bigint"), "stay_id": spark.createDataFrame([(10,)], "stay_id bigint")}
+    charts = spark.createDataFrame([(1, 10), (3, 10), (2, None), (1, 11)], "subject_id bigint, stay_id bigint")
+    db = Database({"chartevents": Table(charts)})
+    got = {(r.table_name, r.column_name): r.outside_rows for r in scope_violations(db, ids).collect()}
+    assert got == {("chartevents", "subject_id"): 1, ("chartevents", "stay_id"): 2}
