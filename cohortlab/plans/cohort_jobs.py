@@ -136,6 +136,45 @@ FROM c_procedureevents
 
 COHORT_XRAY_STUDIES_SQL = COHORT_CTES + "SELECT * FROM c_metadata"
 
+COHORT_CHARTEVENTS_SQL = COHORT_CTES + """
+SELECT subject_id, hadm_id, stay_id, coalesce(caregiver_id, 0) AS caregiver_id, charttime, coalesce(itemid, 0) AS itemid,
+       valuenum, coalesce(valueuom, 'None') AS valueuom, coalesce(warning, 0) AS warning
+FROM chartevents
+WHERE subject_id IN (SELECT subject_id FROM c_icustays) AND stay_id IN (SELECT stay_id FROM c_icustays)
+  AND hadm_id IN (SELECT hadm_id FROM c_icustays)
+  AND valuenum IS NOT NULL AND NOT isnan(valuenum) AND value = CAST(valuenum AS VARCHAR)
+"""
+
+COHORT_ATTRITION_SQL = """
+WITH d AS (
+  SELECT *, epoch(date_trunc('second', icu_outtime)) - epoch(date_trunc('second', icu_intime)) AS dur,
+         subject_id IN (SELECT subject_id FROM cxr_metadata WHERE subject_id IS NOT NULL) AS xray
+  FROM icu_stay_detail
+),
+c AS (
+  SELECT count(*) AS s1,
+         count(*) FILTER (WHERE hadm_id IS NOT NULL AND stay_id IS NOT NULL) AS s2,
+         count(*) FILTER (WHERE hadm_id IS NOT NULL AND stay_id IS NOT NULL AND hospstay_seq = 1 AND icustay_seq = 1) AS s3,
+         count(*) FILTER (WHERE hadm_id IS NOT NULL AND stay_id IS NOT NULL AND hospstay_seq = 1 AND icustay_seq = 1
+                          AND los_icu IS NOT NULL AND los_icu >= 1.5) AS s4,
+         count(*) FILTER (WHERE hadm_id IS NOT NULL AND stay_id IS NOT NULL AND hospstay_seq = 1 AND icustay_seq = 1
+                          AND los_icu IS NOT NULL AND los_icu >= 1.5 AND admission_age >= 15) AS s5,
+         count(*) FILTER (WHERE hadm_id IS NOT NULL AND stay_id IS NOT NULL AND hospstay_seq = 1 AND icustay_seq = 1
+                          AND los_icu IS NOT NULL AND los_icu >= 1.5 AND admission_age >= 15 AND dur > 129600 AND dur < 864000) AS s6,
+         count(*) FILTER (WHERE hadm_id IS NOT NULL AND stay_id IS NOT NULL AND hospstay_seq = 1 AND icustay_seq = 1
+                          AND los_icu IS NOT NULL AND los_icu >= 1.5 AND admission_age >= 15 AND dur > 129600 AND dur < 864000 AND xray) AS s7,
+         count(DISTINCT subject_id) FILTER (WHERE hadm_id IS NOT NULL AND stay_id IS NOT NULL AND hospstay_seq = 1 AND icustay_seq = 1
+                          AND los_icu IS NOT NULL AND los_icu >= 1.5 AND admission_age >= 15 AND dur > 129600 AND dur < 864000 AND xray) AS s8
+  FROM d
+)
+SELECT CAST(step AS INTEGER) AS step, name, CAST(rows AS BIGINT) AS rows FROM (
+  SELECT 1 AS step, 'all rows' AS name, s1 AS rows FROM c UNION ALL SELECT 2, 'ids present', s2 FROM c
+  UNION ALL SELECT 3, 'first stay', s3 FROM c UNION ALL SELECT 4, 'stay length', s4 FROM c
+  UNION ALL SELECT 5, 'adult', s5 FROM c UNION ALL SELECT 6, 'duration', s6 FROM c
+  UNION ALL SELECT 7, 'has xray', s7 FROM c UNION ALL SELECT 8, 'one per subject', s8 FROM c)
+"""
+
+
 COHORT_CHEXPERT_SQL = COHORT_CTES + "SELECT * FROM c_chexpert"
 
 COHORT_ITEM_DICTIONARY_SQL = """
@@ -358,6 +397,16 @@ SELECT max(study_time) FILTER (WHERE pos = CAST(floor(n * CAST(0.7 AS DOUBLE)) A
 FROM t
 """
 
+STUDY_SPLIT_ASSIGNMENT_SQL = COHORT_CTES + """,
+t AS (SELECT study_time, row_number() OVER (ORDER BY study_time) - 1 AS pos, count(*) OVER () AS n
+      FROM c_metadata WHERE study_time IS NOT NULL),
+c AS (SELECT max(study_time) FILTER (WHERE pos = CAST(floor(n * CAST(0.7 AS DOUBLE)) AS BIGINT)) AS val_ts,
+             max(study_time) FILTER (WHERE pos = CAST(floor(n * CAST(0.85 AS DOUBLE)) AS BIGINT)) AS test_ts FROM t)
+SELECT m.study_id, m.study_time,
+       CASE WHEN m.study_time < c.val_ts THEN 'train' WHEN m.study_time < c.test_ts THEN 'validation' ELSE 'test' END AS split
+FROM c_metadata m CROSS JOIN c WHERE m.study_time IS NOT NULL
+"""
+
 SPLIT_COUNTS_SQL = COHORT_CTES + """,
 t AS (SELECT study_time, row_number() OVER (ORDER BY study_time) - 1 AS pos, count(*) OVER () AS n
       FROM c_metadata WHERE study_time IS NOT NULL),

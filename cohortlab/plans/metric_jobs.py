@@ -10,10 +10,33 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators.metrics import ranking_metrics
-from cohortlab.plans.task_jobs import procedure_links_all_studies
+from cohortlab.plans.task_jobs import PROCEDURE_LINKS_ALL_STUDIES_SQL, procedure_links_all_studies
 
 EVAL_K = 12
 
+_TARGET_COUNTS_SQL = (
+    "WITH l AS (SELECT * FROM (" + PROCEDURE_LINKS_ALL_STUDIES_SQL + ")), "
+    "c AS (SELECT idx, count(*) AS n FROM (SELECT unnest(itemid) AS idx FROM l) GROUP BY idx)"
+)
+
+POPULAR_PROCEDURE_RANKING_SQL = _TARGET_COUNTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, idx) AS INTEGER) AS rank, idx, n
+FROM c ORDER BY n DESC, idx LIMIT 12
+"""
+
+LINK_TASK_METRICS_SQL = _TARGET_COUNTS_SQL + """,
+top AS (SELECT list(idx ORDER BY n DESC, idx) AS ranked FROM (SELECT * FROM c ORDER BY n DESC, idx LIMIT 12)),
+per AS (SELECT list_distinct(l.itemid) AS truth, top.ranked FROM l CROSS JOIN top),
+scored AS (
+  SELECT len(list_filter(ranked, lambda x: list_contains(truth, x))) AS hits, len(truth) AS nt,
+         list_sum(list_transform(generate_series(1, len(ranked)), lambda i:
+             CASE WHEN list_contains(truth, ranked[i])
+                  THEN len(list_filter(ranked[1:i], lambda x: list_contains(truth, x))) / i ELSE 0 END)) AS ap
+  FROM per
+)
+SELECT avg(hits / 12.0) AS precision_at_k, avg(hits / nt) AS recall_at_k, avg(ap / least(12, nt)) AS map_at_k FROM scored
+"""
+
 
 def popular_procedure_ranking(spark: SparkSession, source: str, k: int = EVAL_K) -> DataFrame:
     """The ``k`` most frequent target indices of the link task, ties to the smaller index."""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortlab.plans import analysis_jobs, cohort_jobs, report_jobs, task_jobs
+from cohortlab.plans import analysis_jobs, cohort_jobs, metric_jobs, report_jobs, task_jobs
 from tests.oracle import assert_same, duck_connection
 
 CASES = {
@@ -43,6 +43,12 @@ CASES = {
     "hourly_vitals_per_stay": (report_jobs.hourly_vitals_per_stay, report_jobs.HOURLY_VITALS_PER_STAY_SQL),
     "chart_features_before_study": (report_jobs.chart_features_before_study, report_jobs.CHART_FEATURES_BEFORE_STUDY_SQL),
     "chart_item_coverage": (analysis_jobs.chart_item_coverage, analysis_jobs.CHART_ITEM_COVERAGE_SQL),
+    "cohort_chartevents": (cohort_jobs.cohort_chartevents, cohort_jobs.COHORT_CHARTEVENTS_SQL),
+    "cohort_attrition": (cohort_jobs.cohort_attrition, cohort_jobs.COHORT_ATTRITION_SQL),
+    "study_split_assignment": (cohort_jobs.study_split_assignment, cohort_jobs.STUDY_SPLIT_ASSIGNMENT_SQL),
+    "approx_item_heavy_hitters": (report_jobs.approx_item_heavy_hitters, report_jobs.APPROX_ITEM_HEAVY_HITTERS_SQL),
+    "popular_procedure_ranking": (metric_jobs.popular_procedure_ranking, metric_jobs.POPULAR_PROCEDURE_RANKING_SQL),
+    "link_task_metrics": (metric_jobs.link_task_metrics, metric_jobs.LINK_TASK_METRICS_SQL),
     "ventilation_prevalence_by_careunit": (analysis_jobs.ventilation_prevalence_by_careunit, analysis_jobs.VENTILATION_PREVALENCE_BY_CAREUNIT_SQL),
 }
 
