@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.timefuncs import ntz_literal
+from cohortlab.plans.cohort_jobs import COHORT_CTES
+from cohortlab.plans.task_jobs import PNEUMONIA_PROGRESSION_LABELS_SQL, PROCEDURE_LINK_LABELS_SQL, VENTILATION_LABELS_SQL
 from cohortlab.plans.cohort_db import CohortConfig, cohort_ids, select_cohort
 from cohortlab.plans.database import (
     TASKS,
@@ -27,6 +29,50 @@ from cohortlab.sources.storage import code_fingerprint, materialize_table, path_
 from cohortlab.sources.tables import Sources
 
 
+BUILD_COHORT_DATABASE_SQL = COHORT_CTES + """,
+c_chart AS (
+  SELECT * FROM chartevents
+  WHERE subject_id IN (SELECT subject_id FROM c_icustays) AND stay_id IN (SELECT stay_id FROM c_icustays)
+    AND hadm_id IN (SELECT hadm_id FROM c_icustays)
+    AND valuenum IS NOT NULL AND NOT isnan(valuenum) AND value = CAST(valuenum AS VARCHAR)
+)
+SELECT 'patients' AS table_name, (SELECT count(*) FROM patients) AS row_count, 'subject_id' AS primary_key, CAST(NULL AS VARCHAR) AS time_column
+UNION ALL SELECT 'admissions', (SELECT count(*) FROM admissions WHERE subject_id IN (SELECT subject_id FROM c_icustays)
+                                AND hadm_id IN (SELECT hadm_id FROM c_icustays)), 'hadm_id', NULL
+UNION ALL SELECT 'icustays', (SELECT count(*) FROM c_icustays), 'stay_id', 'intime'
+UNION ALL SELECT 'chartevents', (SELECT count(*) FROM c_chart), NULL, 'charttime'
+UNION ALL SELECT 'procedureevents', (SELECT count(*) FROM c_procedureevents), 'orderid', 'starttime'
+UNION ALL SELECT 'd_items', (SELECT count(*) FROM d_items), 'itemid', NULL
+UNION ALL SELECT 'metadata', (SELECT count(*) FROM c_metadata), 'study_id', 'study_time'
+UNION ALL SELECT 'chexpert', (SELECT count(*) FROM c_chexpert), NULL, NULL
+"""
+
+TASK_SPLIT_SUMMARY_SQL = (
+    "WITH v AS (" + VENTILATION_LABELS_SQL + "), p AS (" + PNEUMONIA_PROGRESSION_LABELS_SQL + "), l AS (" + PROCEDURE_LINK_LABELS_SQL + "), "
+    + COHORT_CTES.replace("WITH ", "", 1)
+    + """,
+t AS (SELECT study_time, row_number() OVER (ORDER BY study_time) - 1 AS pos, count(*) OVER () AS n
+      FROM c_metadata WHERE study_time IS NOT NULL),
+cut AS (SELECT max(study_time) FILTER (WHERE pos = CAST(floor(n * CAST(0.7 AS DOUBLE)) AS BIGINT)) AS val_ts,
+               max(study_time) FILTER (WHERE pos = CAST(floor(n * CAST(0.85 AS DOUBLE)) AS BIGINT)) AS test_ts FROM t),
+rows_ AS (
+  SELECT 'ventilation_24h' AS task, study_time, ventilation_24h AS pos FROM v
+  UNION ALL SELECT 'pneumonia_next_7d', study_time, pneumonia_next_7d FROM p
+  UNION ALL SELECT 'procedure_link', study_time, len(itemid) FROM l
+),
+split_rows AS (
+  SELECT task, CASE WHEN study_time < val_ts THEN 'train' WHEN study_time < test_ts THEN 'validation' ELSE 'test' END AS split, pos
+  FROM rows_ CROSS JOIN cut
+),
+names AS (SELECT * FROM (VALUES ('ventilation_24h'), ('pneumonia_next_7d'), ('procedure_link')) a(task)
+          CROSS JOIN (VALUES ('train'), ('validation'), ('test')) b(split))
+SELECT names.task, names.split, count(split_rows.task) AS rows, CAST(coalesce(sum(split_rows.pos), 0) AS BIGINT) AS positives
+FROM names LEFT JOIN split_rows ON split_rows.task = names.task AND split_rows.split = names.split
+GROUP BY names.task, names.split
+"""
+)
+
+
 def build_cohort_database(spark: SparkSession, source: str) -> DataFrame:
     """Build the eight-table cohort database; one row per table with its size, key and time column."""
     builder = DatabaseBuilder(spark, source)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortlab.plans import analysis_jobs, cohort_jobs, metric_jobs, report_jobs, task_jobs
+from cohortlab.plans import analysis_jobs, cohort_jobs, database_jobs, metric_jobs, report_jobs, task_jobs
 from tests.oracle import assert_same, duck_connection
 
 CASES = {
@@ -49,6 +49,9 @@ CASES = {
     "approx_item_heavy_hitters": (report_jobs.approx_item_heavy_hitters, report_jobs.APPROX_ITEM_HEAVY_HITTERS_SQL),
     "popular_procedure_ranking": (metric_jobs.popular_procedure_ranking, metric_jobs.POPULAR_PROCEDURE_RANKING_SQL),
     "link_task_metrics": (metric_jobs.link_task_metrics, metric_jobs.LINK_TASK_METRICS_SQL),
+    "build_cohort_database": (database_jobs.build_cohort_database, database_jobs.BUILD_COHORT_DATABASE_SQL),
+    "save_database_snapshot": (database_jobs.save_database_snapshot, database_jobs.BUILD_COHORT_DATABASE_SQL),
+    "task_split_summary": (database_jobs.task_split_summary, database_jobs.TASK_SPLIT_SUMMARY_SQL),
     "ventilation_prevalence_by_careunit": (analysis_jobs.ventilation_prevalence_by_careunit, analysis_jobs.VENTILATION_PREVALENCE_BY_CAREUNIT_SQL),
 }
 
