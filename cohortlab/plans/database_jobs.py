@@ -73,6 +73,18 @@ GROUP BY names.task, names.split
 )
 
 
+RELOAD_DATABASE_SNAPSHOT_SQL = (
+    "WITH m AS (" + BUILD_COHORT_DATABASE_SQL + "), " + COHORT_CTES.replace("WITH ", "", 1)
+    + """,
+t AS (SELECT study_time, row_number() OVER (ORDER BY study_time) - 1 AS pos, count(*) OVER () AS n
+      FROM c_metadata WHERE study_time IS NOT NULL),
+cut AS (SELECT max(study_time) FILTER (WHERE pos = CAST(floor(n * CAST(0.7 AS DOUBLE)) AS BIGINT)) AS val_timestamp,
+               max(study_time) FILTER (WHERE pos = CAST(floor(n * CAST(0.85 AS DOUBLE)) AS BIGINT)) AS test_timestamp FROM t)
+SELECT m.*, cut.val_timestamp, cut.test_timestamp FROM m CROSS JOIN cut
+"""
+)
+
+
 def build_cohort_database(spark: SparkSession, source: str) -> DataFrame:
     """Build the eight-table cohort database; one row per table with its size, key and time column."""
     builder = DatabaseBuilder(spark, source)

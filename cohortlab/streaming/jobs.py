@@ -34,6 +34,24 @@ from cohortlab.streaming.sources import BatchSink, table_stream
 
 LATE_AFTER = dt.timedelta(hours=24)
 
+# What the streams hold once every file has arrived, as DuckDB statements over the raw tables.
+CHART_DEDUP_SQL = "SELECT DISTINCT * FROM chartevents"
+
+ON_TIME_HOURLY_VITALS_SQL = """
+SELECT stay_id, itemid, date_trunc('hour', charttime) AS window_start, count(*) AS n,
+       avg(valuenum) AS mean, min(valuenum) AS min, max(valuenum) AS max
+FROM chartevents
+WHERE valuenum IS NOT NULL AND NOT isnan(valuenum) AND stay_id IS NOT NULL
+  AND storetime IS NOT NULL AND storetime <= charttime + INTERVAL 24 HOUR
+GROUP BY ALL
+"""
+
+LATEST_PROCEDURE_PER_ORDER_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY orderid ORDER BY storetime DESC) AS rn FROM procedureevents
+) WHERE rn = 1
+"""
+
 # Wide state (de-duplication keys, open windows) is kept in RocksDB, off the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 

@@ -3,6 +3,7 @@
 import pytest
 
 from cohortlab.plans import analysis_jobs, cohort_jobs, database_jobs, metric_jobs, report_jobs, task_jobs
+from cohortlab.streaming import jobs as stream_jobs
 from tests.oracle import assert_same, duck_connection
 
 CASES = {
@@ -52,6 +53,13 @@ CASES = {
     "build_cohort_database": (database_jobs.build_cohort_database, database_jobs.BUILD_COHORT_DATABASE_SQL),
     "save_database_snapshot": (database_jobs.save_database_snapshot, database_jobs.BUILD_COHORT_DATABASE_SQL),
     "task_split_summary": (database_jobs.task_split_summary, database_jobs.TASK_SPLIT_SUMMARY_SQL),
+    "reload_database_snapshot": (database_jobs.reload_database_snapshot, database_jobs.RELOAD_DATABASE_SNAPSHOT_SQL),
+    "materialize_cohort_checkpoint": (database_jobs.materialize_cohort_checkpoint, cohort_jobs.SELECT_COHORT_SQL),
+    "stream_numeric_chart_events": (stream_jobs.stream_numeric_chart_events, report_jobs.NUMERIC_CHART_EVENTS_SQL),
+    "stream_chart_dedup": (stream_jobs.stream_chart_dedup, stream_jobs.CHART_DEDUP_SQL),
+    "stream_hourly_vitals": (stream_jobs.stream_hourly_vitals, stream_jobs.ON_TIME_HOURLY_VITALS_SQL),
+    "stream_procedure_upsert": (stream_jobs.stream_procedure_upsert, stream_jobs.LATEST_PROCEDURE_PER_ORDER_SQL),
+    "stream_ventilation_labels": (stream_jobs.stream_ventilation_labels, task_jobs.VENTILATION_LABELS_ALL_STUDIES_SQL),
     "ventilation_prevalence_by_careunit": (analysis_jobs.ventilation_prevalence_by_careunit, analysis_jobs.VENTILATION_PREVALENCE_BY_CAREUNIT_SQL),
 }
 
