@@ -20,6 +20,16 @@ from cohortlab.session import cut_lineage, work_path
 from cohortlab.sources.storage import code_fingerprint, source_tag
 from cohortlab.sources.tables import Sources
 
+def deterministic_order(df: DataFrame, key: str) -> DataFrame:
+    """Fix which partition holds each row and the row order inside it.
+
+    Model fitting sums over partitions in order; rows arriving in shuffle-fetch
+    order would make those sums, and so the scores, vary between runs.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, key).sortWithinPartitions(key)
+
+
 ID_TYPES = {"subject_id": "subject", "hadm_id": "admission", "stay_id": "stay"}
 
 
@@ -57,7 +67,7 @@ def ventilation_risk_model(spark: SparkSession, source: str, top_k: int = TOP_CH
     wide = pivot_features(feats, "study_id", "itemid", ["n", "mean"], items)
     totals = feats.groupBy("study_id").agg(F.sum("n").alias("chart_rows"), F.count(F.lit(1)).alias("chart_items"))
     # Stored once (checkpoint in the shared folder): fitting and scoring read it several times.
-    rows = cut_lineage(split.join(totals, "study_id", "left").join(wide, "study_id", "left"))
+    rows = cut_lineage(deterministic_order(split.join(totals, "study_id", "left").join(wide, "study_id", "left"), "study_id"))
     feature_cols = ["chart_rows", "chart_items"] + [c for c in wide.columns if c != "study_id"]
     model = train_logistic(rows.filter(F.col("split") == "train"), feature_cols, "ventilation_24h")
     model.write().overwrite().save(work_path(spark, "models", source_tag(source), code_fingerprint(), "ventilation_risk"))
@@ -82,7 +92,7 @@ def pneumonia_image_classifier(spark: SparkSession, source: str, model_factory:
     labels = findings.groupBy("study_id").agg(F.max("_p").alias("pneumonia"))
     vectors = embed_images(study_images(studies, src.cxr_images), model_factory).filter(F.col("ok")).select("study_id", "image_embedding")
     val, test = temporal_cutoffs(studies)
-    rows = cut_lineage(assign_split(studies.join(labels, "study_id").join(vectors, "study_id"), val, test))
+    rows = cut_lineage(deterministic_order(assign_split(studies.join(labels, "study_id").join(vectors, "study_id"), val, test), "study_id"))
     model = train_logistic_on_vectors(rows.filter(F.col("split") == "train"), "image_embedding", "pneumonia")
     model.write().overwrite().save(work_path(spark, "models", source_tag(source), code_fingerprint(), "pneumonia_image"))
     held_out = rows.filter(F.col("split").isin("validation", "test"))
