@@ -110,6 +110,7 @@ def mix_sources(
         F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"),
         F.pmod(F.xxhash64(F.lit(seed), F.col(id_)), F.lit(shards)).alias("shard"),
         F.coalesce(F.regexp_count(F.col(body), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64(body).alias("tie"),
     )
     stratum = ["absent", "source", "shard"]
     strata = sized.groupBy(*stratum).agg(F.sum("size").alias("shard_size"))
@@ -119,7 +120,7 @@ def mix_sources(
     quotas = apportion(strata.join(sources, ["absent", "source"]), ["absent", "source"], ["shard"], "shard_size", "source_blocks", "blocks")
     quotas = quotas.select(*stratum, "shard_size", "source_size", "target", F.least(F.col("blocks") * block_words, F.col("shard_size") * most_repeats).alias("quota"))
 
-    line = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed + 1), F.col(id_)), id_, F.xxhash64(body)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    line = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed + 1), F.col(id_)), id_, "tie").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.col("end")
     begin = end - F.col("size")
     length = F.greatest(F.col("shard_size"), F.lit(1))
