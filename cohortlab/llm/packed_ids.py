@@ -39,6 +39,8 @@ BLOCKS = "part int, first bigint, n_ids bigint, bits int, payload binary, doc_id
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Unsigned 32-bit ids at ``bits`` bits each, lowest bit first; the last byte is filled with zeros."""
+    if bits % 8 == 0:  # whole bytes
+        return ids.astype("<u4").view(np.uint8).reshape(-1, 4)[:, : bits // 8].tobytes()
     single = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
     return np.packbits(single[:, :bits], bitorder="little").tobytes()
 
@@ -46,6 +48,10 @@ def pack(ids: np.ndarray, bits: int) -> bytes:
 def unpack(payload: bytes, bits: int, start: int, count: int) -> np.ndarray:
     """``count`` ids from id number ``start`` on, read from the bytes that hold them alone."""
     begin, end = start * bits, (start + count) * bits
+    if bits % 8 == 0:
+        narrow = np.zeros((count, 4), np.uint8)
+        narrow[:, : bits // 8] = np.frombuffer(payload, np.uint8)[begin // 8 : end // 8].reshape(count, bits // 8)
+        return narrow.reshape(-1).view("<u4")
     single = np.unpackbits(np.frombuffer(payload, np.uint8)[begin // 8 : -(-end // 8)], bitorder="little")
     wide = np.zeros((count, 32), np.uint8)
     wide[:, :bits] = single[begin % 8 :][: count * bits].reshape(count, bits)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+from collections.abc import Callable
 
 import numpy as np
 import regex
@@ -22,6 +23,22 @@ def tokenizer_path(name: str = WORD_BPE) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class Remembered(dict):
+    """A bounded dictionary that makes what it is asked for and doesn't hold; it starts anew when it is full."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.make(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[key] = value
+        return value
+
+
 class Encoder:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes, without added special tokens.
 
@@ -38,8 +55,9 @@ class Encoder:
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pattern = self._word_pattern(path)
         self.model, self.normalizer, self.pre_tokenizer = self.tokenizer.model, self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        self.chunks: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        # Plain letters and signs need no call of a normaliser that only lower-cases them.
+        self.lowers = self.pattern is not None and all(self.normalizer.normalize_str(chr(c)) == chr(c).lower() for c in range(33, 127))
+        self.chunks, self.words = Remembered(self._chunk), Remembered(self._word)
 
     @staticmethod
     def _word_pattern(path: str) -> regex.Pattern | None:
@@ -57,35 +75,18 @@ class Encoder:
             return b""
         if self.pattern is None or any(s in text for s in self.specials):
             return self.encode_whole(text)
-        chunks = text.split(" ")
-        try:
-            return b"".join(map(self.chunks.__getitem__, chunks))
-        except KeyError:
-            return b"".join(map(self._chunk, chunks))
+        return b"".join(map(self.chunks.__getitem__, text.split(" ")))
 
     def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _chunk(self, chunk: str) -> bytes:
-        ids = self.chunks.get(chunk)
-        if ids is None:
-            ids = b"".join(map(self._word, self.pattern.findall(self.normalizer.normalize_str(chunk))))
-            if len(chunk) <= LONGEST_REMEMBERED:
-                if len(self.chunks) >= REMEMBERED:
-                    self.chunks.clear()
-                self.chunks[chunk] = ids
-        return ids
+        plain = chunk.lower() if self.lowers and chunk.isascii() else self.normalizer.normalize_str(chunk)
+        return b"".join(map(self.words.__getitem__, self.pattern.findall(plain)))
 
     def _word(self, word: str) -> bytes:
-        ids = self.words.get(word)
-        if ids is None:
-            level = word if word.isascii() else self.pre_tokenizer.pre_tokenize_str(word)[0][0]
-            ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(level)])
-            if len(word) <= LONGEST_REMEMBERED:
-                if len(self.words) >= REMEMBERED:
-                    self.words.clear()
-                self.words[word] = ids
-        return ids
+        level = word if word.isascii() else self.pre_tokenizer.pre_tokenize_str(word)[0][0]
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(level)])
 
 
 @functools.lru_cache(maxsize=2)
