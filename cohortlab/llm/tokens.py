@@ -85,7 +85,7 @@ class Encoder:
         return b"".join(map(self.words.__getitem__, self.pattern.findall(plain)))
 
     def _word(self, word: str) -> bytes:
-        level = word if word.isascii() else self.pre_tokenizer.pre_tokenize_str(word)[0][0]
+        level = word if word.isascii() and word.isprintable() else self.pre_tokenizer.pre_tokenize_str(word)[0][0]
         return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(level)])
 
 
