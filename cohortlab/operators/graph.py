@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.session import cut_lineage
 
-MAX_ROUNDS = 100
 
-
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of an undirected graph.
 
     ``edges`` has ``src_type, src_id, dst_type, dst_id``. Returns
@@ -39,7 +37,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     both = cut_lineage(both)
     nodes = both.select(F.col("src_type").alias("node_type"), F.col("src_id").alias("node_id")).distinct()
     labels = cut_lineage(nodes.withColumn("label", F.struct(F.col("node_id").alias("id"), F.col("node_type").alias("type"))))
-    for _ in range(max_rounds):
+    while True:
         offers = (
             both.join(labels.withColumnRenamed("node_type", "src_type").withColumnRenamed("node_id", "src_id"), ["src_type", "src_id"])
             .groupBy(F.col("dst_type").alias("node_type"), F.col("dst_id").alias("node_id"))
@@ -59,28 +57,20 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         labels = updated.drop("_changed")
         if changed == 0:
             return labels.select("node_type", "node_id", F.col("label.id").alias("component"))
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def id_edges(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Edges between every pair of the given id columns within each row.
 
     ``columns`` maps a column name to its node type; names absent from ``df``
-    are skipped. Rows with a null id give no edge for that id.
+    are skipped. Rows with a null id give no edge for that id. Every other id
+    also has an edge to itself, so one without a partner is a component.
     """
     names = [c for c in columns if c in df.columns]
-    frames = []
+    node = lambda c: (F.lit(columns[c]), F.col(c).cast("bigint"))
+    pairs = []
     for i, a in enumerate(names):
-        for b in names[i + 1 :]:
-            frames.append(
-                df.select(
-                    F.lit(columns[a]).alias("src_type"),
-                    F.col(a).cast("bigint").alias("src_id"),
-                    F.lit(columns[b]).alias("dst_type"),
-                    F.col(b).cast("bigint").alias("dst_id"),
-                ).dropna()
-            )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.distinct()
+        for b in names[i:]:  # an id with itself keeps ids that stand alone
+            (src_type, src_id), (dst_type, dst_id) = node(a), node(b)
+            pairs.append(F.struct(src_type.alias("src_type"), src_id.alias("src_id"), dst_type.alias("dst_type"), dst_id.alias("dst_id")))
+    return df.select(F.explode(F.array(*pairs)).alias("edge")).select("edge.*").dropna().distinct()

@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from cohortlab.functions.timefuncs import epoch_micros
 
 ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 2_000
 
 
 def _with_range(df: DataFrame, key: Column, bounds: Sequence[float]) -> DataFrame:
@@ -66,7 +65,7 @@ def prefix_sums(
     key = F.col(order) * (-1 if descending else 1)
     if n_rows is None:
         n_rows = df.count()
-    n_ranges = max(1, min(MAX_RANGES, math.ceil(n_rows / rows_per_range)))
+    n_ranges = max(1, math.ceil(n_rows / rows_per_range))
     bounds: list[float] = []
     if n_ranges > 1:
         keyed = df.select(key.cast("double").alias("_k"))

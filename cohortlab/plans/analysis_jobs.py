@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cohortlab.plans.cohort_jobs import COHORT_CTES
 from cohortlab.plans.database import DatabaseBuilder
-from cohortlab.plans.task_jobs import VENTILATION_LABELS_SQL
 
 CHART_ITEM_COVERAGE_SQL = COHORT_CTES + """,
 c_chart AS (
@@ -27,17 +26,6 @@ SELECT itemid, count(*) AS rows, count(DISTINCT stay_id) AS stays,
 FROM c_chart GROUP BY itemid
 """
 
-VENTILATION_PREVALENCE_BY_CAREUNIT_SQL = (
-    "WITH v AS (" + VENTILATION_LABELS_SQL + "), " + COHORT_CTES.replace("WITH ", "", 1) + """,
-unit AS (SELECT p.subject_id, min(i.first_careunit) AS first_careunit
-         FROM patients p JOIN c_icustays i ON i.stay_id = p.stay_id GROUP BY p.subject_id)
-SELECT coalesce(u.first_careunit, 'None') AS first_careunit, count(*) AS studies, CAST(sum(v.ventilation_24h) AS BIGINT) AS positives,
-       100.0 * sum(v.ventilation_24h) / count(*) AS percent
-FROM v LEFT JOIN unit u ON u.subject_id = v.subject_id
-GROUP BY 1
-"""
-)
-
 
 def chart_item_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Per numeric chart item of the cohort: rows, cohort stays charting it and their share."""

@@ -34,13 +34,12 @@ from cohortlab.plans.model import Database, Table, find_time_col, foreign_keys
 from cohortlab.plans.tasks import procedure_link_task, pneumonia_task, ventilation_task
 from cohortlab.session import work_path
 from cohortlab.sources.embedding_store import EmbeddingStore
-from cohortlab.sources.storage import code_fingerprint, materialize_table, stored_version, read_json_records, read_table, source_tag, write_json_records, write_table
+from cohortlab.sources.storage import FORMAT_VERSION, materialize_table, stored_version, read_json_records, read_table, source_tag, write_json_records, write_table
 
 log = logging.getLogger(__name__)
 
-# Stored tables live under a hash of the library's source: changed code never reuses old tables.
-BUILD_FORMAT = code_fingerprint()
-IMAGE_CODE = code_fingerprint("operators/images.py")
+BUILD_FORMAT = FORMAT_VERSION
+IMAGE_CODE = FORMAT_VERSION
 
 MANIFEST_SCHEMA = "table_name string, row_count bigint, primary_key string, time_column string"
 
@@ -62,7 +61,7 @@ class DatabaseBuilder:
         self.spark = spark
         self.source = source
         self.config = config
-        self.root = root or work_path(spark, "databases", source_tag(source), f"v{BUILD_FORMAT}-{config.fingerprint()}")
+        self.root = root or work_path(spark, "databases", source_tag(spark, source), f"v{BUILD_FORMAT}-{config.fingerprint()}")
         self.model_factory = model_factory
         self.on_table_done = on_table_done
         self.plan = CohortPlan(spark, source, config)
@@ -98,7 +97,7 @@ class DatabaseBuilder:
 
     def embedding_store(self) -> EmbeddingStore:
         model = getattr(self.model_factory, "__name__", type(self.model_factory).__name__)
-        return EmbeddingStore(self.spark, work_path(self.spark, "embeddings", source_tag(self.source, contents=False), f"{model}-{IMAGE_CODE}"))
+        return EmbeddingStore(self.spark, work_path(self.spark, "embeddings", source_tag(self.spark, self.source, contents=False), f"{model}-{IMAGE_CODE}"))
 
     def metadata_with_embeddings(self) -> DataFrame:
         """Cohort studies with ``image_embedding`` from the store (zeros when missing)."""
@@ -217,7 +216,7 @@ def load_snapshot(spark: SparkSession, path: str) -> Database:
 
 
 def snapshot_path(spark: SparkSession, source: str, config: CohortConfig = CohortConfig()) -> str:
-    return work_path(spark, "snapshots", source_tag(source), f"v{BUILD_FORMAT}-{config.fingerprint()}")
+    return work_path(spark, "snapshots", source_tag(spark, source), f"v{BUILD_FORMAT}-{config.fingerprint()}")
 
 
 def scope_violations(db: Database, ids: dict[str, DataFrame]) -> DataFrame:

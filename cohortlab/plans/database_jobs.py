@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.timefuncs import ntz_literal
 from cohortlab.plans.cohort_jobs import COHORT_CTES
-from cohortlab.plans.task_jobs import PNEUMONIA_PROGRESSION_LABELS_SQL, PROCEDURE_LINK_LABELS_SQL, VENTILATION_LABELS_SQL
 from cohortlab.plans.cohort_db import CohortConfig, cohort_ids, select_cohort
 from cohortlab.plans.database import (
     TASKS,
@@ -25,7 +24,7 @@ from cohortlab.plans.database import (
     write_task_splits,
 )
 from cohortlab.session import work_path
-from cohortlab.sources.storage import code_fingerprint, materialize_table, path_exists, source_tag, write_json_records
+from cohortlab.sources.storage import FORMAT_VERSION, materialize_table, path_exists, source_tag, write_json_records
 from cohortlab.sources.tables import Sources
 
 
@@ -47,31 +46,6 @@ UNION ALL SELECT 'metadata', (SELECT count(*) FROM c_metadata), 'study_id', 'stu
 UNION ALL SELECT 'chexpert', (SELECT count(*) FROM c_chexpert), NULL, NULL
 """
 
-TASK_SPLIT_SUMMARY_SQL = (
-    "WITH v AS (" + VENTILATION_LABELS_SQL + "), p AS (" + PNEUMONIA_PROGRESSION_LABELS_SQL + "), l AS (" + PROCEDURE_LINK_LABELS_SQL + "), "
-    + COHORT_CTES.replace("WITH ", "", 1)
-    + """,
-t AS (SELECT study_time, row_number() OVER (ORDER BY study_time) - 1 AS pos, count(*) OVER () AS n
-      FROM c_metadata WHERE study_time IS NOT NULL),
-cut AS (SELECT max(study_time) FILTER (WHERE pos = CAST(floor(n * CAST(0.7 AS DOUBLE)) AS BIGINT)) AS val_ts,
-               max(study_time) FILTER (WHERE pos = CAST(floor(n * CAST(0.85 AS DOUBLE)) AS BIGINT)) AS test_ts FROM t),
-rows_ AS (
-  SELECT 'ventilation_24h' AS task, study_time, ventilation_24h AS pos FROM v
-  UNION ALL SELECT 'pneumonia_next_7d', study_time, pneumonia_next_7d FROM p
-  UNION ALL SELECT 'procedure_link', study_time, len(itemid) FROM l
-),
-split_rows AS (
-  SELECT task, CASE WHEN study_time < val_ts THEN 'train' WHEN study_time < test_ts THEN 'validation' ELSE 'test' END AS split, pos
-  FROM rows_ CROSS JOIN cut
-),
-names AS (SELECT * FROM (VALUES ('ventilation_24h'), ('pneumonia_next_7d'), ('procedure_link')) a(task)
-          CROSS JOIN (VALUES ('train'), ('validation'), ('test')) b(split))
-SELECT names.task, names.split, count(split_rows.task) AS rows, CAST(coalesce(sum(split_rows.pos), 0) AS BIGINT) AS positives
-FROM names LEFT JOIN split_rows ON split_rows.task = names.task AND split_rows.split = names.split
-GROUP BY names.task, names.split
-"""
-)
-
 
 RELOAD_DATABASE_SNAPSHOT_SQL = (
     "WITH m AS (" + BUILD_COHORT_DATABASE_SQL + "), " + COHORT_CTES.replace("WITH ", "", 1)
@@ -134,7 +108,7 @@ def reload_database_snapshot(spark: SparkSession, source: str) -> DataFrame:
 def cohort_checkpoint_path(spark: SparkSession, source: str, config: CohortConfig) -> str:
     """Folder named by every parameter of the cohort selection."""
     params = f"min_age={config.min_age}/min_dur={config.min_dur}/max_dur={config.max_dur}/patients_limit={config.patients_limit}"
-    return work_path(spark, "checkpoints", source_tag(source), code_fingerprint(), "patients", params)
+    return work_path(spark, "checkpoints", source_tag(spark, source), FORMAT_VERSION, "patients", params)
 
 
 def materialize_cohort_checkpoint(spark: SparkSession, source: str, config: CohortConfig = CohortConfig()) -> DataFrame:
@@ -185,7 +159,7 @@ def relational_task_training_export(spark: SparkSession, source: str) -> DataFra
     """
     builder = DatabaseBuilder(spark, source)
     db = builder.build()
-    root = work_path(spark, "exports", source_tag(source), builder.root.rsplit("/", 1)[-1])
+    root = work_path(spark, "exports", source_tag(spark, source), builder.root.rsplit("/", 1)[-1])
     save_snapshot(db, f"{root}/db")
     parts = write_task_splits(task_tables(builder), db.val_timestamp, db.test_timestamp, f"{root}/tasks")
     rows = [("table", name, None, t.df.count(), f"{root}/db/tables/{name}") for name, t in load_snapshot(spark, f"{root}/db").tables.items()]

@@ -25,7 +25,7 @@ from cohortlab.operators.images import (
 from cohortlab.plans.cohort_plan import CohortPlan
 from cohortlab.session import work_path
 from cohortlab.sources.embedding_store import EmbeddingStore
-from cohortlab.sources.storage import code_fingerprint, source_tag
+from cohortlab.sources.storage import FORMAT_VERSION, source_tag
 from cohortlab.sources.tables import Sources
 
 
@@ -77,11 +77,12 @@ def image_embedding_build(spark: SparkSession, source: str, model_factory: Calla
 
 
 def default_store(spark: SparkSession, source: str) -> EmbeddingStore:
-    return EmbeddingStore(spark, work_path(spark, "embeddings", source_tag(source, contents=False), f"BlockMeanModel-{code_fingerprint('operators/images.py')}"))
+    return EmbeddingStore(spark, work_path(spark, "embeddings", source_tag(spark, source, contents=False), f"BlockMeanModel-{FORMAT_VERSION}"))
 
 
 def embedding_store_upsert(spark: SparkSession, source: str, store: EmbeddingStore | None = None, model_factory: Callable = BlockMeanModel) -> DataFrame:
-    """Embed cohort studies missing from the store, store the successes, return the store."""
+    """Embed cohort studies missing from the store, store the successes, return those of the cohort."""
     plan = CohortPlan(spark, source)
     store = store or default_store(spark, source)
-    return store.upsert(study_images(plan.metadata, plan.src.cxr_images), model_factory)
+    vectors = store.upsert(study_images(plan.metadata, plan.src.cxr_images), model_factory)
+    return vectors.join(plan.metadata.select("study_id").distinct(), "study_id", "left_semi")

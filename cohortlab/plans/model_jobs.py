@@ -17,7 +17,7 @@ from cohortlab.plans.report_jobs import chart_features_before_study
 from cohortlab.plans.splits import assign_split, temporal_cutoffs
 from cohortlab.plans.task_jobs import ventilation_labels_all_studies
 from cohortlab.session import cut_lineage, work_path
-from cohortlab.sources.storage import code_fingerprint, source_tag
+from cohortlab.sources.storage import FORMAT_VERSION, source_tag
 from cohortlab.sources.tables import Sources
 
 def deterministic_order(df: DataFrame, key: str) -> DataFrame:
@@ -70,7 +70,7 @@ def ventilation_risk_model(spark: SparkSession, source: str, top_k: int = TOP_CH
     rows = cut_lineage(deterministic_order(split.join(totals, "study_id", "left").join(wide, "study_id", "left"), "study_id"))
     feature_cols = ["chart_rows", "chart_items"] + [c for c in wide.columns if c != "study_id"]
     model = train_logistic(rows.filter(F.col("split") == "train"), feature_cols, "ventilation_24h")
-    model.write().overwrite().save(work_path(spark, "models", source_tag(source), code_fingerprint(), "ventilation_risk"))
+    model.write().overwrite().save(work_path(spark, "models", source_tag(spark, source), FORMAT_VERSION, "ventilation_risk"))
     held_out = rows.filter(F.col("split").isin("validation", "test"))
     return score(model, held_out, feature_cols).select("study_id", "split", "score")
 
@@ -94,6 +94,6 @@ def pneumonia_image_classifier(spark: SparkSession, source: str, model_factory:
     val, test = temporal_cutoffs(studies)
     rows = cut_lineage(deterministic_order(assign_split(studies.join(labels, "study_id").join(vectors, "study_id"), val, test), "study_id"))
     model = train_logistic_on_vectors(rows.filter(F.col("split") == "train"), "image_embedding", "pneumonia")
-    model.write().overwrite().save(work_path(spark, "models", source_tag(source), code_fingerprint(), "pneumonia_image"))
+    model.write().overwrite().save(work_path(spark, "models", source_tag(spark, source), FORMAT_VERSION, "pneumonia_image"))
     held_out = rows.filter(F.col("split").isin("validation", "test"))
     return score_vectors(model, held_out, "image_embedding").select("study_id", "split", "pneumonia", "score")

@@ -56,7 +56,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         app = spark.sparkContext.applicationId
-        root = _LOCAL_FALLBACK.setdefault(app, tempfile.mkdtemp(prefix="cohortlab-"))
+        if app not in _LOCAL_FALLBACK:
+            _LOCAL_FALLBACK[app] = tempfile.mkdtemp(prefix="cohortlab-")
+        root = _LOCAL_FALLBACK[app]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root

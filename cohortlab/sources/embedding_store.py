@@ -30,9 +30,9 @@ class EmbeddingStore:
     def committed_runs(self) -> list[str]:
         return [r for r in list_dirs(self.spark, self.path, "run-") if is_committed(self.spark, r)]
 
-    def read(self) -> DataFrame:
-        """One row per stored study (a study stored twice by concurrent runs is kept once)."""
-        runs = self.committed_runs()
+    def read(self, without: str | None = None) -> DataFrame:
+        """One row per stored study (a study stored twice by concurrent runs is kept once), leaving out the run named ``without``."""
+        runs = [r for r in self.committed_runs() if r.rsplit("/", 1)[-1] != without]
         if not runs:
             return self.spark.createDataFrame([], STORE_SCHEMA)
         return self.spark.read.schema(STORE_SCHEMA).parquet(*runs).dropDuplicates([self.key])

@@ -8,30 +8,37 @@ stopped half-way is never mistaken for a finished one.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def source_tag(source: str, contents: bool = True) -> str:
+# Names the form of stored tables and states in their paths. Raise it when a change of
+# the library makes earlier ones wrong; other changes keep them.
+FORMAT_VERSION = "f2"
+
+
+def source_tag(spark: SparkSession, source: str, contents: bool = True) -> str:
     """A short stable name for a source export, used in stored paths.
 
     With ``contents`` it covers the source's location and the names, sizes
-    and modification times of its top-level entries (one listing call), so an
-    export refreshed in place gets new stored tables; on object stores, where
-    folders carry no times, write a refreshed export to a new folder. Without
-    ``contents`` it names the location only, for state that must persist
-    while new files arrive (streams, the embedding store).
+    and modification times of its files, one level of table folders deep, so
+    an export refreshed in place gets new stored tables on any file system
+    that Spark reads. Without ``contents`` it names the location only, for
+    state that must persist while new files arrive (streams, the embedding
+    store). A catalog database is named by its name alone.
     """
-    digest = hashlib.sha256(os.path.abspath(source).encode())
-    if contents and os.path.isdir(source):
-        for entry in sorted(os.scandir(source), key=lambda e: e.name):
-            st = entry.stat()
-            digest.update(f"{entry.name}:{st.st_size}:{st.st_mtime_ns}".encode())
+    if not is_folder(spark, source):
+        return hashlib.sha256(source.encode()).hexdigest()[:12]
+    fs, path = fs_path(spark, source)
+    digest = hashlib.sha256(str(fs.makeQualified(path).toString()).encode())
+    if contents:
+        for entry in sorted(fs.listStatus(path), key=lambda e: e.getPath().getName()):
+            files = fs.listStatus(entry.getPath()) if entry.isDirectory() else [entry]
+            for f in sorted(files, key=lambda e: e.getPath().getName()):
+                digest.update(f"{entry.getPath().getName()}/{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}".encode())
     return digest.hexdigest()[:12]
 
 
@@ -40,30 +47,17 @@ def params_tag(params: dict) -> str:
     return hashlib.sha256(json.dumps(params, sort_keys=True, default=str).encode()).hexdigest()[:16]
 
 
-@functools.lru_cache(maxsize=None)
-def code_fingerprint(*modules: str) -> str:
-    """A short hash of the library's own source (or of the named module files).
-
-    Stored tables are placed under it, so a run of changed code never reuses
-    tables made by other code.
-    """
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    names = modules or tuple(
-        sorted(os.path.relpath(os.path.join(d, f), root) for d, _, files in os.walk(root) for f in files if f.endswith(".py"))
-    )
-    digest = hashlib.sha256()
-    for name in names:
-        with open(os.path.join(root, name), "rb") as fh:
-            digest.update(name.encode() + b"\0" + fh.read())
-    return digest.hexdigest()[:12]
-
-
 def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = fs_path(spark, path)
     return bool(fs.exists(p))

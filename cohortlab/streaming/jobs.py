@@ -28,7 +28,7 @@ from cohortlab.plans.image_jobs import study_images
 from cohortlab.plans.tasks import VENTILATION_HORIZON, VENTILATION_LABELS
 from cohortlab.session import work_path
 from cohortlab.sources.embedding_store import EmbeddingStore
-from cohortlab.sources.storage import code_fingerprint, source_tag
+from cohortlab.sources.storage import FORMAT_VERSION, source_tag
 from cohortlab.sources.tables import Sources
 from cohortlab.streaming.sources import BatchSink, table_stream
 
@@ -57,7 +57,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def stream_root(spark: SparkSession, source: str, name: str) -> str:
-    return work_path(spark, "streams", source_tag(source, contents=False), code_fingerprint(), name)
+    return work_path(spark, "streams", source_tag(spark, source, contents=False), FORMAT_VERSION, name)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -196,6 +196,7 @@ def stream_ventilation_labels(
     vents = BatchSink(spark, f"{root}/vents")
     progress = BatchSink(spark, f"{root}/progress")
     labels = BatchSink(spark, f"{root}/labels")
+    flushed = BatchSink(spark, f"{root}/flushed")  # numbered apart: the next run goes on with the stream's own numbers
     horizon = VENTILATION_HORIZON + lateness
 
     def before(sink: BatchSink, schema: str, batch_id: int) -> DataFrame:
@@ -206,8 +207,9 @@ def stream_ventilation_labels(
         last = previous.agg(F.max("batch")).first()[0]
         studies = previous.filter(F.col("batch") == last).drop("batch") if last is not None else spark.createDataFrame([], PENDING_SCHEMA)
         if new_images is not None:
-            emitted = before(labels, LABEL_SCHEMA, batch_id).select("study_id")
-            studies = studies.unionByName(new_images.join(emitted, "study_id", "left_anti"))
+            studies = studies.unionByName(new_images)
+        emitted = before(labels, LABEL_SCHEMA, batch_id).select("study_id").unionByName(flushed.read(LABEL_SCHEMA).select("study_id"))
+        studies = studies.join(emitted.distinct(), "study_id", "left_anti")
         merged = earliest_per_key(studies, "study_id", ["StudyDate", "StudyTime"], "dicom_id").persist()
         timed = with_study_time(merged, keep_parts=True)
         reach = None if final else before(progress, PROGRESS_SCHEMA, batch_id + 1).agg(F.max("reach")).first()[0]
@@ -225,8 +227,10 @@ def stream_ventilation_labels(
             )
             events = events.join(ready.select("subject_id").distinct(), "subject_id", "left_semi")
             labelled = label_event_within(ready, events, "subject_id", "study_time", "starttime", VENTILATION_HORIZON, "ventilation_24h")
-            labels.write(labelled.select("study_id", "study_time", "subject_id", "ventilation_24h"), batch_id)
-        pending.write(merged.join(ready.select("study_id"), "study_id", "left_anti"), batch_id)
+            sink, number = (flushed, len(flushed.committed())) if final else (labels, batch_id)
+            sink.write(labelled.select("study_id", "study_time", "subject_id", "ventilation_24h"), number)
+        if not final:
+            pending.write(merged.join(ready.select("study_id"), "study_id", "left_anti"), batch_id)
         merged.unpersist()
         ready.unpersist()
 
@@ -252,7 +256,7 @@ def stream_ventilation_labels(
     if flush:
         final_batch = 1 + max([int(d.rsplit("=", 1)[1]) for d in pending.committed()] or [-1])
         emit(final_batch, None, final=True)
-    return labels.read(LABEL_SCHEMA).drop("batch")
+    return labels.read(LABEL_SCHEMA).unionByName(flushed.read(LABEL_SCHEMA)).drop("batch")
 
 
 def stream_image_embedding(spark: SparkSession, source: str, model_factory: Callable = BlockMeanModel, store: EmbeddingStore | None = None) -> DataFrame:
@@ -264,16 +268,17 @@ def stream_image_embedding(spark: SparkSession, source: str, model_factory: Call
     """
     root = stream_root(spark, source, "image_embedding")
     model = getattr(model_factory, "__name__", type(model_factory).__name__)
-    store = store or EmbeddingStore(spark, work_path(spark, "embeddings", source_tag(source, contents=False), f"{model}-{code_fingerprint('operators/images.py')}"))
+    store = store or EmbeddingStore(spark, work_path(spark, "embeddings", source_tag(spark, source, contents=False), f"{model}-{FORMAT_VERSION}"))
     md = Sources(spark, source).cxr_metadata
     chosen = earliest_per_key(md.select("study_id", "subject_id", "dicom_id", "StudyDate", "StudyTime"), "study_id", ["StudyDate", "StudyTime"], "dicom_id")
 
     def embed_batch(files: DataFrame, batch_id: int) -> None:
         matched = study_images(chosen, files).filter(F.col("content").isNotNull())
-        stored = store.read().select("study_id")
+        run = f"run-stream-{batch_id:012d}"
+        stored = store.read(without=run).select("study_id")  # a repeated batch makes its own vectors again
         todo = matched.join(stored, "study_id", "left_anti")
         vectors = embed_images(todo, model_factory).filter(F.col("ok")).select("study_id", "image_embedding")
-        vectors.write.mode("overwrite").parquet(f"{store.path}/run-stream-{batch_id:012d}")
+        vectors.write.mode("overwrite").parquet(f"{store.path}/{run}")
 
     q = table_stream(spark, source, "cxr_images").writeStream.foreachBatch(embed_batch).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     _run(q)

@@ -13,12 +13,10 @@ committed batch folders.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.sources.storage import is_committed, list_dirs
+from cohortlab.sources.storage import is_committed, is_folder, list_dirs
 from cohortlab.sources.tables import table_path
 
 
@@ -29,7 +27,7 @@ def table_stream(spark: SparkSession, source: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source)
 

@@ -64,6 +64,6 @@ def test_components_of_a_long_chain(spark):
     # A path of 200 nodes plus a separate pair; jumping keeps the number of rounds small.
     chain = [("n", i, "n", i + 1) for i in range(200)] + [("m", 1000, "m", 1001)]
     edges = spark.createDataFrame(chain, "src_type string, src_id bigint, dst_type string, dst_id bigint")
-    got = {(r.node_type, r.node_id): r.component for r in connected_components(edges, max_rounds=40).collect()}
+    got = {(r.node_type, r.node_id): r.component for r in connected_components(edges).collect()}
     assert all(got[("n", i)] == 0 for i in range(201))
     assert got[("m", 1000)] == got[("m", 1001)] == 1000

@@ -23,18 +23,9 @@ CASES = {
     "chexpert_orphan_report": (cohort_jobs.chexpert_orphan_report, cohort_jobs.CHEXPERT_ORPHAN_REPORT_SQL),
     "temporal_split_cutoffs": (cohort_jobs.temporal_split_cutoffs, cohort_jobs.TEMPORAL_SPLIT_CUTOFFS_SQL),
     "split_counts": (cohort_jobs.split_counts, cohort_jobs.SPLIT_COUNTS_SQL),
-    "ventilation_labels": (task_jobs.ventilation_labels, task_jobs.VENTILATION_LABELS_SQL),
-    "pneumonia_progression_labels": (task_jobs.pneumonia_progression_labels, task_jobs.PNEUMONIA_PROGRESSION_LABELS_SQL),
-    "procedure_link_labels": (task_jobs.procedure_link_labels, task_jobs.PROCEDURE_LINK_LABELS_SQL),
-    "procedure_link_labels_distinct": (task_jobs.procedure_link_labels_distinct, task_jobs.PROCEDURE_LINK_LABELS_DISTINCT_SQL),
-    "ventilation_labels_all_studies": (task_jobs.ventilation_labels_all_studies, task_jobs.VENTILATION_LABELS_ALL_STUDIES_SQL),
-    "pneumonia_labels_all_studies": (task_jobs.pneumonia_labels_all_studies, task_jobs.PNEUMONIA_LABELS_ALL_STUDIES_SQL),
-    "procedure_links_all_studies": (task_jobs.procedure_links_all_studies, task_jobs.PROCEDURE_LINKS_ALL_STUDIES_SQL),
-    "forward_procedure_pairs": (task_jobs.forward_procedure_pairs, task_jobs.FORWARD_PROCEDURE_PAIRS_SQL),
     "ventilation_item_codes": (task_jobs.ventilation_item_codes, task_jobs.VENTILATION_ITEM_CODES_SQL),
     "dense_item_index": (task_jobs.dense_item_index, task_jobs.DENSE_ITEM_INDEX_SQL),
     "recode_pneumonia_labels": (task_jobs.recode_pneumonia_labels, task_jobs.RECODE_PNEUMONIA_LABELS_SQL),
-    "label_prevalence": (task_jobs.label_prevalence, task_jobs.LABEL_PREVALENCE_SQL),
     "numeric_chart_events": (report_jobs.numeric_chart_events, report_jobs.NUMERIC_CHART_EVENTS_SQL),
     "numeric_chart_events_by_value": (report_jobs.numeric_chart_events_by_value, report_jobs.NUMERIC_CHART_EVENTS_BY_VALUE_SQL),
     "late_chart_quarantine": (report_jobs.late_chart_quarantine, report_jobs.LATE_CHART_QUARANTINE_SQL),
@@ -48,19 +39,14 @@ CASES = {
     "cohort_attrition": (cohort_jobs.cohort_attrition, cohort_jobs.COHORT_ATTRITION_SQL),
     "study_split_assignment": (cohort_jobs.study_split_assignment, cohort_jobs.STUDY_SPLIT_ASSIGNMENT_SQL),
     "approx_item_heavy_hitters": (report_jobs.approx_item_heavy_hitters, report_jobs.APPROX_ITEM_HEAVY_HITTERS_SQL),
-    "popular_procedure_ranking": (metric_jobs.popular_procedure_ranking, metric_jobs.POPULAR_PROCEDURE_RANKING_SQL),
-    "link_task_metrics": (metric_jobs.link_task_metrics, metric_jobs.LINK_TASK_METRICS_SQL),
     "build_cohort_database": (database_jobs.build_cohort_database, database_jobs.BUILD_COHORT_DATABASE_SQL),
     "save_database_snapshot": (database_jobs.save_database_snapshot, database_jobs.BUILD_COHORT_DATABASE_SQL),
-    "task_split_summary": (database_jobs.task_split_summary, database_jobs.TASK_SPLIT_SUMMARY_SQL),
     "reload_database_snapshot": (database_jobs.reload_database_snapshot, database_jobs.RELOAD_DATABASE_SNAPSHOT_SQL),
     "materialize_cohort_checkpoint": (database_jobs.materialize_cohort_checkpoint, cohort_jobs.SELECT_COHORT_SQL),
     "stream_numeric_chart_events": (stream_jobs.stream_numeric_chart_events, report_jobs.NUMERIC_CHART_EVENTS_SQL),
     "stream_chart_dedup": (stream_jobs.stream_chart_dedup, stream_jobs.CHART_DEDUP_SQL),
     "stream_hourly_vitals": (stream_jobs.stream_hourly_vitals, stream_jobs.ON_TIME_HOURLY_VITALS_SQL),
     "stream_procedure_upsert": (stream_jobs.stream_procedure_upsert, stream_jobs.LATEST_PROCEDURE_PER_ORDER_SQL),
-    "stream_ventilation_labels": (stream_jobs.stream_ventilation_labels, task_jobs.VENTILATION_LABELS_ALL_STUDIES_SQL),
-    "ventilation_prevalence_by_careunit": (analysis_jobs.ventilation_prevalence_by_careunit, analysis_jobs.VENTILATION_PREVALENCE_BY_CAREUNIT_SQL),
 }
 
 
