@@ -36,8 +36,8 @@ INSERTED = "xqk"
 FOLDS = 3
 TOXIC_SCORE = 0.7
 
-# Rows of word features that a worker remembers, some 100 MB with their words.
-REMEMBERED = 400_000
+# Words whose features a worker remembers, some 200 MB.
+REMEMBERED = 1_000_000
 TEXTS_AT_ONCE = 500
 
 SPACED_LETTERS = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
@@ -66,11 +66,14 @@ def shared_triples(s: np.ndarray, z: np.ndarray) -> np.ndarray:
     discount = np.where(ahead > 0, GAP ** np.maximum(ahead, 0), 0).astype(np.float32)  # from a matched place to later ones
     ones = np.zeros((len(s), *z.shape[-2:]), np.float32)
     twos, total = np.zeros_like(ones), np.zeros(ones.shape[:2], np.float32)
+    later = lambda at: (at.reshape(-1, len(steps)) @ discount).reshape(at.shape)  # one large product instead of one for each string
     for letter in s.T:
         match = (letter[:, None, None] == z).astype(np.float32)
-        total += (match * twos).sum(-1)
-        twos = GAP * (twos + (match * ones) @ discount)
-        ones = GAP * (ones + match @ discount)
+        total += np.einsum("ijk,ijk->ij", match, twos)
+        twos += later(match * ones)
+        twos *= GAP
+        ones += later(match)
+        ones *= GAP
     return total
 
 
@@ -98,6 +101,7 @@ class Features:
 
     def _forget(self) -> None:
         self.rows: dict[str, int] = {}
+        self.used = 0
         self.table = np.zeros((1024, len(self.marks)), np.float32)
 
     def similar(self, words: list[str]) -> np.ndarray:
@@ -115,15 +119,17 @@ class Features:
         texts = iter(texts)
         while group := list(itertools.islice(texts, TEXTS_AT_ONCE)):
             split = [SPACED_LETTERS.sub(lambda m: m[0].replace(" ", ""), (t or "").lower()).split() for t in group]
-            new = list(dict.fromkeys(w for words in split for w in words if w not in self.rows))
-            if len(self.rows) + len(new) > REMEMBERED:
+            seen = set(itertools.chain.from_iterable(split))
+            if len(self.rows) + len(seen) > REMEMBERED:
                 self._forget()
-                new = list(dict.fromkeys(itertools.chain.from_iterable(split)))
-            first = len(self.rows)
-            if first + len(new) > len(self.table):
+            bare = {w: NOT_LETTERS.sub("", w) for w in seen if w not in self.rows}
+            new = sorted({b for b in bare.values() if b not in self.rows})  # words that differ in signs alone share a row
+            first, self.used = self.used, self.used + len(new)
+            if self.used > len(self.table):
                 self.table = np.concatenate([self.table, np.zeros((max(len(self.table), len(new)), len(self.marks)), np.float32)])
-            self.table[first : first + len(new)] = self.similar(new)
-            self.rows.update(zip(new, range(first, first + len(new))))
+            self.table[first : self.used] = self.similar(new)
+            self.rows.update(zip(new, range(first, self.used)))
+            self.rows.update({w: self.rows[b] for w, b in bare.items()})
             for words in split:
                 starts = [0, *(i + 1 for i, w in enumerate(words[:-1]) if w.endswith(SENTENCE_ENDS))]
                 found = self.table[np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))]
