@@ -9,7 +9,8 @@ tables, stores, anti joins) stays in the DataFrame plan.
 Decoding uses Pillow when it is installed and otherwise a small built-in PNG
 reader (8 or 16 bits, grey, grey+alpha, RGB, RGBA or palette, not
 interlaced). A file that does not decode gives ``ok = false`` and never stops
-the job.
+the job; a JPEG file on a worker without Pillow does, since the fault is not
+the file's.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ IMAGE_SIZE = 224
 BATCH_SIZE = 64
 
 _PNG_SIG = b"\x89PNG\r\n\x1a\n"
+_JPEG_SIG = b"\xff\xd8\xff"
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 
 
@@ -126,6 +128,10 @@ def decode_png(data: bytes) -> np.ndarray:
     return pixels
 
 
+class MissingReader(RuntimeError):
+    """No library on this worker reads the format of an image; the file itself may be sound."""
+
+
 def decode_image(data: bytes) -> np.ndarray:
     """Decode any supported image to ``(height, width, channels)`` floats in 0..255."""
     if _PILImage is not None:
@@ -133,6 +139,8 @@ def decode_image(data: bytes) -> np.ndarray:
         if arr.dtype == np.uint16:
             arr = arr / 257.0
         return arr.reshape(arr.shape[0], arr.shape[1], -1).astype(np.float64)
+    if data[:3] == _JPEG_SIG:
+        raise MissingReader("JPEG images need Pillow on every worker")
     return decode_png(data)
 
 
@@ -178,6 +186,8 @@ def prepare_image(data: bytes | None, size: int = IMAGE_SIZE) -> np.ndarray | No
     try:
         img = to_grey_normalized(decode_image(bytes(data)))
         return center_crop(resize_shorter_side(img, size), size).astype(np.float32)
+    except MissingReader:
+        raise
     except Exception:
         return None
 
@@ -194,6 +204,8 @@ class BlockMeanModel:
     pipelines that need image features without a trained network.
     """
 
+    model_id = "block-mean"
+
     def __call__(self, batch: np.ndarray) -> np.ndarray:
         n = batch.shape[0]
         return batch.reshape(n, 32, 7, 32, 7).mean(axis=(2, 4)).reshape(n, EMBED_DIM)
@@ -206,6 +218,8 @@ class BlockFeatureMapModel:
     by ``1 + c / 1024``; pooling the maps gives one 1,024-vector per image.
     """
 
+    model_id = "block-feature-map"
+
     def __call__(self, batch: np.ndarray) -> np.ndarray:
         n = batch.shape[0]
         grid = batch.reshape(n, 7, 32, 7, 32).mean(axis=(2, 4))
@@ -213,8 +227,11 @@ class BlockFeatureMapModel:
         return grid[:, None, :, :] * scale[None, :, None, None]
 
 
-def onnx_model_factory(model_path: str) -> Callable[[], Callable[[np.ndarray], np.ndarray]]:
-    """Factory for an ONNX image model taking ``(N, 1, size, size)`` float input."""
+def onnx_model_factory(model_path: str, model_id: str) -> Callable[[], Callable[[np.ndarray], np.ndarray]]:
+    """Factory for an ONNX image model taking ``(N, 1, size, size)`` float input.
+
+    ``model_id`` names the model and its version; stored vectors go by it.
+    """
 
     def load():
         import onnxruntime as ort
@@ -227,15 +244,24 @@ def onnx_model_factory(model_path: str) -> Callable[[], Callable[[np.ndarray], n
 
         return run
 
+    load.model_id = model_id
     return load
 
 
-_MODEL_CACHE: dict[int, Callable] = {}
+def model_id(factory: Callable[[], Callable]) -> str:
+    """The name under which a model is kept in a worker and its vectors are stored."""
+    name = getattr(factory, "model_id", None)
+    if not name:
+        raise ValueError("a model factory needs a model_id attribute that names the model and its version")
+    return name
+
+
+_MODEL_CACHE: dict[str, Callable] = {}
 
 
 def _model(factory: Callable[[], Callable]) -> Callable:
     """Load each model once per Python worker."""
-    key = id(factory)
+    key = model_id(factory)
     if key not in _MODEL_CACHE:
         _MODEL_CACHE[key] = factory()
     return _MODEL_CACHE[key]
@@ -295,6 +321,8 @@ def decode_grayscale(images: DataFrame, key: str = "path", content: str = "conte
                     hs.append(img.shape[0])
                     ws.append(img.shape[1])
                     px.append(img.astype(np.float32).ravel())
+                except MissingReader:
+                    raise
                 except Exception:
                     ok.append(False)
                     hs.append(None)

@@ -369,9 +369,8 @@ def chexpert_orphan_report(spark: SparkSession, source: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def temporal_split_cutoffs(spark: SparkSession, source: str) -> DataFrame:
-    """Validation and test cut-offs at the 70% and 85% positions of the cohort study times."""
-    val, test = temporal_cutoffs(DatabaseBuilder(spark, source).table("metadata"))
-    return cutoffs_frame(spark, val, test)
+    """Validation and test cut-offs at the 70% and 85% positions of the cohort study times, stored with the cohort database."""
+    return cutoffs_frame(spark, *DatabaseBuilder(spark, source).cutoffs())
 
 
 def study_split_assignment(spark: SparkSession, source: str) -> DataFrame:

@@ -16,7 +16,6 @@ snapshot reads no source table.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 
@@ -24,22 +23,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators.cohort import orphan_counts
-from cohortlab.operators.images import BlockMeanModel, attach_embeddings
+from cohortlab.operators.images import BlockMeanModel, attach_embeddings, model_id
 from cohortlab.operators.quality import union_all
 from cohortlab.plans.cohort_db import PRIMARY_KEYS, CohortConfig, cohort_ids
-from cohortlab.plans.splits import assign_split, split_counts_of, temporal_cutoffs
+from cohortlab.plans.splits import assign_split, cutoffs_frame, split_counts_of, temporal_cutoffs
 from cohortlab.plans.cohort_plan import CohortPlan
-from cohortlab.plans.image_jobs import study_images
+from cohortlab.plans.image_jobs import default_store, study_images
 from cohortlab.plans.model import Database, Table, find_time_col, foreign_keys
 from cohortlab.plans.tasks import procedure_link_task, pneumonia_task, ventilation_task
 from cohortlab.session import work_path
 from cohortlab.sources.embedding_store import EmbeddingStore
 from cohortlab.sources.storage import FORMAT_VERSION, materialize_table, stored_version, read_json_records, read_table, source_tag, write_json_records, write_table
 
-log = logging.getLogger(__name__)
-
 BUILD_FORMAT = FORMAT_VERSION
-IMAGE_CODE = FORMAT_VERSION
 
 MANIFEST_SCHEMA = "table_name string, row_count bigint, primary_key string, time_column string"
 
@@ -96,19 +92,17 @@ class DatabaseBuilder:
         return self._materialize(name, lambda: self.plan.table(name))
 
     def embedding_store(self) -> EmbeddingStore:
-        model = getattr(self.model_factory, "__name__", type(self.model_factory).__name__)
-        return EmbeddingStore(self.spark, work_path(self.spark, "embeddings", source_tag(self.spark, self.source, contents=False), f"{model}-{IMAGE_CODE}"))
+        return default_store(self.spark, self.source, self.model_factory)
 
     def metadata_with_embeddings(self) -> DataFrame:
         """Cohort studies with ``image_embedding`` from the store (zeros when missing)."""
         studies = self.table("metadata")
-        model = getattr(self.model_factory, "__name__", type(self.model_factory).__name__)
 
         def compute() -> DataFrame:
             store = self.embedding_store().upsert(study_images(studies, self.plan.src.cxr_images), self.model_factory)
             return attach_embeddings(studies, store)
 
-        return self._materialize(f"metadata_embedded_{model}", compute)
+        return self._materialize(f"metadata_embedded_{model_id(self.model_factory)}", compute)
 
     def task(self, name: str) -> DataFrame:
         """A stored task table built from the stored cohort tables."""
@@ -150,22 +144,29 @@ class DatabaseBuilder:
                 fkey_col_to_pkey_table=foreign_keys(df.columns, pkeys, name),
                 time_col=find_time_col(df.columns),
             )
-        val, test = temporal_cutoffs(self.table("metadata"))
+        val, test = self.cutoffs()
         db = Database(tables, val, test)
         self._report(db)
         return db
 
+    def cutoffs(self) -> tuple[dt.datetime, dt.datetime]:
+        """The validation and test cut-offs of the study times, stored with the tables."""
+        studies = self.table("metadata")
+        row = materialize_table(self.spark, self.path("cutoffs"), lambda: cutoffs_frame(self.spark, *temporal_cutoffs(studies))).first()
+        return row["val_timestamp"], row["test_timestamp"]
+
+    def label_orphans(self) -> DataFrame:
+        """Finding label rows of the cohort's patients: before, kept, and dropped for want of a study; stored with the tables."""
+        studies = self.table("metadata")
+        labels = self.plan.src.cxr_chexpert.join(self.plan.ids["subject_id"], "subject_id", "left_semi")
+        return materialize_table(self.spark, self.path("reports/label_orphans"), lambda: orphan_counts(labels, studies, "Study_ID", "study_id"))
+
     def _report(self, db: Database) -> None:
+        """Store what the build dropped and how its studies are split, under ``reports``."""
         if "chexpert" in db.tables:
-            orphans = orphan_counts(
-                self.plan.src.cxr_chexpert.join(self.table("patients").select("subject_id"), "subject_id", "left_semi"),
-                self.table("metadata"),
-                "Study_ID",
-                "study_id",
-            ).first()
-            log.info("chexpert label rows before %s, kept %s, dropped as orphans %s", *orphans)
-        counts = split_counts_of(self.table("metadata"), db.val_timestamp, db.test_timestamp)
-        log.info("study splits %s", {r["split"]: r["n"] for r in counts.collect()})
+            self.label_orphans()
+        studies = self.table("metadata")
+        materialize_table(self.spark, self.path("reports/split_counts"), lambda: split_counts_of(studies, db.val_timestamp, db.test_timestamp))
 
 
 def manifest_records(db: Database) -> list[dict]:

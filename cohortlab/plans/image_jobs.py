@@ -20,6 +20,7 @@ from cohortlab.operators.images import (
     BlockMeanModel,
     decode_grayscale,
     embed_images,
+    model_id,
     resize_center_crop,
 )
 from cohortlab.plans.cohort_plan import CohortPlan
@@ -76,13 +77,14 @@ def image_embedding_build(spark: SparkSession, source: str, model_factory: Calla
     return embed_images(study_images(plan.metadata, plan.src.cxr_images), model_factory)
 
 
-def default_store(spark: SparkSession, source: str) -> EmbeddingStore:
-    return EmbeddingStore(spark, work_path(spark, "embeddings", source_tag(spark, source, contents=False), f"BlockMeanModel-{FORMAT_VERSION}"))
+def default_store(spark: SparkSession, source: str, model_factory: Callable = BlockMeanModel) -> EmbeddingStore:
+    """The store of a source's study vectors by one model."""
+    return EmbeddingStore(spark, work_path(spark, "embeddings", source_tag(spark, source, contents=False), f"{model_id(model_factory)}-{FORMAT_VERSION}"))
 
 
 def embedding_store_upsert(spark: SparkSession, source: str, store: EmbeddingStore | None = None, model_factory: Callable = BlockMeanModel) -> DataFrame:
     """Embed cohort studies missing from the store, store the successes, return those of the cohort."""
     plan = CohortPlan(spark, source)
-    store = store or default_store(spark, source)
+    store = store or default_store(spark, source, model_factory)
     vectors = store.upsert(study_images(plan.metadata, plan.src.cxr_images), model_factory)
     return vectors.join(plan.metadata.select("study_id").distinct(), "study_id", "left_semi")

@@ -24,7 +24,7 @@ from cohortlab.operators.images import BlockMeanModel, embed_images
 from cohortlab.operators.quality import late_rows, on_time_rows
 from cohortlab.operators.temporal import label_event_within
 from cohortlab.plans.cohort_db import with_study_time
-from cohortlab.plans.image_jobs import study_images
+from cohortlab.plans.image_jobs import default_store, study_images
 from cohortlab.plans.tasks import VENTILATION_HORIZON, VENTILATION_LABELS
 from cohortlab.session import work_path
 from cohortlab.sources.embedding_store import EmbeddingStore
@@ -267,8 +267,7 @@ def stream_image_embedding(spark: SparkSession, source: str, model_factory: Call
     store lacks and appends their vectors as one store run.
     """
     root = stream_root(spark, source, "image_embedding")
-    model = getattr(model_factory, "__name__", type(model_factory).__name__)
-    store = store or EmbeddingStore(spark, work_path(spark, "embeddings", source_tag(spark, source, contents=False), f"{model}-{FORMAT_VERSION}"))
+    store = store or default_store(spark, source, model_factory)
     md = Sources(spark, source).cxr_metadata
     chosen = earliest_per_key(md.select("study_id", "subject_id", "dicom_id", "StudyDate", "StudyTime"), "study_id", ["StudyDate", "StudyTime"], "dicom_id")
 

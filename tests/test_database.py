@@ -75,3 +75,14 @@ def test_scope_violations_count_outside_and_null_ids(spark):
     db = Database({"chartevents": Table(charts)})
     got = {(r.table_name, r.column_name): r.outside_rows for r in scope_violations(db, ids).collect()}
     assert got == {("chartevents", "subject_id"): 1, ("chartevents", "stay_id"): 2}
+
+
+def test_build_stores_cutoffs_and_reports(spark, sf001, scratch_dir):
+    builder = DatabaseBuilder(spark, sf001, root=scratch_dir)
+    db = builder.build(embed=False)
+    stored = spark.read.parquet(stored_version(spark, f"{scratch_dir}/cutoffs")).first()
+    assert tuple(stored) == (db.val_timestamp, db.test_timestamp)
+    before, kept, dropped = spark.read.parquet(stored_version(spark, f"{scratch_dir}/reports/label_orphans")).first()
+    assert before == kept + dropped and kept == db.df("chexpert").count()
+    splits = {r["split"]: r["n"] for r in spark.read.parquet(stored_version(spark, f"{scratch_dir}/reports/split_counts")).collect()}
+    assert sum(splits.values()) == db.df("metadata").filter("study_time IS NOT NULL").count()

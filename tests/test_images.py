@@ -2,6 +2,7 @@ import struct
 import zlib
 
 import numpy as np
+import pytest
 
 from cohortlab.operators.images import (
     BlockFeatureMapModel,
@@ -112,3 +113,32 @@ def test_resize_center_crop_bytes_hold_the_square(spark):
     square = np.frombuffer(out["x"].pixels, "<f4").reshape(224, 224)
     assert out["x"].ok and np.allclose(square, prepare_image(data))
     assert out["y"].ok is False and out["y"].pixels is None
+
+
+def test_jpeg_without_a_reader_is_an_error(monkeypatch):
+    from cohortlab.operators import images
+
+    monkeypatch.setattr(images, "_PILImage", None)
+    with pytest.raises(images.MissingReader):
+        images.prepare_image(b"\xff\xd8\xff\xe0 made up for this test: only the first bytes count")
+
+
+def test_two_models_keep_their_own_vectors(spark, scratch_dir):
+    from cohortlab.operators.images import onnx_model_factory
+    from cohortlab.plans.image_jobs import default_store
+
+    one, two = onnx_model_factory("a.onnx", "first-v1"), onnx_model_factory("b.onnx", "second-v1")
+    assert default_store(spark, scratch_dir, one).path != default_store(spark, scratch_dir, two).path
+    with pytest.raises(ValueError, match="model_id"):
+        default_store(spark, scratch_dir, lambda: None)
+
+
+def test_a_loaded_model_is_found_by_its_id():
+    from cohortlab.operators.images import _model
+
+    def factory(name, value):
+        load = lambda: value
+        load.model_id = name
+        return load
+
+    assert [_model(factory("test-a", 1)), _model(factory("test-b", 2)), _model(factory("test-a", 3))] == [1, 2, 1]
