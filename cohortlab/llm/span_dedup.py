@@ -23,27 +23,26 @@ RUN_WORDS = 40
 BREAK = re.compile(r"((?<=[.!?])\s+|\n\s*)")
 
 
-def sentence_runs(text: str | None, run_sentences: int = RUN_SENTENCES, run_words: int = RUN_WORDS) -> tuple[list[int], list[int]]:
-    """Hash and number of sentences of the run that starts at each sentence.
+def sentence_runs(text: str | None, run_sentences: int = RUN_SENTENCES, run_words: int = RUN_WORDS) -> tuple[list[int], list[int], list[int]]:
+    """Hash, number of the first sentence and number of sentences of every run.
 
-    A run has ``run_sentences`` sentences, or fewer once they have
-    ``run_words`` words, so one very long sentence is a run. What is left at a
-    text's end is none. Case and white space make no difference.
+    A run has ``run_sentences`` sentences, or fewer that have ``run_words``
+    words, so one very long sentence is a run. Several runs can start at one
+    sentence: a passage ends with the longest of them, and a shorter one may be
+    all that another text has. Case and white space make no difference.
     """
     sentences = [s.split() for s in BREAK.split((text or "").lower())[::2]]
     joined = [" ".join(s) for s in sentences]
-    hashes, sizes = [], []
+    hashes, starts, sizes = [], [], []
     for i in range(len(sentences)):
-        words = size = 0
-        for s in sentences[i : i + run_sentences]:
-            words, size = words + len(s), size + 1
-            if words >= run_words:
-                break
-        if size < run_sentences and words < run_words:
-            break
-        hashes.append(xxhash.xxh3_64_intdigest("\n".join(joined[i : i + size])) - (1 << 63))
-        sizes.append(size)
-    return hashes, sizes
+        words = 0
+        for size, s in enumerate(sentences[i : i + run_sentences], 1):
+            words += len(s)
+            if size == run_sentences or words >= run_words:
+                hashes.append(xxhash.xxh3_64_intdigest("\n".join(joined[i : i + size])) - (1 << 63))
+                starts.append(i)
+                sizes.append(size)
+    return hashes, starts, sizes
 
 
 def without_sentences(text: str, drop: set[int]) -> str:
@@ -66,11 +65,11 @@ def remove_repeated_spans(docs: DataFrame, run_sentences: int = RUN_SENTENCES, r
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             runs = [sentence_runs(t, run_sentences, run_words) for t in batch["text"]]
-            yield batch[["doc_id", "key"]].assign(hashes=[h for h, _ in runs], sizes=[s for _, s in runs])
+            yield batch[["doc_id", "key"]].assign(**{c: [r[i] for r in runs] for i, c in enumerate(("hashes", "at", "sizes"))})
 
     rows = docs.select(F.col("doc_id").cast("bigint"), "text").withColumn("key", F.xxhash64("doc_id", "text"))
-    hashed = stored(rows.mapInPandas(scan, "doc_id bigint, key bigint, hashes array<bigint>, sizes array<int>"), "sentence-runs")
-    runs = hashed.select("doc_id", "key", F.posexplode(F.arrays_zip("hashes", "sizes")).alias("at", "run")).select("doc_id", "key", "at", "run.*")
+    hashed = stored(rows.mapInPandas(scan, "doc_id bigint, key bigint, hashes array<bigint>, at array<int>, sizes array<int>"), "sentence-runs")
+    runs = hashed.select("doc_id", "key", F.explode(F.arrays_zip("hashes", "at", "sizes")).alias("run")).select("doc_id", "key", "run.*")
     here = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "at")
     firsts = runs.groupBy("hashes").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     later = runs.join(firsts, "hashes").filter(here != F.col("first"))

@@ -158,6 +158,14 @@ def test_later_spans_go_and_first_ones_stay(spark, nothing):
     assert span_dedup.remove_repeated_spans(nothing).count() == 0
 
 
+@pytest.mark.parametrize("lengths", [(33, 8, 15), (50, 8), (8, 50), (45, 3, 3), (30, 20, 5, 4)])
+def test_a_repeated_passage_goes_to_its_last_sentence(spark, lengths):
+    passage = " ".join(" ".join(f"w{i}x{j}" for j in range(n)) + "." for i, n in enumerate(lengths))
+    texts = [(1, f"Alpha begins. {passage} Alpha ends."), (2, f"Beta begins. {passage} Beta ends.")]
+    got = {r.doc_id: r.text for r in span_dedup.remove_repeated_spans(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()}
+    assert got == {1: texts[0][1], 2: "Beta begins. Beta ends."}
+
+
 def test_token_totals_follow_signed_batches(spark, docs, nothing, scratch_dir):
     counts = token_counts.count_tokens(docs, tokenizer_path(), "v1").persist()
     store = f"{scratch_dir}/ledger"
