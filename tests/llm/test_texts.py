@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cohortlab.llm import exact_dedup, mixing, near_dedup, neighbours, packed_ids, packing, quality, span_dedup, token_counts, toxicity
@@ -195,6 +196,19 @@ def test_the_kernel_sees_through_inserted_characters():
     assert near[2, 0] > 5 * near[3, 0] and near[4].max() == 0
 
 
+def test_every_insult_is_a_landmark():
+    # Made-up words stand for insults: 30 common ones, and 20 forms of one stem that only a few texts have.
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghij", k=7))
+    plain, common, rare = [word() for _ in range(300)], [word() for _ in range(30)], ["zzyxw" + word()[:3] for _ in range(20)]
+    texts = [" ".join(rng.choices(plain, k=30)) for _ in range(1000)]
+    toxic = [" ".join(rng.choices(plain, k=30) + rng.sample(common, 8)) for _ in range(100)]
+    toxic += [" ".join(rng.choices(plain, k=30) + [rare[(i + j) % 20] for j in range(4)]) for i in range(20)]
+    sample = pd.DataFrame({"text": texts + toxic, "label": [0] * len(texts) + [1] * len(toxic)})
+    found = set(toxicity._landmarks(sample))
+    assert found >= {*common, *rare} and len(found) <= 53  # chance may add a few
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(3)
     x = np.concatenate([rng.normal(size=(150, 6)), np.ones((40, 6))])
