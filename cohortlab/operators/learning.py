@@ -1,8 +1,7 @@
 """Model training and scoring on task tables with Spark ML.
 
-Feature tables are pivoted to a fixed, bounded set of columns (the most
-frequent items of the training rows), assembled into vectors and fed to a
-logistic regression. Training runs only on training-split rows; scoring is a
+Feature tables become one sparse vector for each row over all items and are
+fed to a logistic regression. Training runs only on training-split rows; scoring is a
 plain column transform, so it scales with the rows scored.
 """
 
@@ -12,50 +11,43 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FEATURES = "features"
 
 
-def top_items(features: DataFrame, train_keys: DataFrame, key: str, item: str, k: int) -> list:
-    """The ``k`` items present for the most training rows, ties to the smaller item id."""
-    counted = features.join(train_keys, key, "left_semi").groupBy(item).agg(F.count(F.lit(1)).alias("_rows"))
-    return [r[item] for r in counted.orderBy(F.col("_rows").desc(), F.col(item)).limit(k).collect()]
+def item_vectors(features: DataFrame, key: str, item: str, values: Sequence[str]) -> DataFrame:
+    """One sparse vector ``_raw`` per key: the sums of rows and items first, then ``values`` of every item."""
+    numbered = features.select(item).distinct().withColumn("_at", F.row_number().over(Window.orderBy(item)) - 1)
+    size, width = 2 + len(values) * numbered.count(), len(values)
 
+    @F.udf(VectorUDT())
+    def vector(rows: list) -> SparseVector:
+        found = {2 + width * r[0] + i: float(v) for r in rows for i, v in enumerate(r[1])}
+        return Vectors.sparse(size, found | {0: float(sum(r[1][0] for r in rows)), 1: float(len(rows))})
 
-def pivot_features(features: DataFrame, key: str, item: str, values: Sequence[str], items: Sequence) -> DataFrame:
-    """One row per key with ``<value>_<item>`` columns for the chosen items (missing: null)."""
-    chosen = features.filter(F.col(item).isin(list(items)))
-    aggs = [F.first(v).alias(v) for v in values]
-    wide = chosen.groupBy(key).pivot(item, list(items)).agg(*aggs)
-    renamed = [F.col(key)]
-    for it in items:
-        for v in values:
-            col = f"{it}_{v}" if len(values) > 1 else str(it)
-            renamed.append(F.col(f"`{col}`").alias(f"{v}_{it}"))
-    return wide.select(*renamed)
+    cells = F.struct("_at", F.array(*[F.col(v).cast("double") for v in values]).alias("_values"))
+    return features.join(numbered, item).groupBy(key).agg(F.array_sort(F.collect_list(cells)).alias("_cells")).select(key, vector("_cells").alias("_raw"))
 
 
-def train_logistic(train: DataFrame, feature_cols: Sequence[str], label: str, reg_param: float = 1.0) -> PipelineModel:
-    """Standardised logistic regression on the given numeric columns (nulls as 0)."""
-    filled = train.fillna(0.0, subset=list(feature_cols))
+def train_logistic(train: DataFrame, label: str, reg_param: float = 1.0) -> PipelineModel:
+    """Scaled logistic regression on the sparse vectors ``_raw``."""
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=list(feature_cols), outputCol="_raw", handleInvalid="keep"),
-            StandardScaler(inputCol="_raw", outputCol=FEATURES, withMean=True, withStd=True),
+            StandardScaler(inputCol="_raw", outputCol=FEATURES, withMean=False, withStd=True),
             LogisticRegression(featuresCol=FEATURES, labelCol=label, maxIter=100, regParam=reg_param, standardization=False),
         ]
     )
-    return pipeline.fit(filled.withColumn(label, F.col(label).cast("double")))
+    return pipeline.fit(train.withColumn(label, F.col(label).cast("double")))
 
 
-def score(model: PipelineModel, rows: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
+def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``score``: the predicted probability of the positive class."""
-    out = model.transform(rows.fillna(0.0, subset=list(feature_cols)))
-    return out.withColumn("score", vector_to_array("probability").getItem(1)).drop("_raw", FEATURES, "rawPrediction", "probability", "prediction")
+    return model.transform(rows).withColumn("score", vector_to_array("probability").getItem(1)).drop("_raw", FEATURES, "rawPrediction", "probability", "prediction")
 
 
 def train_logistic_on_vectors(train: DataFrame, col: str, label: str) -> PipelineModel:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators.graph import connected_components, id_edges
 from cohortlab.operators.images import BlockMeanModel, embed_images
-from cohortlab.operators.learning import pivot_features, score, score_vectors, top_items, train_logistic, train_logistic_on_vectors
+from cohortlab.operators.learning import item_vectors, score, score_vectors, train_logistic, train_logistic_on_vectors
 from cohortlab.operators.quality import union_all
 from cohortlab.plans.cohort_jobs import all_studies
 from cohortlab.plans.image_jobs import study_images
@@ -47,32 +48,28 @@ def key_graph_components(spark: SparkSession, source: str) -> DataFrame:
     return labels.join(subjects, "component").select("node_type", "node_id", "component", "subjects")
 
 
-TOP_CHART_ITEMS = 30
-
-
-def ventilation_risk_model(spark: SparkSession, source: str, top_k: int = TOP_CHART_ITEMS) -> DataFrame:
+def ventilation_risk_model(spark: SparkSession, source: str) -> DataFrame:
     """Predict ventilation within 24 hours from the charted values in the 24 hours before each study.
 
     Trains a logistic regression on training-split studies only (cut-offs over
     all studies), stores it, and scores validation and test studies.
-    Features: per study, the chart row count and distinct items, and the
-    count and mean of the ``top_k`` items most often charted before
-    training studies.
+    Features: per study, the chart row count and distinct items, and all
+    values of every charted item.
     """
     examples = ventilation_labels_all_studies(spark, source)
     val, test = temporal_cutoffs(all_studies(spark, source))
     split = assign_split(examples, val, test)
     feats = chart_features_before_study(spark, source)
-    items = top_items(feats, split.filter(F.col("split") == "train").select("study_id"), "study_id", "itemid", top_k)
-    wide = pivot_features(feats, "study_id", "itemid", ["n", "mean"], items)
-    totals = feats.groupBy("study_id").agg(F.sum("n").alias("chart_rows"), F.count(F.lit(1)).alias("chart_items"))
+    vectors = item_vectors(feats, "study_id", "itemid", ["n", "mean", "min", "max", "last_value"])
     # Stored once (checkpoint in the shared folder): fitting and scoring read it several times.
-    rows = cut_lineage(deterministic_order(split.join(totals, "study_id", "left").join(wide, "study_id", "left"), "study_id"))
-    feature_cols = ["chart_rows", "chart_items"] + [c for c in wide.columns if c != "study_id"]
-    model = train_logistic(rows.filter(F.col("split") == "train"), feature_cols, "ventilation_24h")
+    rows = cut_lineage(deterministic_order(split.join(vectors, "study_id", "left"), "study_id"))
+    empty = F.udf(lambda v, size: v or Vectors.sparse(size, {}), VectorUDT())
+    charted = rows.filter("_raw IS NOT NULL").select("_raw").first()
+    rows = rows.withColumn("_raw", empty("_raw", F.lit(charted._raw.size if charted else 2)))
+    model = train_logistic(rows.filter(F.col("split") == "train"), "ventilation_24h")
     model.write().overwrite().save(work_path(spark, "models", source_tag(spark, source), FORMAT_VERSION, "ventilation_risk"))
     held_out = rows.filter(F.col("split").isin("validation", "test"))
-    return score(model, held_out, feature_cols).select("study_id", "split", "score")
+    return score(model, held_out).select("study_id", "split", "score")
 
 
 def pneumonia_image_classifier(spark: SparkSession, source: str, model_factory: Callable = BlockMeanModel) -> DataFrame:

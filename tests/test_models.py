@@ -18,6 +18,14 @@ def test_ventilation_risk_model_laws(spark, sf01):
     assert test.roc_auc > 0.5
 
 
+def test_every_item_is_a_feature(spark):
+    from cohortlab.operators.learning import item_vectors
+
+    rows = spark.createDataFrame([(1, i, 2, 0.5 + i) for i in range(40)] + [(2, 39, 1, 7.0)], "study_id int, itemid int, n int, mean double")
+    got = {r.study_id: r._raw.toArray().tolist() for r in item_vectors(rows, "study_id", "itemid", ["n", "mean"]).collect()}
+    assert got == {1: [80, 40] + [v for i in range(40) for v in (2, 0.5 + i)], 2: [1, 1] + [0] * 78 + [1, 7]}
+
+
 def test_key_graph_components_match_union_find(spark, sf001):
     con = duckdb.connect()
     edges = []
