@@ -19,6 +19,7 @@ read without what precedes it, and a whole block unpacks in one numpy step.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -101,22 +102,37 @@ def _placed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BLOCKS).parquet(f"{path}/blocks").join(spark.read.schema("part int, base bigint").parquet(f"{path}/parts"), "part")
 
 
+def _unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+    """Where the documents of each block stand, and their ids."""
+    for batch in batches:
+        for b in batch.itertuples():
+            flat = unpack(b.payload, b.bits, 0, b.n_ids)
+            starts = np.asarray(b.starts, np.int64)
+            lengths = np.diff(starts, append=b.n_ids)
+            docs = pd.array([None if pd.isna(d) else int(d) for d in b.doc_ids], "Int64")
+            yield pd.DataFrame({"doc_id": docs, "start": starts + b.first + b.base, "n_tokens": lengths}), np.split(flat, starts[1:])
+
+
 def read_packed(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a store: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids`` (little-endian unsigned 32-bit)."""
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for b in batch.itertuples():
-                flat = unpack(b.payload, b.bits, 0, b.n_ids)
-                starts = np.asarray(b.starts, np.int64)
-                lengths = np.diff(starts, append=b.n_ids)
-                ids = [flat[s : s + n].tobytes() for s, n in zip(starts, lengths)]
-                docs = pd.array([None if pd.isna(d) else int(d) for d in b.doc_ids], "Int64")
-                yield pd.DataFrame({"doc_id": docs, "start": starts + b.first + b.base, "n_tokens": lengths, "ids": ids})
+        for docs, ids in _unpacked(batches):
+            yield docs.assign(ids=[i.tobytes() for i in ids])
 
     return _placed(spark, path).mapInPandas(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
+def packed_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """The documents of a store as in ``read_packed``, with ``ids_crc32`` in place of their ids, which stay in the task that reads them."""
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for docs, ids in _unpacked(batches):
+            yield docs.assign(ids_crc32=[zlib.crc32(i) for i in ids])
+
+    return _placed(spark, path).mapInPandas(check, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+
+
 def read_ids(spark: SparkSession, path: str, start: int, count: int) -> np.ndarray:
     """Ids ``start`` to ``start + count`` of the whole store, from the blocks that hold them.
 
@@ -135,4 +151,4 @@ def packed_corpus(spark: SparkSession, source: str) -> DataFrame:
     """Store the corpus as packed ids and read back each document's place, length and checksum."""
     path = work_path(spark, "llm", f"packed-{uuid.uuid4().hex}")
     write_packed(documents(spark, source), path, tokenizer_path())
-    return read_packed(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return packed_checksums(spark, path)

@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 WORD_BPE = "word_bpe_49k.json"
 
-# Distinct chunks, and distinct words, that a worker remembers: at most some 250 MB in all.
-REMEMBERED = 600_000
+# Distinct chunks, and distinct words, that a worker remembers for sure; it holds up to twice as many, some 130 MB in all.
+REMEMBERED = 150_000
 LONGEST_REMEMBERED = 48
 
 
@@ -24,16 +24,24 @@ def tokenizer_path(name: str = WORD_BPE) -> str:
 
 
 class Remembered(dict):
-    """A bounded dictionary that makes what it is asked for and doesn't hold; it starts anew when it is full."""
+    """A bounded dictionary that makes what it is asked for and doesn't hold.
+
+    When it is full, what it holds becomes the former part, and what is asked
+    for again moves back from there. So frequent keys stay and rare ones go.
+    """
 
     def __init__(self, make: Callable[[str], bytes]):
         super().__init__()
         self.make = make
+        self.former: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
-        value = self.make(key)
+        value = self.former.get(key)
+        if value is None:
+            value = self.make(key)
         if len(key) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
+                self.former = dict(self)
                 self.clear()
             self[key] = value
         return value
