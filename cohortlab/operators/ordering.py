@@ -128,3 +128,19 @@ def order_statistics(df: DataFrame, col: str, positions_of: Callable[[int], Sequ
     finally:
         keyed.unpersist()
     return [next(r["_v"] for r in hits if r["cum__n"] - r["_n"] <= p < r["cum__n"]) for p in positions]
+
+
+def number_rows(df: DataFrame, path: str, idx: str = "idx") -> DataFrame:
+    """Write ``df`` to ``path`` and return it with its rows numbered from 0 without gaps, in the order written.
+
+    For rows without a key: the stored table fixes their order, so every later
+    read gives a row the same number. The only thing gathered is one row for
+    each task that wrote.
+    """
+    spark = df.sparkSession
+    df.withColumn("_n", F.monotonically_increasing_id()).write.mode("errorifexists").parquet(path)
+    written = spark.read.parquet(path).withColumn("_part", F.shiftright("_n", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = written.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_n").alias("_first"))
+    shifts = parts.select("_part", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return written.join(shifts, "_part").withColumn(idx, F.col("_n") + F.col("_shift")).drop("_part", "_n", "_shift")

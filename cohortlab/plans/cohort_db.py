@@ -191,8 +191,8 @@ def cohort_xray_studies(metadata: DataFrame, ids: Mapping[str, DataFrame], confi
     return normalize_types(drop_columns(studies, config.drops("metadata")), keep_nulls=ID_KEYS)
 
 
-def cohort_chexpert(chexpert: DataFrame, ids: Mapping[str, DataFrame], studies: DataFrame) -> DataFrame:
+def cohort_chexpert(chexpert: DataFrame, ids: Mapping[str, DataFrame], studies: DataFrame, config: CohortConfig = CohortConfig()) -> DataFrame:
     """Finding labels of the cohort whose study has an image row; key re-emitted as ``study_id``."""
     scoped = scope_to_cohort(chexpert, {k: v for k, v in ids.items() if k == "subject_id"})
     keyed = canonicalize_keys(scoped, "study_id")
-    return enforce_foreign_key(keyed, studies, "study_id")
+    return drop_columns(enforce_foreign_key(keyed, studies, "study_id"), config.drops("chexpert"))

@@ -274,8 +274,10 @@ def cohort_xray_studies(spark: SparkSession, source: str) -> DataFrame:
 
 
 def cohort_chexpert(spark: SparkSession, source: str) -> DataFrame:
-    """Finding labels of the cohort's imaged studies, keyed by ``study_id`` (stored)."""
-    return DatabaseBuilder(spark, source).table("chexpert")
+    """Finding labels of the cohort's imaged studies, keyed by ``study_id`` (stored, with a report of the rows dropped)."""
+    builder = DatabaseBuilder(spark, source)
+    builder.label_orphans()
+    return builder.table("chexpert")
 
 
 def cohort_item_dictionary(spark: SparkSession, source: str) -> DataFrame:

@@ -19,11 +19,11 @@ from cohortlab.sources.tables import Sources
 
 
 class CohortPlan:
-    def __init__(self, spark: SparkSession, source: str, config: CohortConfig = CohortConfig()):
+    def __init__(self, spark: SparkSession, source: str, config: CohortConfig = CohortConfig(), sources: Sources | None = None):
         self.spark = spark
         self.source = source
         self.config = config
-        self.src = Sources(spark, source)
+        self.src = sources or Sources(spark, source)
 
     # -- cohort and scoping ids -------------------------------------------------
     @cached_property
@@ -61,7 +61,7 @@ class CohortPlan:
 
     @cached_property
     def chexpert(self) -> DataFrame:
-        return cdb.cohort_chexpert(self.src.cxr_chexpert, self.ids, self.metadata)
+        return cdb.cohort_chexpert(self.src.cxr_chexpert, self.ids, self.metadata, self.config)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

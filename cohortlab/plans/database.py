@@ -33,6 +33,7 @@ from cohortlab.plans.model import Database, Table, find_time_col, foreign_keys
 from cohortlab.plans.tasks import procedure_link_task, pneumonia_task, ventilation_task
 from cohortlab.session import work_path
 from cohortlab.sources.embedding_store import EmbeddingStore
+from cohortlab.sources.tables import Sources
 from cohortlab.sources.storage import FORMAT_VERSION, materialize_table, stored_version, read_json_records, read_table, source_tag, write_json_records, write_table
 
 BUILD_FORMAT = FORMAT_VERSION
@@ -43,7 +44,10 @@ TASKS = ("ventilation_24h", "pneumonia_next_7d", "procedure_link")
 
 
 class DatabaseBuilder:
-    """Builds the cohort tables of one source under one set of parameters."""
+    """Builds the cohort tables of one source under one set of parameters.
+
+    ``sources`` reads the source's tables; by default they are typed tables.
+    """
 
     def __init__(
         self,
@@ -53,6 +57,7 @@ class DatabaseBuilder:
         root: str | None = None,
         model_factory: Callable = BlockMeanModel,
         on_table_done: Callable[[str], None] | None = None,
+        sources: Sources | None = None,
     ):
         self.spark = spark
         self.source = source
@@ -60,7 +65,7 @@ class DatabaseBuilder:
         self.root = root or work_path(spark, "databases", source_tag(spark, source), f"v{BUILD_FORMAT}-{config.fingerprint()}")
         self.model_factory = model_factory
         self.on_table_done = on_table_done
-        self.plan = CohortPlan(spark, source, config)
+        self.plan = CohortPlan(spark, source, config, sources)
         self._stored: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -141,7 +146,8 @@ class DatabaseBuilder:
             tables[name] = Table(
                 df=df,
                 pkey_col=pkeys[name],
-                fkey_col_to_pkey_table=foreign_keys(df.columns, pkeys, name),
+                # The ids beside a patient's own say which stay was chosen; they aren't references.
+                fkey_col_to_pkey_table={} if name == "patients" else foreign_keys(df.columns, pkeys, name),
                 time_col=find_time_col(df.columns),
             )
         val, test = self.cutoffs()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.timefuncs import ntz_literal
+from cohortlab.operators.quality import union_all
 from cohortlab.plans.cohort_jobs import COHORT_CTES
 from cohortlab.plans.cohort_db import CohortConfig, cohort_ids, select_cohort
 from cohortlab.plans.database import (
@@ -26,6 +27,7 @@ from cohortlab.plans.database import (
 from cohortlab.session import work_path
 from cohortlab.sources.storage import FORMAT_VERSION, materialize_table, path_exists, source_tag, write_json_records
 from cohortlab.sources.tables import Sources
+from cohortlab.sources.text import TextSources
 
 
 BUILD_COHORT_DATABASE_SQL = COHORT_CTES + """,
@@ -69,6 +71,22 @@ def build_cohort_database(spark: SparkSession, source: str) -> DataFrame:
     return manifest_frame(spark, records)
 
 
+def build_database_from_text(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
+    """Build the cohort database from a delivery whose columns are all text, without image vectors.
+
+    One row per table: its size, time column, how many times are null, and the
+    first and last of them.
+    """
+    db = DatabaseBuilder(spark, source, sources=TextSources(spark, source, file_format)).build(embed=False)
+    reports = []
+    for name, table in db.tables.items():
+        time = F.col(table.time_col) if table.time_col else F.lit(None).cast("timestamp_ntz")
+        nulls = F.count_if(time.isNull()) if table.time_col else F.lit(None).cast("bigint")
+        counted = table.df.agg(F.count(F.lit(1)).alias("row_count"), nulls.alias("null_times"), F.min(time).alias("first_time"), F.max(time).alias("last_time"))
+        reports.append(counted.select(F.lit(name).alias("table_name"), "row_count", F.lit(table.time_col).cast("string").alias("time_column"), "null_times", "first_time", "last_time"))
+    return union_all(reports)
+
+
 def resume_database_build(spark: SparkSession, source: str) -> DataFrame:
     """Build the database, reusing every table checkpoint made with the same parameters.
 

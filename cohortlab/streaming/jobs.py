@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortlab.functions.timefuncs import ntz_literal
 from cohortlab.operators.aggregates import numeric_rows, summary_aggs
@@ -66,6 +66,11 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def run_to_end(writer: DataStreamWriter) -> None:
+    """Run a stream over all files present now, then stop."""
+    _run(writer.trigger(availableNow=True).start())
+
+
 def _use_rocksdb(spark: SparkSession) -> None:
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("RocksDBStateStoreProvider"):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)

@@ -1,0 +1,49 @@
+"""Task labels while studies and findings still arrive."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortlab.functions.timefuncs import ntz_literal
+from cohortlab.plans.cohort_db import first_image_per_study, with_study_time
+from cohortlab.plans.tasks import PNEUMONIA_HORIZON, pneumonia_task
+from cohortlab.streaming.jobs import append_to_table, stream_root
+from cohortlab.streaming.sources import BatchSink, table_stream
+
+LABELS = "study_id bigint, study_time timestamp_ntz, subject_id bigint, pneumonia_next_7d int"
+
+
+def stream_pneumonia_labels(
+    spark: SparkSession,
+    source: str,
+    root: str | None = None,
+    complete_until: dt.datetime | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Take in new images and finding labels, label the studies whose seven days are over, and return all labels so far.
+
+    Rows may arrive in any order, so no time seen in them tells that a horizon
+    is closed. The caller says it: every image and finding of studies up to
+    ``complete_until`` has been delivered. Without it the streams have ended
+    and all remaining studies are labelled. Both streams are appended to
+    tables, exactly once; each run then labels from these tables, with the
+    batch job's own code, the closed studies that earlier runs left. A label is
+    written once and stays. A run that was stopped is repeated as a whole.
+    """
+    root = root or stream_root(spark, source, "pneumonia_labels")
+    images = table_stream(spark, source, "cxr_metadata", max_files_per_trigger).select("study_id", "subject_id", "dicom_id", "StudyDate", "StudyTime")
+    findings = table_stream(spark, source, "cxr_chexpert", max_files_per_trigger).select(F.col("Study_ID").alias("study_id"), "Pneumonia")
+    append_to_table(images, f"{root}/images")
+    append_to_table(findings, f"{root}/findings")
+
+    studies = with_study_time(first_image_per_study(spark.read.parquet(f"{root}/images/table")))
+    labelled = pneumonia_task(studies, spark.read.parquet(f"{root}/findings/table"), keep=["study_id"])
+    if complete_until is not None:
+        labelled = labelled.filter(F.col("study_time") + F.lit(PNEUMONIA_HORIZON) <= ntz_literal(complete_until))
+    emitted = BatchSink(spark, f"{root}/labels")
+    new = labelled.join(emitted.rows(LABELS).select("study_id").distinct(), "study_id", "left_anti")
+    emitted.write(new.select("study_id", "study_time", "subject_id", "pneumonia_next_7d"), len(emitted.committed()))
+    return emitted.rows(LABELS)

@@ -13,6 +13,8 @@ committed batch folders.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,11 @@ def table_stream(spark: SparkSession, source: str, name: str, max_files_per_trig
 
 
 class BatchSink:
-    """An append-only folder of per-batch tables, idempotent under replay."""
+    """An append-only folder of per-batch tables, idempotent under replay.
+
+    ``compact`` sums up all batches so far in one table, which readers take in
+    their place.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -42,8 +48,34 @@ class BatchSink:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
+    def _committed(self, prefix: str) -> list[str]:
+        found = [d for d in list_dirs(self.spark, self.path, prefix) if is_committed(self.spark, d)]
+        return sorted(found, key=lambda d: int(d.rsplit("=", 1)[1]))
+
     def committed(self) -> list[str]:
-        return [d for d in list_dirs(self.spark, self.path, "batch=") if is_committed(self.spark, d)]
+        """The folders to read: the latest summary, if any, and the batches after it."""
+        batches, summaries = self._committed("batch="), self._committed("upto=")
+        if not summaries:
+            return batches
+        last = int(summaries[-1].rsplit("=", 1)[1])
+        return [summaries[-1], *[b for b in batches if int(b.rsplit("=", 1)[1]) > last]]
+
+    def compact(self, schema, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Write what ``reduce`` leaves of all batches as the summary up to the last of them.
+
+        The sum of a later summary and the batches after it must reduce to the
+        same rows. Batches stay where they are for readers that still use them.
+        """
+        batches = self._committed("batch=")
+        if batches:
+            last = int(batches[-1].rsplit("=", 1)[1])
+            if not is_committed(self.spark, f"{self.path}/upto={last}"):
+                reduce(self.rows(schema)).write.mode("overwrite").parquet(f"{self.path}/upto={last}")
+
+    def rows(self, schema) -> DataFrame:
+        """The rows of the latest summary and all later batches, without batch numbers."""
+        folders = self.committed()
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     def read(self, schema) -> DataFrame:
         """All committed batches in one scan, with their ``batch`` number as a column."""
