@@ -277,28 +277,15 @@ def pool_array(out: np.ndarray) -> np.ndarray:
 # ---------------------------------------------------------------------------
 
 
-ARROW_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
-SPARK_DEFAULT_ARROW_BATCH = "10000"
-IMAGE_ARROW_BATCH = 256
-
-
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Prepare image rows for pixel work in Python.
-
-    Rows are hash-distributed by ``key`` when they sit in fewer partitions
-    than there are cores (an image table delivered as a few large files would
-    otherwise be decoded by a few tasks); inputs with enough partitions are
-    left as they are. Arrow batches are capped at 256 rows when the session
-    still has Spark's default of 10,000, so a batch of full-size images fits
-    in memory; a value set by the session is kept.
+    """Image rows dealt to all cores when their table has fewer files than there are cores.
+
+    An image table delivered as a few large files would otherwise be decoded
+    by a few tasks. Larger tables stay where they are. Only file names are
+    looked at; nothing runs while the plan is built.
     """
-    spark = df.sparkSession
-    if spark.conf.get(ARROW_BATCH_KEY, SPARK_DEFAULT_ARROW_BATCH) == SPARK_DEFAULT_ARROW_BATCH:
-        spark.conf.set(ARROW_BATCH_KEY, str(IMAGE_ARROW_BATCH))
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, key)
-    return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if len(df.inputFiles()) < cores else df
 
 
 def _chunks(batches: Iterator[pd.DataFrame], size: int = BATCH_SIZE) -> Iterator[pd.DataFrame]:

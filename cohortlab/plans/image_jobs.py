@@ -9,12 +9,14 @@ layout straight from an image folder.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.paths import image_path
+from cohortlab.operators.image_files import decoded_files, lay_out, require_reader
 from cohortlab.operators.images import (
     BlockFeatureMapModel,
     BlockMeanModel,
@@ -26,7 +28,7 @@ from cohortlab.operators.images import (
 from cohortlab.plans.cohort_plan import CohortPlan
 from cohortlab.session import work_path
 from cohortlab.sources.embedding_store import EmbeddingStore
-from cohortlab.sources.storage import FORMAT_VERSION, source_tag
+from cohortlab.sources.storage import FORMAT_VERSION, source_tag, write_table
 from cohortlab.sources.tables import Sources
 
 
@@ -88,3 +90,30 @@ def embedding_store_upsert(spark: SparkSession, source: str, store: EmbeddingSto
     store = store or default_store(spark, source, model_factory)
     vectors = store.upsert(study_images(plan.metadata, plan.src.cxr_images), model_factory)
     return vectors.join(plan.metadata.select("study_id").distinct(), "study_id", "left_semi")
+
+
+def fetch_chosen_images(studies: DataFrame, images: DataFrame, folder: str) -> DataFrame:
+    """Each study's chosen image file, and whether it is usable: ``study_id, path, status, height, width, mean_grey``.
+
+    ``status`` is ``missing`` without a file of exactly that path, ``broken``
+    when the file doesn't decode, else ``ok``. The chosen files alone are
+    copied to ``folder`` and decoded there.
+    """
+    spark = studies.sparkSession
+    chosen = studies.select("study_id", image_path("subject_id", "study_id", "dicom_id").alias("path"))
+    present = images.select("path", "content").join(chosen, "path").select("study_id", "content")
+    found = images.select("path").distinct().withColumn("_found", F.lit(True))
+    decoded = decoded_files(spark, folder) if lay_out(present, "study_id", "content", folder) else None
+    if decoded is None:
+        decoded = spark.createDataFrame([], "name string, height int, width int, mean_grey double")
+    rows = chosen.join(found, "path", "left").join(decoded.withColumn("study_id", F.col("name").cast("bigint")), "study_id", "left")
+    status = F.when(F.col("_found").isNull(), "missing").when(F.col("height").isNull(), "broken").otherwise("ok")
+    return rows.select("study_id", "path", status.alias("status"), "height", "width", "mean_grey")
+
+
+def fetch_cohort_jpegs(spark: SparkSession, source: str) -> DataFrame:
+    """Fetch and decode the chosen JPEG file of every cohort study (stored)."""
+    require_reader(spark, "jpeg")
+    plan = CohortPlan(spark, source)
+    folder = work_path(spark, "image_files", uuid.uuid4().hex)
+    return write_table(fetch_chosen_images(plan.metadata, plan.src.cxr_jpegs, f"{folder}/files"), f"{folder}/report")

@@ -28,10 +28,12 @@ def source_tag(spark: SparkSession, source: str, contents: bool = True) -> str:
     an export refreshed in place gets new stored tables on any file system
     that Spark reads. Without ``contents`` it names the location only, for
     state that must persist while new files arrive (streams, the embedding
-    store). A catalog database is named by its name alone.
+    store). A catalog database is named by its name and, with ``contents``, by
+    the files of its tables, which every refresh writes anew.
     """
     if not is_folder(spark, source):
-        return hashlib.sha256(source.encode()).hexdigest()[:12]
+        files = [f for t in spark.catalog.listTables(source) for f in sorted(spark.table(f"{source}.{t.name}").inputFiles())] if contents else []
+        return hashlib.sha256("\n".join([source, *files]).encode()).hexdigest()[:12]
     fs, path = fs_path(spark, source)
     digest = hashlib.sha256(str(fs.makeQualified(path).toString()).encode())
     if contents:

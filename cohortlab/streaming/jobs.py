@@ -1,5 +1,5 @@
-"""Streaming jobs: numeric filter, de-duplication, hourly vitals, procedure upsert,
-ventilation labels and image embedding as files arrive.
+"""Streaming jobs: numeric filter, de-duplication, hourly vitals, procedure upsert
+and image embedding as files arrive.
 
 Every job runs its streaming query with ``trigger(availableNow=True)`` (all
 files present now, then stop) and a checkpoint location under the shared work
@@ -16,16 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cohortlab.functions.timefuncs import ntz_literal
 from cohortlab.operators.aggregates import numeric_rows, summary_aggs
-from cohortlab.operators.cleaning import filter_numeric_events, lookup_codes
+from cohortlab.operators.cleaning import filter_numeric_events
 from cohortlab.operators.cohort import earliest_per_key
 from cohortlab.operators.images import BlockMeanModel, embed_images
 from cohortlab.operators.quality import late_rows, on_time_rows
-from cohortlab.operators.temporal import label_event_within
-from cohortlab.plans.cohort_db import with_study_time
 from cohortlab.plans.image_jobs import default_store, study_images
-from cohortlab.plans.tasks import VENTILATION_HORIZON, VENTILATION_LABELS
 from cohortlab.session import work_path
 from cohortlab.sources.embedding_store import EmbeddingStore
 from cohortlab.sources.storage import FORMAT_VERSION, source_tag
@@ -164,114 +160,16 @@ def stream_procedure_upsert(spark: SparkSession, source: str, root: str | None =
     return latest_version(changes, ["orderid"], [F.col("storetime").desc_nulls_last(), F.col("batch").desc()]).select(*schema.fieldNames())
 
 
-PENDING_SCHEMA = "study_id bigint, subject_id bigint, dicom_id string, StudyDate bigint, StudyTime double"
-VENT_ROW_SCHEMA = "subject_id bigint, starttime timestamp_ntz, day date"
-PROGRESS_SCHEMA = "reach timestamp_ntz"
-LABEL_SCHEMA = "study_id bigint, study_time timestamp_ntz, subject_id bigint, ventilation_24h int"
-
-
-def stream_ventilation_labels(
-    spark: SparkSession,
-    source: str,
-    root: str | None = None,
-    lateness: dt.timedelta = dt.timedelta(hours=1),
-    max_files_per_trigger: int | None = None,
-    flush: bool = True,
-) -> DataFrame:
-    """Ventilation labels for studies as images and procedures stream in.
-
-    Both streams are read as one query (a union with a ``kind`` column), so
-    micro-batches have one order. State lives in tables, versioned by batch:
-
-    * ``pending``: studies not labelled yet, each with its first image so far;
-    * ``vents``: ventilation procedure rows, partitioned by day;
-    * ``progress``: the latest procedure start time seen by each batch.
-
-    After each batch, pending studies whose horizon (``study_time + 24 h +
-    lateness``) lies before the latest procedure seen are labelled against
-    the procedure days they need and leave ``pending``. With ``flush`` (the
-    files present are the complete streams) the rest are labelled at the end
-    of the run; without it they wait for later files. Images arriving for a labelled study are
-    ignored, so no study is emitted twice; a replayed batch overwrites its own
-    versions.
-    """
-    root = root or stream_root(spark, source, "ventilation_labels")
-    codes = lookup_codes(Sources(spark, source).d_items, VENTILATION_LABELS).select("itemid")
-    pending = BatchSink(spark, f"{root}/pending")
-    vents = BatchSink(spark, f"{root}/vents")
-    progress = BatchSink(spark, f"{root}/progress")
-    labels = BatchSink(spark, f"{root}/labels")
-    flushed = BatchSink(spark, f"{root}/flushed")  # numbered apart: the next run goes on with the stream's own numbers
-    horizon = VENTILATION_HORIZON + lateness
-
-    def before(sink: BatchSink, schema: str, batch_id: int) -> DataFrame:
-        return sink.read(schema).filter(F.col("batch") < batch_id)
-
-    def emit(batch_id: int, new_images: DataFrame | None, final: bool) -> None:
-        previous = before(pending, PENDING_SCHEMA, batch_id)
-        last = previous.agg(F.max("batch")).first()[0]
-        studies = previous.filter(F.col("batch") == last).drop("batch") if last is not None else spark.createDataFrame([], PENDING_SCHEMA)
-        if new_images is not None:
-            studies = studies.unionByName(new_images)
-        emitted = before(labels, LABEL_SCHEMA, batch_id).select("study_id").unionByName(flushed.read(LABEL_SCHEMA).select("study_id"))
-        studies = studies.join(emitted.distinct(), "study_id", "left_anti")
-        merged = earliest_per_key(studies, "study_id", ["StudyDate", "StudyTime"], "dicom_id").persist()
-        timed = with_study_time(merged, keep_parts=True)
-        reach = None if final else before(progress, PROGRESS_SCHEMA, batch_id + 1).agg(F.max("reach")).first()[0]
-        if final:
-            ready = timed.filter(F.col("study_time").isNotNull())
-        elif reach is None:
-            ready = timed.limit(0)
-        else:
-            ready = timed.filter(F.col("study_time") + F.lit(horizon) <= ntz_literal(reach))
-        ready = ready.select("study_id", "study_time", "subject_id").persist()
-        span = ready.agg(F.min("study_time"), F.max("study_time")).first()
-        if span[0] is not None:
-            events = before(vents, VENT_ROW_SCHEMA, batch_id + 1).filter(
-                (F.col("day") >= F.to_date(ntz_literal(span[0]))) & (F.col("day") <= F.date_add(F.to_date(ntz_literal(span[1])), 2))
-            )
-            events = events.join(ready.select("subject_id").distinct(), "subject_id", "left_semi")
-            labelled = label_event_within(ready, events, "subject_id", "study_time", "starttime", VENTILATION_HORIZON, "ventilation_24h")
-            sink, number = (flushed, len(flushed.committed())) if final else (labels, batch_id)
-            sink.write(labelled.select("study_id", "study_time", "subject_id", "ventilation_24h"), number)
-        if not final:
-            pending.write(merged.join(ready.select("study_id"), "study_id", "left_anti"), batch_id)
-        merged.unpersist()
-        ready.unpersist()
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        procs = batch.filter(F.col("kind") == "procedure").select("subject_id", "starttime", "itemid").join(codes, "itemid", "left_semi")
-        vents.write(procs.select("subject_id", "starttime", F.to_date("starttime").alias("day")), batch_id)
-        reach = batch.filter(F.col("kind") == "procedure").agg(F.max("starttime").alias("reach"))
-        progress.write(reach, batch_id)
-        images = batch.filter(F.col("kind") == "image").select("study_id", "subject_id", "dicom_id", "StudyDate", "StudyTime")
-        emit(batch_id, images, final=False)
-
-    null = F.lit(None)
-    image_rows = table_stream(spark, source, "cxr_metadata", max_files_per_trigger).select(
-        F.lit("image").alias("kind"), "study_id", "subject_id", "dicom_id", "StudyDate", "StudyTime",
-        null.cast("timestamp_ntz").alias("starttime"), null.cast("bigint").alias("itemid"),
-    )
-    procedure_rows = table_stream(spark, source, "procedureevents", max_files_per_trigger).select(
-        F.lit("procedure").alias("kind"), null.cast("bigint").alias("study_id"), "subject_id", null.cast("string").alias("dicom_id"),
-        null.cast("bigint").alias("StudyDate"), null.cast("double").alias("StudyTime"), "starttime", "itemid",
-    )
-    q = image_rows.unionByName(procedure_rows).writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
-    _run(q)
-    if flush:
-        final_batch = 1 + max([int(d.rsplit("=", 1)[1]) for d in pending.committed()] or [-1])
-        emit(final_batch, None, final=True)
-    return labels.read(LABEL_SCHEMA).unionByName(flushed.read(LABEL_SCHEMA)).drop("batch")
-
-
 def stream_image_embedding(spark: SparkSession, source: str, model_factory: Callable = BlockMeanModel, store: EmbeddingStore | None = None) -> DataFrame:
     """Embed newly arriving image files of studies not yet in the store; append the successes.
 
     Arriving files are matched to the chosen (first) image of their study in
     ``cxr_metadata``; each micro-batch embeds the matching studies that the
-    store lacks and appends their vectors as one store run.
+    store lacks and appends their vectors as one store run. A store keeps its
+    own record of the files it has met, so a store of another model starts
+    with the first file. Files whose study was unknown when they came are
+    looked for again at the end of every run.
     """
-    root = stream_root(spark, source, "image_embedding")
     store = store or default_store(spark, source, model_factory)
     md = Sources(spark, source).cxr_metadata
     chosen = earliest_per_key(md.select("study_id", "subject_id", "dicom_id", "StudyDate", "StudyTime"), "study_id", ["StudyDate", "StudyTime"], "dicom_id")
@@ -284,6 +182,7 @@ def stream_image_embedding(spark: SparkSession, source: str, model_factory: Call
         vectors = embed_images(todo, model_factory).filter(F.col("ok")).select("study_id", "image_embedding")
         vectors.write.mode("overwrite").parquet(f"{store.path}/{run}")
 
-    q = table_stream(spark, source, "cxr_images").writeStream.foreachBatch(embed_batch).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
-    _run(q)
-    return store.read()
+    images = table_stream(spark, source, "cxr_images")
+    run_to_end(images.writeStream.foreachBatch(embed_batch).option("checkpointLocation", f"{store.path}/stream-checkpoint"))
+    waiting = chosen.join(store.read().select("study_id"), "study_id", "left_anti")
+    return store.upsert(study_images(waiting, Sources(spark, source).cxr_images), model_factory)

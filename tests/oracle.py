@@ -18,6 +18,7 @@ SOURCE_TABLES = (
     "cxr_metadata",
     "cxr_chexpert",
     "cxr_images",
+    "chartevents_later",
 )
 
 

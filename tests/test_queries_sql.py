@@ -2,10 +2,40 @@
 
 import pytest
 
-from cohortlab.plans import analysis_jobs, cohort_jobs, database_jobs, metric_jobs, report_jobs, task_jobs
+from cohortlab.plans import analysis_jobs, cohort_jobs, database_jobs, feature_store, report_jobs, task_jobs, training_jobs
+from cohortlab.streaming import corrections
 from cohortlab.streaming import jobs as stream_jobs
 from tests.oracle import assert_same, duck_connection
 
+CURRENT_READINGS_SQL = """
+SELECT DISTINCT * EXCLUDE (version) FROM (
+  SELECT *, rank() OVER (PARTITION BY subject_id, stay_id, itemid, charttime ORDER BY storetime DESC NULLS LAST) AS version
+  FROM (SELECT * FROM chartevents UNION ALL SELECT * FROM chartevents_later)
+) WHERE version = 1
+"""
+
+# The look-back features, on current readings instead of all chart rows.
+CURRENT_CHART_FEATURES_SQL = f"""
+WITH current_readings AS ({CURRENT_READINGS_SQL})
+SELECT * FROM ({report_jobs.CHART_FEATURES_BEFORE_STUDY_SQL.replace("FROM chartevents", "FROM current_readings")})
+"""
+
+FINDING_TRANSITIONS_SQL = f"""
+WITH reads AS (
+  UNPIVOT (SELECT Study_ID AS study_id, * EXCLUDE (subject_id, Study_ID) REPLACE (coalesce(No_Finding, 0) AS No_Finding)
+           FROM (SELECT Study_ID, subject_id, COLUMNS(* EXCLUDE (subject_id, Study_ID)).coalesce(0) FROM cxr_chexpert))
+  ON * EXCLUDE (study_id) INTO NAME finding VALUE state
+),
+states AS (SELECT study_id, finding, max(abs(state)) AS state FROM reads GROUP BY ALL),
+pairs AS (
+  SELECT finding, state AS from_state, lead(state) OVER next_study AS to_state, study_time, lead(study_time) OVER next_study AS next_time
+  FROM states JOIN ({cohort_jobs.STUDY_FIRST_IMAGE_SQL}) USING (study_id) WHERE study_time IS NOT NULL
+  WINDOW next_study AS (PARTITION BY subject_id, finding ORDER BY study_time, study_id)
+)
+SELECT finding, from_state, to_state, count(*) AS n, avg(epoch_us(next_time) - epoch_us(study_time)) / 86400e6 AS mean_days
+FROM pairs WHERE next_time IS NOT NULL GROUP BY ALL
+"""
+
 CASES = {
     "eligible_stays": (cohort_jobs.eligible_stays, cohort_jobs.ELIGIBLE_STAYS_SQL),
     "subjects_with_xray": (cohort_jobs.subjects_with_xray, cohort_jobs.SUBJECTS_WITH_XRAY_SQL),
@@ -43,6 +73,9 @@ CASES = {
     "save_database_snapshot": (database_jobs.save_database_snapshot, database_jobs.BUILD_COHORT_DATABASE_SQL),
     "reload_database_snapshot": (database_jobs.reload_database_snapshot, database_jobs.RELOAD_DATABASE_SNAPSHOT_SQL),
     "materialize_cohort_checkpoint": (database_jobs.materialize_cohort_checkpoint, cohort_jobs.SELECT_COHORT_SQL),
+    "finding_transitions": (training_jobs.finding_transitions, FINDING_TRANSITIONS_SQL),
+    "refresh_chart_features": (feature_store.refresh_chart_features, CURRENT_CHART_FEATURES_SQL),
+    "stream_chart_corrections": (corrections.stream_chart_corrections, CURRENT_READINGS_SQL),
     "stream_numeric_chart_events": (stream_jobs.stream_numeric_chart_events, report_jobs.NUMERIC_CHART_EVENTS_SQL),
     "stream_chart_dedup": (stream_jobs.stream_chart_dedup, stream_jobs.CHART_DEDUP_SQL),
     "stream_hourly_vitals": (stream_jobs.stream_hourly_vitals, stream_jobs.ON_TIME_HOURLY_VITALS_SQL),
@@ -70,7 +103,7 @@ def test_query_matches_sql(spark, source, duck, name):
     assert_same(job(spark, source), duck, sql)
 
 
-@pytest.mark.parametrize("name", ["ventilation_labels", "procedure_link_labels", "chart_features_before_study", "split_counts"])
+@pytest.mark.parametrize("name", ["chart_features_before_study", "split_counts"])
 def test_query_matches_sql_at_larger_scale(spark, sf01, name):
     job, sql = CASES[name]
     assert_same(job(spark, sf01), duck_connection(sf01), sql)

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 from cohortlab.operators.aggregates import hourly_summary, numeric_rows
 from cohortlab.operators.cleaning import filter_numeric_events
 from cohortlab.operators.quality import on_time_rows
-from cohortlab.streaming import jobs
+from cohortlab.plans import task_jobs
+from cohortlab.sources.embedding_store import EmbeddingStore
+from cohortlab.streaming import corrections, jobs, task_labels
 from tests.oracle import normalized
 
 
@@ -67,28 +69,74 @@ def test_procedure_upsert_keeps_latest_store_time(spark, sf001, scratch_dir):
     assert {r.orderid for r in merged.filter("value = -1").collect()} == changed
 
 
-def test_ventilation_labels_stream_in_time_order(spark, sf001, scratch_dir):
-    from pyspark.sql import functions as F
+def raw_study(study_id, subject_id, day, hour):
+    return {"dicom_id": f"image-{study_id}", "subject_id": subject_id, "study_id": study_id, "StudyDate": 21500100 + day, "StudyTime": hour * 10_000.0}
 
-    from cohortlab.plans.task_jobs import ventilation_labels_all_studies
 
+METADATA = "dicom_id string, subject_id bigint, study_id bigint, StudyDate bigint, StudyTime double"
+
+
+def test_a_late_procedure_decides_an_open_label(spark, scratch_dir):
+    """Made-up rows: the procedure that decides study 2 arrives after the first run."""
     source = os.path.join(scratch_dir, "src")
-    md = spark.read.parquet(os.path.join(sf001, "cxr_metadata.parquet"))
-    procs = spark.read.parquet(os.path.join(sf001, "procedureevents.parquet"))
-    write_part(spark.read.parquet(os.path.join(sf001, "d_items.parquet")), os.path.join(source, "d_items.parquet"), 0)
-    md_parts = [md.filter(F.coalesce(F.col("StudyDate"), F.lit(0)) % 4 == k) for k in range(4)]
-    year = F.year("starttime")
-    bounds = procs.select(F.percentile_approx(year, [0.25, 0.5, 0.75])).first()[0]
-    proc_parts = [procs.filter(year <= bounds[0]), procs.filter((year > bounds[0]) & (year <= bounds[1])), procs.filter((year > bounds[1]) & (year <= bounds[2])), procs.filter(year > bounds[2])]
-    root = os.path.join(scratch_dir, "vent")
-    for k in range(2):
-        write_part(md_parts[k], os.path.join(source, "cxr_metadata.parquet"), k)
-        write_part(proc_parts[k], os.path.join(source, "procedureevents.parquet"), k)
-    early = jobs.stream_ventilation_labels(spark, source, root, max_files_per_trigger=1, flush=False)
-    assert early.count() > 0
-    for k in range(2, 4):
-        write_part(md_parts[k], os.path.join(source, "cxr_metadata.parquet"), k)
-        write_part(proc_parts[k], os.path.join(source, "procedureevents.parquet"), k)
-    got = jobs.stream_ventilation_labels(spark, source, root, max_files_per_trigger=1)
-    assert rows(got) == rows(ventilation_labels_all_studies(spark, source))
-    assert got.select("study_id").distinct().count() == got.count()
+    deliver = lambda name, rows, schema, k: write_part(spark.createDataFrame(rows, schema), os.path.join(source, f"{name}.parquet"), k)
+    deliver("d_items", [(7, "Invasive Ventilation"), (8, "Other")], "itemid bigint, label string", 0)
+    deliver("cxr_metadata", [raw_study(1, 100, 1, 8), raw_study(2, 100, 3, 8)], METADATA, 0)
+    procedures = "subject_id bigint, itemid bigint, starttime timestamp_ntz"
+    deliver("procedureevents", [(100, 7, dt.datetime(2150, 1, 1, 9)), (100, 8, dt.datetime(2150, 1, 9))], procedures, 0)
+    root = os.path.join(scratch_dir, "labels")
+    early = task_labels.stream_ventilation_labels(spark, source, root, complete_until=dt.datetime(2150, 1, 4, 7))
+    assert [(r.study_id, r.ventilation_24h) for r in early.collect()] == [(1, 1)]
+    deliver("procedureevents", [(100, 7, dt.datetime(2150, 1, 4, 8))], procedures, 1)
+    for _ in range(2):  # a further run adds nothing
+        final = task_labels.stream_ventilation_labels(spark, source, root)
+        assert sorted((r.study_id, r.ventilation_24h) for r in final.collect()) == [(1, 1), (2, 1)]
+
+
+def test_label_streams_end_with_the_batch_labels(spark, sf001, scratch_dir):
+    source = os.path.join(scratch_dir, "src")
+    tables = {name: spark.read.parquet(os.path.join(sf001, f"{name}.parquet")) for name in ("cxr_metadata", "procedureevents", "cxr_chexpert", "d_items")}
+    write_part(tables.pop("d_items"), os.path.join(source, "d_items.parquet"), 0)
+    parts = {name: table.randomSplit([1.0, 1.0, 1.0], seed=5) for name, table in tables.items()}
+    roots = [os.path.join(scratch_dir, n) for n in ("ventilation", "pneumonia")]
+    for k in range(3):
+        for name in parts:
+            write_part(parts[name][k], os.path.join(source, f"{name}.parquet"), k)
+        until = dt.datetime(2100, 1, 1) if k < 2 else None  # nothing is known to be complete before the last delivery
+        ventilation = task_labels.stream_ventilation_labels(spark, source, roots[0], until, max_files_per_trigger=1)
+        pneumonia = task_labels.stream_pneumonia_labels(spark, source, roots[1], until, max_files_per_trigger=1)
+        assert k == 2 or ventilation.count() == pneumonia.count() == 0
+    assert rows(ventilation) == rows(task_jobs.ventilation_labels_all_studies(spark, sf001))
+    assert rows(pneumonia) == rows(task_jobs.pneumonia_labels_all_studies(spark, sf001))
+
+
+def test_corrections_merge_in_any_order(spark, scratch_dir):
+    """Made-up readings: 1 is corrected twice, 2 has two latest rows, 3 is delivered again."""
+    form = "subject_id bigint, stay_id bigint, itemid bigint, charttime timestamp_ntz, storetime timestamp_ntz, value string, valuenum double"
+    at = lambda hour: dt.datetime(2150, 1, 1, hour)
+    versions = [(1, None, 5, at(1), None, "a", 1.0), (1, None, 5, at(1), at(2), "b", 2.0), (1, None, 5, at(1), at(3), " c", None)]
+    twins = [(2, 9, 5, at(1), at(2), "x", float("nan")), (2, 9, 5, at(1), at(2), "y", 0.5)]
+    same = [(3, 9, 5, at(1), at(2), "z", float("nan"))] * 2
+    want = rows(spark.createDataFrame([versions[2], *twins, same[0]], form))
+    for name, order in {"ahead": [versions[:2], twins[:1], same, [versions[2], twins[1]]], "back": [[versions[2], twins[1]], same[:1], [twins[0], same[1]], versions[:2]]}.items():
+        source, root = os.path.join(scratch_dir, name), os.path.join(scratch_dir, f"{name}-table")
+        for k, part in enumerate(order):
+            write_part(spark.createDataFrame(part, form), os.path.join(source, "charts.parquet"), k)
+            got = corrections.stream_chart_corrections(spark, source, root, ("charts",), compact_every=2)
+        assert rows(got) == want == rows(corrections.stream_chart_corrections(spark, source, root, ("charts",)))
+        assert os.path.exists(os.path.join(root, "readings", "upto=3"))
+
+
+def test_each_model_embeds_all_files_and_late_metadata_is_met(spark, sf001, scratch_dir):
+    source = os.path.join(scratch_dir, "src")
+    metadata = spark.read.parquet(os.path.join(sf001, "cxr_metadata.parquet"))
+    os.makedirs(source)
+    os.symlink(os.path.join(sf001, "cxr_images.parquet"), os.path.join(source, "cxr_images.parquet"))
+    early = metadata.filter("study_id % 2 = 0")
+    write_part(early, os.path.join(source, "cxr_metadata.parquet"), 0)
+    first, second = (EmbeddingStore(spark, os.path.join(scratch_dir, n)) for n in ("one", "two"))
+    before = jobs.stream_image_embedding(spark, source, store=first).count()
+    write_part(metadata.filter("study_id % 2 = 1"), os.path.join(source, "cxr_metadata.parquet"), 1)
+    after = jobs.stream_image_embedding(spark, source, store=first)
+    assert 0 < before < after.count() == after.select("study_id").distinct().count()
+    assert jobs.stream_image_embedding(spark, source, store=second).count() == after.count()
