@@ -108,12 +108,16 @@ def mix_sources(
         *names,
         F.col(source).isNull().alias("absent"),
         F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"),
-        F.pmod(F.xxhash64(F.lit(seed), F.col(id_)), F.lit(shards)).alias("shard"),
+        F.pmod(F.xxhash64(F.lit(seed), F.col(id_)), F.lit(shards)).alias("part"),
         F.coalesce(F.regexp_count(F.col(body), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(body).alias("tie"),
     )
+    # A source has as many shards as its own documents fill, each made of whole parts.
     stratum = ["absent", "source", "shard"]
-    strata = sized.groupBy(*stratum).agg(F.sum("size").alias("shard_size"))
+    parts = sized.groupBy("absent", "source", "part").agg(F.sum("size").alias("part_size"), F.count(F.lit(1)).alias("_docs"))
+    own = F.ceil(F.sum("_docs").over(Window.partitionBy("absent", "source")) / DOCS_PER_SHARD)
+    parts = parts.withColumn("shard", F.pmod("part", own))
+    strata = parts.groupBy(*stratum).agg(F.sum("part_size").alias("shard_size"))
     sources = source_targets(strata.groupBy("absent", "source").agg(F.sum("shard_size").alias("source_size")), weights, most_repeats)
     blocks = F.round(F.sum("source_size").over(Window.partitionBy(F.lit(0))) / block_words).cast("long")
     sources = apportion(sources.withColumn("_blocks", blocks), [], ["absent", "source"], "target", "_blocks", "source_blocks")
@@ -127,7 +131,8 @@ def mix_sources(
     first = F.pmod(F.xxhash64(F.lit(seed + 2), *stratum), F.ceil(length / block_words)) * block_words
     stop = F.col("first") + F.col("quota") % length
     spans = F.array(_overlap(begin, end, F.col("first"), F.least(stop, length)), _overlap(begin, end, F.lit(0), stop - length))
-    placed = sized.join(quotas, stratum).withColumn("end", F.sum("size").over(line)).withColumn("first", first)
+    shares = parts.select(*stratum, "part").join(quotas, stratum)
+    placed = sized.join(shares, ["absent", "source", "part"]).withColumn("end", F.sum("size").over(line)).withColumn("first", first)
     return placed.withColumn("laps", F.floor(F.col("quota") / length)).withColumn("spans", F.filter(spans, lambda s: s["words"] > 0)).select(
         original_row(docs, names),
         "size",

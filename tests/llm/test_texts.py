@@ -138,6 +138,14 @@ def test_mix_comes_near_its_targets(docs, rows, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_a_small_source_gets_its_words_beside_a_large_one(spark):
+    size = F.when(F.col("id") < 60, 5).otherwise(20)
+    source = F.when(F.col("id") < 60, "a").when(F.col("id") < 90_000, "b").otherwise("c")
+    docs = spark.range(150_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), size).alias("text"), source.alias("source"))
+    for r in mixing.mix_sources(docs).groupBy("row.source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
+        assert abs(r.taken - r.target) <= 64 + 0.001 * r.target
+
+
 def test_apportionment_deals_seats_one_by_one(spark):
     rng = random.Random(2)
     for seats in (0, 1, 7, 50):
