@@ -32,7 +32,7 @@ def source_tag(spark: SparkSession, source: str, contents: bool = True) -> str:
     the files of its tables, which every refresh writes anew.
     """
     if not is_folder(spark, source):
-        files = [f for t in spark.catalog.listTables(source) for f in sorted(spark.table(f"{source}.{t.name}").inputFiles())] if contents else []
+        files = [f for t in spark.catalog.listTables(source) if not t.isTemporary for f in sorted(spark.table(f"{source}.{t.name}").inputFiles())] if contents else []
         return hashlib.sha256("\n".join([source, *files]).encode()).hexdigest()[:12]
     fs, path = fs_path(spark, source)
     digest = hashlib.sha256(str(fs.makeQualified(path).toString()).encode())

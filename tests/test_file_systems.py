@@ -5,7 +5,7 @@ import datetime as dt
 from cohortlab.operators.graph import connected_components, id_edges
 from cohortlab.plans import task_jobs
 from cohortlab.sources.storage import source_tag
-from cohortlab.streaming import jobs
+from cohortlab.streaming import task_labels
 from cohortlab.streaming.sources import table_stream
 
 
@@ -36,16 +36,16 @@ def _source(spark, path, images, procedures):
     spark.createDataFrame(procedures, "subject_id bigint, itemid bigint, starttime timestamp_ntz").write.mode("append").parquet(f"{path}/procedureevents.parquet")
 
 
-def test_labels_by_hand_and_no_study_twice_after_a_flush(spark, scratch_dir):
+def test_labels_by_hand_and_no_study_twice_after_the_end(spark, scratch_dir):
     spark.createDataFrame([(1, "Invasive Ventilation"), (2, "Non-invasive Ventilation")], "itemid bigint, label string").write.parquet(f"{scratch_dir}/d_items.parquet")
     # Studies on the 2nd at 10:00. Patient 7 is ventilated exactly a day later, 8 a second after that, 9 by another item.
     _source(spark, scratch_dir, [(70, 7, "a", 21500102, 100000.0), (80, 8, "b", 21500102, 100000.0), (90, 9, "c", 21500102, 100000.0)], [(7, 1, T(3, 10)), (8, 1, T(3, 10, 0, 1)), (9, 2, T(2, 12))])
     got = {r.study_id: r.ventilation_24h for r in task_jobs.ventilation_labels_all_studies(spark, scratch_dir).collect()}
     assert got == {70: 1, 80: 0, 90: 0}
     root = f"{scratch_dir}/stream"
-    assert jobs.stream_ventilation_labels(spark, scratch_dir, root=root).count() == 3
+    assert task_labels.stream_ventilation_labels(spark, scratch_dir, root=root).count() == 3
     _source(spark, scratch_dir, [(75, 7, "d", 21500105, 100000.0)], [(7, 1, T(5, 11))])
-    later = jobs.stream_ventilation_labels(spark, scratch_dir, root=root).collect()
+    later = task_labels.stream_ventilation_labels(spark, scratch_dir, root=root).collect()
     assert sorted((r.study_id, r.ventilation_24h) for r in later) == [(70, 1), (75, 1), (80, 0), (90, 0)]
 
 

@@ -44,3 +44,15 @@ def test_materialize_table_reuses_committed_table(spark, scratch_dir):
     assert stored_version(spark, path) is not None
     assert materialize_table(spark, path, compute).count() == 5
     assert len(calls) == 1
+
+
+def test_a_refreshed_catalog_table_changes_the_tag(spark, scratch_dir):
+    from cohortlab.sources.storage import source_tag
+
+    spark.sql(f"CREATE DATABASE refreshed LOCATION '{scratch_dir}/refreshed'")
+    spark.range(3).write.saveAsTable("refreshed.icustays")
+    first = source_tag(spark, "refreshed")
+    assert source_tag(spark, "refreshed") == first
+    spark.range(4).write.mode("overwrite").saveAsTable("refreshed.icustays")
+    assert source_tag(spark, "refreshed") != first
+    assert source_tag(spark, "refreshed", contents=False) == source_tag(spark, "refreshed", contents=False)
