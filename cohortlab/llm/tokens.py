@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 WORD_BPE = "word_bpe_49k.json"
 
-# Distinct chunks, and distinct words, that a worker remembers for sure; it holds up to twice as many, some 130 MB in all.
-REMEMBERED = 150_000
+# Distinct chunks, and distinct words, that a worker remembers for sure; it holds up to twice as many, some 250 MB in all.
+REMEMBERED = 300_000
 LONGEST_REMEMBERED = 48
 
 
