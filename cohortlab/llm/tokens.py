@@ -16,6 +16,8 @@ WORD_BPE = "word_bpe_49k.json"
 # Distinct chunks, and distinct words, that a worker remembers for sure; it holds up to twice as many, some 250 MB in all.
 REMEMBERED = 300_000
 LONGEST_REMEMBERED = 48
+# Control characters that Python splits at, though they aren't Unicode white space.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 def tokenizer_path(name: str = WORD_BPE) -> str:
@@ -51,7 +53,7 @@ class Encoder:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes, without added special tokens.
 
     Some tokenizers match words by a pattern and drop the white space between
-    them. What stands between two spaces is then encoded independently of the
+    them. What stands between white space is then encoded independently of the
     rest of the text, so each distinct chunk is taken through the tokenizer's
     own normaliser, word pattern and model once and its ids are remembered.
     Texts of other tokenizers, and texts that hold a special token's string,
@@ -83,7 +85,8 @@ class Encoder:
             return b""
         if self.pattern is None or any(s in text for s in self.specials):
             return self.encode_whole(text)
-        return b"".join(map(self.chunks.__getitem__, text.split(" ")))
+        chunks = text.split(" ") if any(c in text for c in SEPARATORS) else text.split()
+        return b"".join(map(self.chunks.__getitem__, chunks))
 
     def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()

@@ -120,6 +120,10 @@ def test_the_encoder_agrees_with_the_tokenizer():
     enc = encoder(tokenizer_path())
     for text in ["Don't  STOP,\tnow é é ß ﬁ İ Σ", "a\x1cb \x85", "<|endoftext|> x", "日本 語 42%", " ", "it's" * 40]:
         assert enc.encode(text) == enc.encode_whole(text)
+    # Everything that some rule takes for white space, between words, signs and combining marks.
+    for c in map(chr, [*range(0x21), 0x7F, 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x2010), 0x2028, 0x2029, 0x202F, 0x205F, 0x2060, 0x3000, 0xFEFF]):
+        for text in (f"One{c}two, {c}{c}it's{c}4", f"e{c}\u0301a {c}\n.{c}."):
+            assert enc.encode(text) == enc.encode_whole(text), hex(ord(c))
 
 
 def test_mix_comes_near_its_targets(docs, rows, nothing):
