@@ -26,6 +26,8 @@ from cohortlab.llm.tokens import encoder, tokenizer_path
 END_ID = 2
 SEQUENCE_IDS = 4096
 WINDOW_SEQUENCES = 32
+# Encoded documents that a task hands on at a time.
+HANDED_ON = 1_000
 
 QUEUES = "doc_id bigint, source string, part int, begin bigint, n_tokens bigint, ids binary"
 PIECES = "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -102,7 +104,7 @@ def _queues(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         enc, part, end = encoder(tokenizer), TaskContext.get().partitionId(), end_id.to_bytes(4, "little")
         sent: dict[str | None, int] = {}
-        for batch in batches:
+        for batch in (b[i : i + HANDED_ON] for b in batches for i in range(0, len(b), HANDED_ON)):
             ids = [enc.encode(text) + end for text in batch["text"]]
             lengths, begins = [len(i) // 4 for i in ids], []
             for source, n in zip(batch["source"], lengths):
