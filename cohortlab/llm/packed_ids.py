@@ -20,10 +20,12 @@ from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +36,8 @@ from cohortlab.session import work_path
 
 BLOCK_IDS = 16_384
 END_ID = 1
+# Blocks that a task hands on, or decodes, at a time.
+HANDED_ON = 64
 
 BLOCKS = "part int, first bigint, n_ids bigint, bits int, payload binary, doc_ids array<bigint>, starts array<bigint>"
 
@@ -70,28 +74,38 @@ def write_packed(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         enc, part, end = encoder(tokenizer), TaskContext.get().partitionId(), end_id.to_bytes(4, "little")
         bits = max(1, (max(enc.tokenizer.get_vocab_size(), end_id + 1) - 1).bit_length())
-        first, held, ids, starts = 0, [], [], []
+        first, held, ids, starts, blocks = 0, [], [], [], []
 
-        def block() -> pd.DataFrame:
+        def block() -> tuple:
             flat = np.frombuffer(b"".join(held), "<u4")
-            return pd.DataFrame({"part": [part], "first": [first], "n_ids": [len(flat)], "bits": [bits], "payload": [pack(flat, bits)], "doc_ids": [ids], "starts": [starts]})
+            return part, first, len(flat), bits, pack(flat, bits), ids, starts
+
+        def rows() -> pd.DataFrame:
+            return pd.DataFrame(blocks, columns=[c.split()[0] for c in BLOCKS.split(", ")])
 
         n = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None), batch["text"]):
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 held.append(enc.encode(text) + end)
                 ids.append(None if doc_id is None else int(doc_id))
                 starts.append(n)
                 n += len(held[-1]) // 4
                 if n >= block_ids:
-                    yield block()
+                    blocks.append(block())
                     first, n, held, ids, starts = first + n, 0, [], [], []
+                    if len(blocks) == HANDED_ON:
+                        yield rows()
+                        blocks = []
         if held:
-            yield block()
+            blocks.append(block())
+        if blocks:
+            yield rows()
 
     order = [F.col("doc_id").asc_nulls_last(), F.col("_tie")]
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text"), F.xxhash64("text").alias("_tie"))
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text").mapInPandas(encode, BLOCKS).write.parquet(f"{path}/blocks")
+    # As text, since pandas rounds large ids that stand beside a null one.
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order.select(F.col("doc_id").cast("string"), "text").mapInPandas(encode, BLOCKS).write.parquet(f"{path}/blocks")
     blocks = docs.sparkSession.read.parquet(f"{path}/blocks")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n"))  # one row for each task that wrote
@@ -102,35 +116,32 @@ def _placed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BLOCKS).parquet(f"{path}/blocks").join(spark.read.schema("part int, base bigint").parquet(f"{path}/parts"), "part")
 
 
-def _unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
-    """Where the documents of each block stand, and their ids."""
-    for batch in batches:
-        for b in batch.itertuples():
-            flat = unpack(b.payload, b.bits, 0, b.n_ids)
-            starts = np.asarray(b.starts, np.int64)
-            lengths = np.diff(starts, append=b.n_ids)
-            docs = pd.array([None if pd.isna(d) else int(d) for d in b.doc_ids], "Int64")
-            yield pd.DataFrame({"doc_id": docs, "start": starts + b.first + b.base, "n_tokens": lengths}), np.split(flat, starts[1:])
+def _decoded(spark: SparkSession, path: str, name: str, kind: str, value: Callable[[np.ndarray], Any]) -> DataFrame:
+    """Each document's place in the store, and ``value`` of its ids as column ``name``."""
 
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks in (b.slice(i, HANDED_ON) for b in batches for i in range(0, b.num_rows, HANDED_ON)):
+            starts, lengths, values = [], [], []
+            for first, base, n_ids, bits, payload, at in zip(*(blocks.column(c) for c in ("first", "base", "n_ids", "bits", "payload", "starts"))):
+                flat, at = unpack(payload.as_buffer(), bits.as_py(), 0, n_ids.as_py()), at.values.to_numpy()
+                starts.append(at + first.as_py() + base.as_py())
+                lengths.append(np.diff(at, append=len(flat)))
+                values += map(value, np.split(flat, at[1:]))
+            made = pa.array(values, pa.binary() if kind == "binary" else pa.int64())
+            columns = [blocks.column("doc_ids").flatten(), pa.array(np.concatenate(starts)), pa.array(np.concatenate(lengths)), made]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", name])
 
-def read_packed(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of a store: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids`` (little-endian unsigned 32-bit)."""
+    return _placed(spark, path).mapInArrow(decode, f"doc_id bigint, start bigint, n_tokens bigint, {name} {kind}")
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for docs, ids in _unpacked(batches):
-            yield docs.assign(ids=[i.tobytes() for i in ids])
 
-    return _placed(spark, path).mapInPandas(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+def read_packed(spark: SparkSession, path: str) -> DataFrame:
+    """The documents of a store: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids`` (little-endian unsigned 32-bit)."""
+    return _decoded(spark, path, "ids", "binary", np.ndarray.tobytes)
 
 
 def packed_checksums(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a store as in ``read_packed``, with ``ids_crc32`` in place of their ids, which stay in the task that reads them."""
-
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for docs, ids in _unpacked(batches):
-            yield docs.assign(ids_crc32=[zlib.crc32(i) for i in ids])
-
-    return _placed(spark, path).mapInPandas(check, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return _decoded(spark, path, "ids_crc32", "bigint", zlib.crc32)
 
 
 def read_ids(spark: SparkSession, path: str, start: int, count: int) -> np.ndarray:

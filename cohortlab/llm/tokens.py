@@ -93,6 +93,8 @@ class Encoder:
 
     def _chunk(self, chunk: str) -> bytes:
         plain = chunk.lower() if self.lowers and chunk.isascii() else self.normalizer.normalize_str(chunk)
+        if plain.isalpha():  # a single word to the pattern
+            return self.words[plain]
         return b"".join(map(self.words.__getitem__, self.pattern.findall(plain)))
 
     def _word(self, word: str) -> bytes:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 from cohortlab.llm import exact_dedup, mixing, near_dedup, neighbours, packed_ids, packing, quality, span_dedup, token_counts, toxicity
 from cohortlab.llm.tokens import encoder, tokenizer_path
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 # `keep_id` and `shard` also name columns that the operators add or use.
 SCHEMA = "doc_id bigint, text string, lang string, source string, keep_id string, shard int"
@@ -87,6 +89,18 @@ def test_packed_ids_round_trip_and_random_access(spark, docs, rows, nothing, scr
     assert packed_ids.read_packed(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_checksums_are_those_of_the_tokenizers_ids(spark, scratch_dir):
+    texts = {2**62 + 1: "One, two\nthree.", 2**62 + 2: None, 7: "Ünï " * 3_000, None: "no id"}
+    packed_ids.write_packed(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").coalesce(1), scratch_dir + "/p", tokenizer_path())
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    want, start = [], 0
+    for i in sorted(texts, key=lambda i: (i is None, i)):
+        ids = np.array([*tokenizer.encode(texts[i] or "", add_special_tokens=False).ids, 1], "<u4")
+        want.append((i, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    assert [tuple(r) for r in packed_ids.packed_checksums(spark, scratch_dir + "/p").orderBy("start").collect()] == want
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 17, 32])
 def test_any_width_unpacks_from_anywhere(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 101, dtype=np.uint64).astype("<u4")
