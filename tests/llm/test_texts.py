@@ -75,6 +75,36 @@ def test_near_copies_match_brute_force(docs, rows, nothing):
     assert near_dedup.mark_near_copies(nothing).count() == 0
 
 
+def test_edited_copies_of_long_texts_match_brute_force(spark):
+    """Groups of copies, each with edits of its own, and texts that share a passage; all words are made up."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghij", k=5))
+    passage, texts = [word() for _ in range(60)], []
+    for group in range(6):
+        original = [word() for _ in range(rng.randint(30, 120))]
+        texts.append(original)
+        for _ in range(25):
+            copy = list(original)
+            for _ in range(rng.randint(1, max(1, len(copy) // 25))):
+                copy[rng.randrange(len(copy))] = word()
+            texts.append(copy)
+    texts += [passage + [word() for _ in range(rng.randint(5, 40))] for _ in range(40)]
+    rng.shuffle(texts)
+    texts = [" ".join(t) for t in texts]
+
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.mark_near_copies(docs).collect()}
+    assert 6 < len(set(group)) < len(texts) - 50
+    assert got == dict(enumerate(group))
+
+
 def test_packed_ids_round_trip_and_random_access(spark, docs, rows, nothing, scratch_dir):
     enc = encoder(tokenizer_path())
     packed_ids.write_packed(docs, f"{scratch_dir}/p", tokenizer_path(), block_ids=300)
