@@ -105,16 +105,28 @@ def test_png_reader_undoes_every_filter():
 
 
 def test_resize_center_crop_bytes_hold_the_square(spark):
-    from cohortlab.operators.images import prepare_image, resize_center_crop
+    from cohortlab.operators.images import prepare_image, resize_center_crop, unpack_square
 
     data = png((np.arange(20 * 30) % 256).reshape(20, 30), 0)
     df = spark.createDataFrame([("x", data), ("y", data[:25])], "path string, content binary")
     out = {r.path: r for r in resize_center_crop(df).collect()}
-    square = np.frombuffer(out["x"].pixels, "<f4").reshape(224, 224)
-    assert out["x"].ok and np.allclose(square, prepare_image(data))
+    square = unpack_square(out["x"].pixels)
+    assert out["x"].ok and np.array_equal(square, prepare_image(data))
     assert out["y"].ok is False and out["y"].pixels is None
 
 
+def test_packed_squares_are_small_and_lose_nothing():
+    from cohortlab.operators.images import _grey_square, pack_square, unpack_square
+
+    rng = np.random.default_rng(2)
+    for shape in [(12, 31, 1), (32, 17, 3), (1, 1, 4), (223, 230, 1), (224, 224, 1), (300, 500, 3)]:
+        pixels = rng.integers(0, 256, size=shape).astype(float)
+        for p in (pixels, pixels / 257.0 * 3, rng.random(shape) * 255):  # 8 bits, 16 bits, and between whole levels
+            assert np.array_equal(unpack_square(pack_square(p)), _grey_square(p, 224))
+        if max(shape) <= 32:
+            assert len(pack_square(pixels)) < 224 * 224 * 4 / 10
+
+
 def test_jpeg_without_a_reader_is_an_error(monkeypatch):
     from cohortlab.operators import images
 
