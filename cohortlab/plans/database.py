@@ -105,7 +105,7 @@ class DatabaseBuilder:
 
         def compute() -> DataFrame:
             store = self.embedding_store().upsert(study_images(studies, self.plan.src.cxr_images), self.model_factory)
-            return attach_embeddings(studies, store)
+            return attach_embeddings(studies, store, one_per_key=True)
 
         return self._materialize(f"metadata_embedded_{model_id(self.model_factory)}", compute)
 

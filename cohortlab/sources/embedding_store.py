@@ -35,7 +35,14 @@ class EmbeddingStore:
         runs = [r for r in self.committed_runs() if r.rsplit("/", 1)[-1] != without]
         if not runs:
             return self.spark.createDataFrame([], STORE_SCHEMA)
-        return self.spark.read.schema(STORE_SCHEMA).parquet(*runs).dropDuplicates([self.key])
+        # The rows to keep are chosen by their places in the files, so that vectors are neither sorted nor aggregated.
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        rows = self.spark.read.schema(STORE_SCHEMA).parquet(*runs).select("*", place.alias("_place"))
+        first = rows.groupBy(F.col(self.key).alias("_key")).agg(F.min("_place").alias("_first")).hint("shuffle_hash")
+        others = (F.col(self.key) == F.col("_key")) & (F.col("_place") > F.col("_first"))
+        without_id = rows.filter(F.col(self.key).isNull()).agg(F.min("_place")).scalar()
+        one = F.col(self.key).isNotNull() | (F.col("_place") == without_id)
+        return rows.join(first, others, "left_anti").filter(one).drop("_place")
 
     def upsert(self, studies: DataFrame, model_factory: Callable = BlockMeanModel, content: str = "content") -> DataFrame:
         """Embed the studies not yet stored, append the successes, return the whole store.

@@ -5,6 +5,8 @@ import pytest
 from cohortlab.plans.cohort_db import CohortConfig
 from cohortlab.plans.database import DatabaseBuilder, load_snapshot, save_snapshot
 from cohortlab.plans.database_jobs import cohort_checkpoint_path, cohort_scope_check, materialize_cohort_checkpoint
+from cohortlab.operators.images import attach_embeddings
+from cohortlab.sources.embedding_store import STORE_SCHEMA, EmbeddingStore
 from cohortlab.sources.storage import stored_version
 from tests.oracle import normalized
 
@@ -52,6 +54,20 @@ def test_snapshot_round_trip(spark, sf001, scratch_dir):
     assert loaded.df("metadata").count() == db.df("metadata").count()
 
 
+def test_vectors_are_attached_without_sorting_them(spark, scratch_dir):
+    store = EmbeddingStore(spark, os.path.join(scratch_dir, "store"))
+    for run, ids in (("run-a", [1, 2, 2, None, None]), ("run-b", [2, 3])):
+        vectors = spark.createDataFrame([(i, [float(i or 0)] * 2) for i in ids], STORE_SCHEMA)
+        vectors.write.parquet(f"{store.path}/{run}")
+    assert sorted(r.study_id or 0 for r in store.read().collect()) == [0, 1, 2, 3]
+    studies = spark.createDataFrame([(1,), (2,), (4,), (None,)], "study_id bigint")
+    attached = attach_embeddings(studies, store.read(), dim=2, one_per_key=True)
+    assert rows(attached) == normalized([(1, [1.0, 1.0]), (2, [2.0, 2.0]), (4, [0.0, 0.0]), (None, [0.0, 0.0])])
+    plan = attached._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert plan.split("Initial Plan")[0].count("Exchange hashpartitioning") == 3  # the vectors once, their places and the studies
+
+
 def test_cohort_checkpoint_is_keyed_by_parameters(spark, sf001):
     first = materialize_cohort_checkpoint(spark, sf001)
     assert stored_version(spark, cohort_checkpoint_path(spark, sf001, CohortConfig())) is not None
