@@ -49,7 +49,8 @@ def study_images(studies: DataFrame, images: DataFrame) -> DataFrame:
     """Each study's chosen image bytes (null when the file is missing), matched by path."""
     with_path = studies.select("study_id", "subject_id", "dicom_id").withColumn("path", image_path("subject_id", "study_id", "dicom_id"))
     files = images.select(F.col("path").alias("_path"), "content")
-    return with_path.join(files, with_path["path"] == files["_path"], "left").select("study_id", "path", "content")
+    # The studies are hashed, so that image bytes aren't sorted.
+    return with_path.hint("shuffle_hash").join(files, with_path["path"] == files["_path"], "left").select("study_id", "path", "content")
 
 
 def decode_normalize_images(spark: SparkSession, source: str) -> DataFrame:

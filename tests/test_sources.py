@@ -32,6 +32,17 @@ def test_scan_images_matches_built_paths(spark, scratch_dir):
     assert got == {50000001: True, 50000002: False}
 
 
+def test_image_bytes_are_not_sorted_to_find_a_studys_image(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        studies = spark.createDataFrame([(50000001, 10000001, "img-1")], "study_id bigint, subject_id bigint, dicom_id string")
+        plan = study_images(studies, spark.createDataFrame([], "path string, content binary"))._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ShuffledHashJoin" in plan
+
+
 def test_materialize_table_reuses_committed_table(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t")
     calls = []
