@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -67,6 +68,10 @@ class Encoder:
         self.model, self.normalizer, self.pre_tokenizer = self.tokenizer.model, self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         # Plain letters and signs need no call of a normaliser that only lower-cases them.
         self.lowers = self.pattern is not None and all(self.normalizer.normalize_str(chr(c)) == chr(c).lower() for c in range(33, 127))
+        # Nor do western European letters, which are bytes of their own to the model, one by one.
+        letters = [c for c in map(chr, range(128, 256)) if c.isalpha() and self.lowers and self.normalizer.normalize_str(c) == c.lower()]
+        self.western = {ord(c): self.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
+        self.beyond = re.compile("[^!-~" + "".join(letters) + "]")
         self.chunks, self.words = Remembered(self._chunk), Remembered(self._word)
 
     @staticmethod
@@ -92,13 +97,18 @@ class Encoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _chunk(self, chunk: str) -> bytes:
-        plain = chunk.lower() if self.lowers and chunk.isascii() else self.normalizer.normalize_str(chunk)
+        plain = chunk.lower() if self.lowers and (chunk.isascii() or not self.beyond.search(chunk)) else self.normalizer.normalize_str(chunk)
         if plain.isalpha():  # a single word to the pattern
             return self.words[plain]
         return b"".join(map(self.words.__getitem__, self.pattern.findall(plain)))
 
     def _word(self, word: str) -> bytes:
-        level = word if word.isascii() and word.isprintable() else self.pre_tokenizer.pre_tokenize_str(word)[0][0]
+        if word.isascii() and word.isprintable():
+            level = word
+        elif self.western and not self.beyond.search(word):
+            level = word.translate(self.western)
+        else:
+            level = self.pre_tokenizer.pre_tokenize_str(word)[0][0]
         return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(level)])
 
 

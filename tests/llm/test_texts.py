@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from cohortlab.llm import exact_dedup, mixing, near_dedup, neighbours, packed_ids, packing, quality, span_dedup, token_counts, toxicity
-from cohortlab.llm.tokens import encoder, tokenizer_path
+from cohortlab.llm.tokens import Encoder, encoder, tokenizer_path
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -278,3 +278,12 @@ def test_neighbours_match_brute_force(spark):
         want += [(q, k + 1, int(i)) for k, i in enumerate(np.lexsort((np.arange(len(x)), d))[:5])]
     assert [(r.query_id, r["rank"], r.vec_id) for r in got] == want
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_western_letters_are_encoded_without_the_normaliser():
+    fresh = Encoder(tokenizer_path())
+    letters = "".join(c for c in map(chr, range(192, 256)) if c.isalpha())
+    texts = [f"Déjà-vu, GRÖSSE {letters} x{letters[::-1]}9 señor's ÀÉ!", *letters]
+    whole = [fresh.encode_whole(t) for t in texts]
+    fresh.normalizer = None
+    assert [fresh.encode(t) for t in texts] == whole
