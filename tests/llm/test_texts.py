@@ -105,6 +105,32 @@ def test_edited_copies_of_long_texts_match_brute_force(spark):
     assert got == dict(enumerate(group))
 
 
+@pytest.mark.parametrize("with_original", [True, False])
+def test_comparisons_do_not_grow_with_the_square_of_a_group(spark, monkeypatch, with_original):
+    """One large group of copies of a made-up text, most with several edits of their own."""
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghij", k=5))
+    original, edits = [word() for _ in range(150)], [1, 2, 3, 4] * 100
+    texts = [original] if with_original else []
+    for n in edits:
+        copy = list(original)
+        for i in rng.sample(range(5, 145), n):
+            copy[i] = word()
+        texts.append(copy)
+    tables, stored = {}, near_dedup.stored
+    monkeypatch.setattr(near_dedup, "stored", lambda df, name: tables.setdefault(name, []).append(stored(df, name)) or tables[name][-1])
+    marked = near_dedup.mark_near_copies(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    first = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if first[i] != first[j] and 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((first[i], first[j]))
+                first = [low if f == high else f for f in first]
+    assert {r.doc_id: r.component_id for r in marked.collect()} == dict(enumerate(first))
+    assert sum(t.count() for t in tables["set-pairs"] + tables["open-pairs"]) < 5 * len(texts)
+
+
 def test_packed_ids_round_trip_and_random_access(spark, docs, rows, nothing, scratch_dir):
     enc = encoder(tokenizer_path())
     packed_ids.write_packed(docs, f"{scratch_dir}/p", tokenizer_path(), block_ids=300)
