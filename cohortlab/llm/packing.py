@@ -16,11 +16,12 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlab.llm.common import documents, stored
+from cohortlab.llm.common import documents, small_batches, stored
 from cohortlab.llm.tokens import encoder, tokenizer_path
 
 END_ID = 2
@@ -30,7 +31,7 @@ WINDOW_SEQUENCES = 32
 HANDED_ON = 1_000
 
 QUEUES = "doc_id bigint, source string, part int, begin bigint, n_tokens bigint, ids binary"
-PIECES = "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
+PLACES = "array<struct<start:bigint,length:bigint,sequence_id:bigint,offset:bigint>>"
 
 
 class RoundRobin:
@@ -113,7 +114,8 @@ def _queues(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
             yield batch[["doc_id", "source"]].assign(part=part, begin=begins, n_tokens=lengths, ids=ids)
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), "text")
-    return stored(rows.mapInPandas(encode, QUEUES), "queues")
+    with small_batches(docs.sparkSession):
+        return stored(rows.mapInPandas(encode, QUEUES), "queues")
 
 
 def pack_sequences(
@@ -145,22 +147,28 @@ def pack_sequences(
     names = sorted(totals, key=lambda s: (s is None, s or ""))
     weights = [float(totals[s] if shares is None else shares[s]) for s in names]
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         queue = {s: i for i, s in enumerate(names)}
         order = RoundRobin([totals[s] for s in names], weights, sequence_ids * window_sequences)
         sequences = Sequences(sum(totals.values()), sequence_ids)
         for batch in batches:
-            out = []
-            for d in batch.itertuples():
+            out, ends = [], [0]
+            for source, begin, n_tokens in zip(*(column.to_pylist() for column in batch)):
                 start = 0
-                for at, count in order.places(queue[d.source], d.base + d.begin, d.n_tokens):
+                for at, count in order.places(queue[source], begin, n_tokens):
                     for sequence, offset, n in sequences.pieces(at, count):
-                        out.append((d.doc_id, d.source, start, n, d.n_tokens, sequence, offset, d.ids[4 * start : 4 * (start + n)]))
+                        out.append((start, n, sequence, offset))
                         start += n
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in PIECES.split(", ")])
+                ends.append(len(out))
+            columns = [pa.array(c) for c in np.array(out, np.int64).reshape(-1, 4).T]
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["start", "length", "sequence_id", "offset"]))
 
     same = (F.col("part") == F.col("_part")) & F.col("source").eqNullSafe(F.col("_source"))
-    return queues.join(bases, same).select("doc_id", "source", "base", "begin", "n_tokens", "ids").mapInPandas(place, PIECES)
+    places = F.arrow_udf(place, PLACES)("source", F.col("base") + F.col("begin"), "n_tokens")
+    # Only numbers go through Python; the ids are cut where they are.
+    cut = lambda p: p.withField("ids", F.substring("ids", (4 * p["start"] + 1).cast("int"), (4 * p["length"]).cast("int")))
+    placed = queues.join(bases, same).withColumn("places", places).select("doc_id", "source", F.col("n_tokens").alias("doc_tokens"), F.inline(F.transform("places", cut)))
+    return placed.select("doc_id", "source", "start", "length", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def assembled(pieces: DataFrame) -> DataFrame:

@@ -186,6 +186,22 @@ def test_packing_places_every_id_once(docs, rows, nothing, shares):
     assert packing.pack_sequences(nothing, tokenizer_path()).count() == 0
 
 
+def test_long_texts_are_packed_in_small_batches(spark, monkeypatch):
+    docs = spark.range(0, 250, 1, 1).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.repeat(F.lit("word "), 20_000).alias("text"))
+
+    def watched(self, encode, schema, plain=type(docs).mapInPandas):
+        def small(batches):
+            for batch in batches:
+                assert batch["text"].str.len().sum() < 4_000_000
+                yield batch
+
+        return plain(self, lambda batches: encode(small(batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInPandas", watched)
+    pieces = packing.pack_sequences(docs, tokenizer_path())
+    assert pieces.agg(F.sum("length"), F.sum(F.length("ids"))).first() == (250 * 20_001, 4 * 250 * 20_001)
+
+
 def test_the_encoder_agrees_with_the_tokenizer():
     enc = encoder(tokenizer_path())
     for text in ["Don't  STOP,\tnow é é ß ﬁ İ Σ", "a\x1cb \x85", "<|endoftext|> x", "日本 語 42%", " ", "it's" * 40]:
